@@ -70,3 +70,17 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     """
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread_if_narrow(df: DataFrame, factor: int = 2) -> DataFrame:
+    """Round-robin ``df`` over the cluster when its scan has too few partitions.
+
+    A small table stored as one row group is read by one task; before a
+    per-row expansion (tokens, pairs) that single task would do all the work.
+    Large inputs already have many splits and pass through unchanged, so no
+    shuffle is added at scale.  Only the plan is inspected; no job runs.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism * factor
+    if df.rdd.getNumPartitions() * factor < target:
+        return df.repartition(target)
+    return df
