@@ -117,3 +117,9 @@ WITH b AS (SELECT DISTINCT session_id, item FROM visit_events WHERE event_type =
 SELECT x.item, y.item AS other, count(*) AS n
 FROM b x JOIN b y ON x.session_id = y.session_id AND x.item <> y.item GROUP BY 1, 2
 """
+
+HOURLY_UNIQUE_USERS_SQL = """
+SELECT CAST(date_trunc('hour', ts) AS TIMESTAMP) AS window_start, count(DISTINCT user_id) AS n_users,
+       count(DISTINCT event_id) AS n_events
+FROM visit_events GROUP BY 1
+"""
