@@ -50,12 +50,13 @@ def join_bucketed(
     """The keyed inner join of :func:`join_values` over bucketed copies of both sides.
 
     Both inputs are written once, bucketed and sorted by ``key`` with the
-    same bucket count, below ``folder``; the join of the stored tables is a
-    sort-merge join with no shuffle.
+    same bucket count, below ``folder``; the join of the stored tables is
+    requested as a sort-merge join, which reads matching buckets side by side
+    with no shuffle (a broadcast would copy one side to every task instead).
     """
     tag = uuid.uuid4().hex[:10]
     lt = write_bucketed(left.select(key, value), f"bucketed_left_{tag}", key, buckets, f"{folder}/left")
     rt = write_bucketed(right.select(key, value), f"bucketed_right_{tag}", key, buckets, f"{folder}/right")
-    l = lt.select(F.col(key), F.col(value).alias("_lv"))
+    l = lt.select(F.col(key), F.col(value).alias("_lv")).hint("merge")
     r = rt.select(F.col(key), F.col(value).alias("_rv"))
     return l.join(r, key).select(key, F.concat(F.col("_lv"), F.lit(sep), F.col("_rv")).alias(value))
