@@ -11,12 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lineworks.session import DEFAULT_BROADCAST_ROWS, checkpoint_root
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+from lineworks.session import DEFAULT_BROADCAST_ROWS, materialize as _cut
 
 
 def bfs(

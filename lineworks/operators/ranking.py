@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lineworks.session import materialize
+
 
 def _cols(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -66,16 +68,20 @@ def number_within_groups(
     A plain ``row_number`` window sends every row of a key to one task, so a
     key with a third of all rows would be sorted by a single task.  Instead
     the rows are range-partitioned on ``(key, *order)``: the sampled bounds
-    split a hot key over many partitions.  Each partition numbers its own
-    slice of every key, and a small per-partition summary (at most one row
-    per key slice) supplies how many rows of the same key precede the slice
-    in earlier partitions.  All steps are built-in operators; the numbering
-    is exact, and rows equal in ``key`` and ``order`` are interchangeable.
+    split a hot key over many partitions.  The partitioned rows are stored
+    once in the checkpoint folder, so every later step sees the same
+    partitions.  Each partition numbers its own slice of every key, and a
+    small per-partition summary (at most one row per key slice) supplies how
+    many rows of the same key precede the slice in earlier partitions.  All
+    steps are built-in operators; the numbering is exact, and rows equal in
+    ``key`` and ``order`` are interchangeable.
     """
     n = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
     n = int(n)
     sort_cols = [key, *order]
-    ranged = df.repartitionByRange(n, *sort_cols).withColumn("_part", F.spark_partition_id())
+    # Range bounds come from sampling; storing the partitioned rows once makes
+    # the numbering and the slice summary below read the same partitions.
+    ranged = materialize(df.repartitionByRange(n, *sort_cols).withColumn("_part", F.spark_partition_id()))
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part", key).orderBy(*order))
     )

@@ -68,7 +68,10 @@ def payment_totals_per_account(spark: SparkSession, tables_dir: str) -> DataFram
         F.sum(amount.cast("decimal(38,10)")).cast("double").alias("total_amount"),
     )
     accounts = keyed(spark, tables_dir, "account_lines").select("key").distinct()
-    return per_key.join(accounts, "key", "left_semi")
+    # An inner join with distinct keys filters like a semi-join, but the
+    # optimizer does not move it below the aggregation, so payments are
+    # reduced before they shuffle.
+    return per_key.join(accounts, "key").select("key", "n_payments", "total_amount")
 
 
 _KEYED = """

@@ -84,3 +84,14 @@ def spread_if_narrow(df: DataFrame, factor: int = 2) -> DataFrame:
     if df.rdd.getNumPartitions() * factor < target:
         return df.repartition(target)
     return df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and continue from the stored copy.
+
+    Cuts the lineage (a lost executor recomputes from the stored rows) and
+    guarantees that every later branch reads exactly the same rows in the
+    same partitions.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
