@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lineworks.functions.records import basket_record
-from lineworks.session import broadcast_if_bounded
 
 # Baskets with more distinct items than this are split into blocks before
 # their pairs are generated.
@@ -47,16 +46,16 @@ def pair_counts(df: DataFrame, group: str, item: str, block: int = DEFAULT_BLOCK
     the group key; a group with more than ``block`` distinct items is split
     into ``k = ceil(size / block)`` hash blocks and joined block against
     block, so its ``size^2`` pairs are spread over ``k^2`` join keys instead
-    of one.  The list of such large groups is bounded (at most rows/block
-    entries) and broadcast only after counting it.  Every pair is counted
-    exactly; nothing is capped or sampled.
+    of one.  The list of such large groups has at most rows/block entries;
+    adaptive execution broadcasts it when its measured shuffle output is
+    small.  Every pair is counted exactly; nothing is capped or sampled.
     """
     items = df.select(F.col(group).alias("g"), F.col(item).alias("i")).where(F.col("i").isNotNull()).distinct()
     large = (
         items.groupBy("g").agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") > block)
         .select("g", F.ceil(F.col("_size") / block).cast("int").alias("_k"))
     )
-    tagged = items.join(broadcast_if_bounded(large), "g", "left").withColumn("_k", F.coalesce("_k", F.lit(1)))
+    tagged = items.join(large, "g", "left").withColumn("_k", F.coalesce("_k", F.lit(1)))
     tagged = tagged.withColumn("_blk", F.pmod(F.xxhash64("i"), F.col("_k")).cast("int"))
     every = F.sequence(F.lit(0), F.col("_k") - 1)
     left = tagged.select("g", F.col("_blk").alias("_bl"), F.explode(every).alias("_br"), F.col("i").alias("item"))

@@ -12,11 +12,13 @@ from lineworks.operators.aggregates import distinct_count_by_key, distinct_pairs
 from lineworks.operators.baskets import explode_baskets, pair_counts
 from lineworks.operators.ranking import dense_rank_within, top_k
 from lineworks.operators.sketches import approx_distinct
+from lineworks.session import spread_if_narrow
 from lineworks.sources.files import read_table, write_key_value, write_table
 
 
 def basket_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "basket_lines")
+    """Basket lines, spread over the cluster when stored as few splits (each line explodes)."""
+    return spread_if_narrow(read_table(spark, tables_dir, "basket_lines"))
 
 
 def basket_items(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -139,6 +139,8 @@ def start_event_dedup(
         emitted = spark.read.parquet(target).select(
             "event_id", "received_at", F.col("received_at").cast("date").alias("day")
         )
+        # Range-partitioned by arrival time, each task writes one or two day folders.
+        emitted = emitted.repartitionByRange("received_at")
         emitted.write.mode("overwrite").partitionBy("day").parquet(f"{seen_dir}/batch={batch_id}")
         batch.unpersist()
 
