@@ -81,6 +81,34 @@ def also_bought_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pair_counts(items, "line_id", "product")
 
 
+def association_rules(pairs: DataFrame, items: DataFrame, group: str, item: str) -> DataFrame:
+    """Support, confidence and lift for every pair of :func:`pair_counts` rows.
+
+    ``items`` holds ``group, item`` rows (duplicates allowed).  With N groups
+    holding any item and n(x) groups holding x: support = n / N, confidence
+    = n / n(item) (share of the item's groups that also hold the other), and
+    lift = n * N / (n(item) * n(other)).
+    """
+    per_item = items.select(group, item).distinct().groupBy(item).agg(F.count(F.lit(1)).alias("_n"))
+    n_groups = items.select(F.count_distinct(group)).scalar()
+    a = per_item.select(F.col(item).alias("item"), F.col("_n").alias("n_item"))
+    b = per_item.select(F.col(item).alias("other"), F.col("_n").alias("n_other"))
+    rules = pairs.join(a, "item").join(b, "other")
+    return rules.select(
+        "item", "other", "n",
+        (F.col("n") / n_groups).alias("support"),
+        (F.col("n") / F.col("n_item")).alias("confidence"),
+        (F.col("n") * n_groups / (F.col("n_item") * F.col("n_other"))).alias("lift"),
+    )
+
+
+def also_bought_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``item, other, n, support, confidence, lift`` for every product pair sharing a basket."""
+    items = basket_items(spark, tables_dir).where(F.col("product") != "")
+    pairs = pair_counts(items, "line_id", "product")
+    return association_rules(pairs, items, "line_id", "product")
+
+
 def also_bought_top_n(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """For each product, partners with dense rank at most ``n`` by shared baskets."""
     return dense_rank_within(also_bought_pairs(spark, tables_dir), "item", "n", n)
@@ -145,3 +173,14 @@ pairs AS (SELECT x.product AS item, y.product AS other, count(*) AS n
 SELECT * FROM (SELECT *, CAST(dense_rank() OVER (PARTITION BY item ORDER BY n DESC) AS INTEGER) AS rank FROM pairs)
 WHERE rank <= 5
 """
+
+ALSO_BOUGHT_RULES_SQL = _PARSED + """
+, b AS (SELECT DISTINCT line_id, product FROM items WHERE product <> ''),
+pairs AS (SELECT x.product AS item, y.product AS other, count(*) AS n
+  FROM b x JOIN b y ON x.line_id = y.line_id AND x.product <> y.product GROUP BY 1, 2),
+per AS (SELECT product, count(*) AS c FROM b GROUP BY product),
+total AS (SELECT count(DISTINCT line_id) AS g FROM b)
+SELECT p.item, p.other, p.n, p.n / t.g AS support, p.n / pi.c AS confidence,
+       p.n * t.g / (pi.c * po.c) AS lift
+FROM pairs p JOIN per pi ON pi.product = p.item JOIN per po ON po.product = p.other, total t
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineworks.functions.csv import plain_fields
@@ -264,12 +264,33 @@ def success_rate_by_launch_year(spark: SparkSession, tables_dir: str) -> DataFra
     return success_rate(df, "launch_year")
 
 
+def goal_band(goal: Column) -> Column:
+    """Order of magnitude of a US-dollar goal: 0 for under 10, 1 for 10 to 99, and so on.
+
+    Computed from the digits of the whole-dollar amount, so band edges are exact.
+    """
+    whole = F.floor(goal).cast("long")
+    return F.when(goal.isNull() | (goal < 0), F.lit(None)).when(whole < 10, F.lit(0)).otherwise(
+        F.length(whole.cast("string")) - 1).cast("int")
+
+
+def success_rate_by_goal_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Success rate per order of magnitude of the US-dollar goal (``goal_band``).
+
+    ``goal_band`` k holds goals from 10^k up to (not including) 10^(k+1)
+    dollars (band 0 also holds goals under 1); unreadable goals form the
+    NULL band.
+    """
+    df = campaigns(spark, tables_dir).withColumn("goal_band", goal_band(F.col("usd_goal_real_int")))
+    return success_rate(df, "goal_band")
+
+
 def state_counts_by_main_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Campaigns per (main_category, state), exact texts."""
     return value_counts(campaigns(spark, tables_dir), ["main_category", "state"])
 
 
-def exact_sum(column: str) -> F.Column:
+def exact_sum(column: str) -> Column:
     """Sum of a double column computed exactly in decimal, then returned as double.
 
     The result does not depend on how rows are split over tasks.
@@ -489,3 +510,12 @@ SELECT "ID", name, category, main_category, currency, state, country, deadline_d
 FROM (SELECT *, row_number() OVER (PARTITION BY "ID" ORDER BY file_name DESC, line_no DESC) AS rn FROM typed)
 WHERE rn = 1
 """
+
+SUCCESS_RATE_BY_GOAL_BAND_SQL = TYPED_CAMPAIGNS_CTE + """
+SELECT goal_band, succ, ttl, ((200 * succ + ttl) // (2 * ttl)) / 100 AS percentage FROM (
+  SELECT CASE WHEN usd_goal_real_int IS NULL OR usd_goal_real_int < 0 THEN NULL
+              WHEN floor(usd_goal_real_int) < 10 THEN 0
+              ELSE length(CAST(CAST(floor(usd_goal_real_int) AS BIGINT) AS VARCHAR)) - 1 END::INTEGER AS goal_band,
+         count(*) FILTER (WHERE state = 'successful') AS succ, count(*) AS ttl
+  FROM typed WHERE state IN ('successful', 'failed') GROUP BY 1)
+"""

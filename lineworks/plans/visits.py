@@ -36,6 +36,18 @@ def user_event_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return numbered.select("user_id", "seq", "event_id", "ts", "received_at")
 
 
+def write_user_event_files(spark: SparkSession, tables_dir: str, out: str, files: int = 16) -> None:
+    """File form of the secondary sort: events hashed by visitor into ``files`` files,
+    each file sorted by visitor, then (ts, event_id, received_at).
+
+    Every visitor's events sit together and in time order inside one file,
+    ready for per-visitor sequential readers.
+    """
+    rows = visit_events(spark, tables_dir).where(F.col("user_id").isNotNull())
+    ordered = rows.repartition(files, "user_id").sortWithinPartitions("user_id", "ts", "event_id", "received_at")
+    ordered.write.mode("errorifexists").parquet(out)
+
+
 def distinct_users_per_item(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``item, n_users``: distinct known visitors with any event on the product."""
     rows = visit_events(spark, tables_dir).where(F.col("item").isNotNull())

@@ -69,6 +69,7 @@ def start_hourly_unique_users(
     lateness: str = "4 days",
     available_now: bool = True,
     interval: str | None = None,
+    output_mode: str = "update",
 ) -> StreamingQuery:
     """Distinct visitors and events per event-time hour of an arriving visit feed.
 
@@ -76,23 +77,38 @@ def start_hourly_unique_users(
     behind the latest event time seen may be dropped.  Distinct counts are
     built from two deduplications, (hour, visitor) and (hour, event), whose
     state expires with the watermark; their union feeds one running count
-    per hour.  Changed hours are written per micro-batch (update mode).
+    per hour.
+
+    ``output_mode="update"`` writes the hours whose counts changed in each
+    micro-batch to ``out/batch=<id>``; the current table is the latest row per
+    hour (:func:`lineworks.streaming.common.latest_rows`), complete as soon as
+    the input has been read.  ``output_mode="append"`` writes each hour once,
+    when the watermark has passed its end and it can no longer change; hours
+    follow the session time zone, so run it with a zone whose UTC offset is a
+    whole number of hours (UTC is simplest).
     """
+    if output_mode not in ("update", "append"):
+        raise ValueError("output_mode must be 'update' or 'append'")
     timed = events.withColumn("_event_time", F.col("ts").cast("timestamp")).withWatermark("_event_time", lateness)
-    timed = timed.withColumn("window_start", F.window(F.col("ts"), "1 hour")["start"])
+    timed = timed.withColumn("_hour", F.window(F.col("ts"), "1 hour")["start"])
     users = (
         timed.where(F.col("user_id").isNotNull())
-        .dropDuplicatesWithinWatermark(["window_start", "user_id"])
-        .select("window_start", F.lit(1).alias("_u"), F.lit(0).alias("_e"))
+        .dropDuplicatesWithinWatermark(["_hour", "user_id"])
+        .select("_event_time", "_hour", F.lit(1).alias("_u"), F.lit(0).alias("_e"))
     )
-    evts = timed.dropDuplicatesWithinWatermark(["window_start", "event_id"]).select(
-        "window_start", F.lit(0).alias("_u"), F.lit(1).alias("_e")
-    )
-    counts = users.unionByName(evts).groupBy("window_start").agg(
-        F.sum("_u").cast("long").alias("n_users"), F.sum("_e").cast("long").alias("n_events")
+    evts = timed.dropDuplicatesWithinWatermark(["_hour", "event_id"]).select(
+        "_event_time", "_hour", F.lit(0).alias("_u"), F.lit(1).alias("_e")
     )
+    sums = [F.sum("_u").cast("long").alias("n_users"), F.sum("_e").cast("long").alias("n_events")]
+    both = users.unionByName(evts)
+    if output_mode == "append":
+        # Grouping by the event-time window lets the watermark close each hour.
+        counts = both.groupBy(F.window("_event_time", "1 hour").alias("_w")).agg(*sums).select(
+            F.col("_w.start").cast("timestamp_ntz").alias("window_start"), "n_users", "n_events")
+    else:
+        counts = both.groupBy(F.col("_hour").alias("window_start")).agg(*sums)
     writer = (
-        counts.writeStream.outputMode("update")
+        counts.writeStream.outputMode(output_mode)
         .foreachBatch(batch_partition_sink(out))
         .option("checkpointLocation", checkpoint)
     )

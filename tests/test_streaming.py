@@ -1,5 +1,6 @@
 """Streaming jobs fed in pieces, stopped and restarted, against their batch results."""
 
+import datetime
 import os
 from collections import Counter
 
@@ -81,3 +82,30 @@ def test_hourly_unique_users_stream(spark, sf001, scratch):
     want = table.groupBy(F.window("ts", "1 hour")["start"].alias("window_start")).agg(
         F.count_distinct("user_id").alias("n_users"), F.count_distinct("event_id").alias("n_events"))
     assert rows(got) == rows(want)
+
+
+def test_hourly_unique_users_append_emits_closed_hours_once(spark, sf001, scratch):
+    table = spark.read.parquet(f"{sf001}/visit_events.parquet")
+    months = [table.where(F.month("received_at") == m) for m in range(1, 8)]
+    landing, out, ck = (os.path.join(scratch, x) for x in ("landing", "out", "ck"))
+    os.makedirs(landing)
+    for i, piece in enumerate(months):
+        land(piece, landing, f"part{i:03d}")
+    run_to_end(start_hourly_unique_users(parquet_stream(spark, landing, "part*.parquet", 1), out, ck,
+                                         output_mode="append"))
+    got = spark.read.parquet(out).select("window_start", "n_users", "n_events")
+    assert got.groupBy("window_start").count().where("count > 1").count() == 0
+    # Rows more than four days behind the newest event of earlier batches may be dropped.
+    kept, newest = None, None
+    for piece in months:
+        part = piece if newest is None else piece.where(F.col("ts") > F.lit(newest - datetime.timedelta(days=4)))
+        kept = part if kept is None else kept.unionByName(part)
+        top = piece.agg(F.max("ts")).first()[0]
+        newest = top if newest is None or (top is not None and top > newest) else newest
+    want = kept.groupBy(F.window("ts", "1 hour")["start"].alias("window_start")).agg(
+        F.count_distinct("user_id").alias("n_users"), F.count_distinct("event_id").alias("n_events"))
+    final_mark = newest - datetime.timedelta(days=4, hours=2)
+    closed = rows(want.where(F.col("window_start") < F.lit(final_mark)))
+    emitted = rows(got)
+    assert closed - emitted == Counter()
+    assert emitted - rows(want) == Counter()
