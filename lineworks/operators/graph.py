@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lineworks.session import DEFAULT_BROADCAST_ROWS, materialize as _cut
+from lineworks.session import DEFAULT_BROADCAST_ROWS, broadcast_if_bounded, materialize as _cut
 
 
 def bfs(
@@ -102,6 +102,9 @@ def tree_depth(nodes: DataFrame, node: str = "node", parent: str = "parent") ->
         .select("_a", F.lit(True).alias("_linked"))
     )
     ends = attrs.join(has_row_parent, "_a", "left").where(F.col("_linked").isNull()).select("_a", "_is_root")
+    # Every chain ends at one of few roots, so the join key below is very
+    # skewed; the chain ends are broadcast once their count is known to be small.
+    ends = broadcast_if_bounded(_cut(ends))
     pairs = ancestor_pairs(nodes, node, parent)
     chain = pairs.select("node", F.col("ancestor").alias("_a"), F.lit(1).alias("_step")).unionByName(
         nodes.select(F.col(node).alias("node"), F.col(node).alias("_a"), F.lit(0).alias("_step"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lineworks.functions.csv import plain_fields
@@ -224,8 +224,6 @@ def campaign_reports(df: DataFrame) -> DataFrame:
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)
-    from pyspark.sql import Window
-
     order = Window.partitionBy("report").orderBy(
         F.col("count").desc_nulls_last(), F.col("percentage").desc_nulls_last(), "key", "subkey"
     )

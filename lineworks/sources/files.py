@@ -54,7 +54,7 @@ def read_key_value(spark: SparkSession, paths: str | Sequence[str], sep: str = "
 
 def read_delimited(
     spark: SparkSession,
-    lines: DataFrame,
+    lines: DataFrame | str | Sequence[str],
     columns: Sequence[str],
     line: str = "line",
     quoted: bool = False,
@@ -62,12 +62,15 @@ def read_delimited(
 ) -> DataFrame:
     """Typed-ready string columns from comma-separated lines.
 
-    ``lines`` holds the raw text in column ``line``.  One trailing carriage
+    ``lines`` is either a DataFrame holding the raw text in column ``line``
+    or the path(s) of text files to read.  One trailing carriage
     return is removed, every copy of the header (the column names joined by
     commas) is dropped, and only lines with exactly ``len(columns)`` fields
     are kept.  With ``quoted`` the fields honour double quotes; otherwise every
     comma separates.  Columns in ``keep`` are carried through unchanged.
     """
+    if not isinstance(lines, DataFrame):
+        lines, line = read_lines(spark, lines), "value"
     header = ",".join(columns)
     text = strip_one_cr(line)
     fields = quoted_fields(text) if quoted else plain_fields(text)

@@ -101,3 +101,18 @@ def test_plain_and_quoted_fields_against_csv_module(spark):
 def test_format_map(spark):
     df = spark.createDataFrame([({"b.txt": 1, "a.txt": 2},), ({},)], "m map<string,bigint>")
     assert [r[0] for r in df.select(format_map("m")).collect()] == ["{a.txt=2, b.txt=1}", "{}"]
+
+
+def test_read_delimited_from_text_files(spark, scratch):
+    import os
+
+    path = os.path.join(scratch, "export.csv")
+    # Made-up export rows: header twice, a short row, a quoted comma and a CRLF ending.
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write('a,b,c\n1,x,y\n2,"p,q",r\na,b,c\n3,only\n4,u,v\r\n')
+    from lineworks.sources.files import read_delimited
+
+    plain = sorted(tuple(r) for r in read_delimited(spark, path, ["a", "b", "c"]).collect())
+    assert plain == [("1", "x", "y"), ("4", "u", "v")]
+    quoted = sorted(tuple(r) for r in read_delimited(spark, path, ["a", "b", "c"], quoted=True).collect())
+    assert quoted == [("1", "x", "y"), ("2", "p,q", "r"), ("4", "u", "v")]
