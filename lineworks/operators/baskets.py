@@ -39,7 +39,7 @@ def explode_baskets(
     return out.where(F.col("product") != "") if drop_empty else out
 
 
-def pair_counts(df: DataFrame, group: str, item: str, block: int = DEFAULT_BLOCK) -> DataFrame:
+def also_bought(df: DataFrame, group: str, item: str, block: int = DEFAULT_BLOCK) -> DataFrame:
     """``item, other, n``: groups holding both items, for every ordered pair.
 
     Items are first made distinct per group.  Pairs come from a self-join on

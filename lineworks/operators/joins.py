@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def join_values(left: DataFrame, right: DataFrame, key: str = "key", value: str = "value", sep: str = ",") -> DataFrame:
+def join_inner(left: DataFrame, right: DataFrame, key: str = "key", value: str = "value", sep: str = ",") -> DataFrame:
     """Inner equi-join on ``key`` emitting ``key`` and ``left value + sep + right value``.
 
     Every combination of equal keys is emitted; NULL keys never match, the
@@ -47,7 +47,7 @@ def join_bucketed(
     value: str = "value",
     sep: str = ",",
 ) -> DataFrame:
-    """The keyed inner join of :func:`join_values` over bucketed copies of both sides.
+    """The keyed inner join of :func:`join_inner` over bucketed copies of both sides.
 
     Both inputs are written once, bucketed and sorted by ``key`` with the
     same bucket count, below ``folder``; the join of the stored tables is

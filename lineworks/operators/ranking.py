@@ -23,7 +23,7 @@ def share_of_parent(df: DataFrame, parent: str, count: str = "count", name: str
     return df.withColumn(name, F.col(count) / F.sum(count).over(Window.partitionBy(parent)))
 
 
-def dense_rank_within(
+def top_n_per_group(
     df: DataFrame, group: str | Sequence[str], order: Column | str, n: int, name: str = "rank"
 ) -> DataFrame:
     """Rows whose dense rank by ``order`` (descending) in their group is at most ``n``.
@@ -56,7 +56,7 @@ def top_k_by_count(df: DataFrame, keys: str | Sequence[str], k: int = 10, name:
     return top_k(counts, name, key_cols, k)
 
 
-def number_within_groups(
+def secondary_sort(
     df: DataFrame,
     key: str,
     order: Sequence[str],

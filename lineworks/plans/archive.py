@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineworks.functions.records import year_after_marker
+from lineworks.operators.relational import filter_embedded_year
 from lineworks.operators.sets import occurs_exactly, present_in_all, union_all, union_distinct
 from lineworks.sources.files import read_table, write_lines
 
@@ -29,7 +30,7 @@ def select_by_year(df: DataFrame, line: str = "line", min_year: int = MIN_YEAR)
     four characters read may be fewer at the line's end and are trimmed of
     spaces; unreadable years drop the row.
     """
-    return df.where(year_after_marker(line) >= min_year)
+    return filter_embedded_year(df, line, min_year)
 
 
 def year_selection(spark: SparkSession, tables_dir: str) -> DataFrame:

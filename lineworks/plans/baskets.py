@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineworks.operators.aggregates import distinct_count_by_key, distinct_pairs
-from lineworks.operators.baskets import explode_baskets, pair_counts
-from lineworks.operators.ranking import dense_rank_within, top_k
+from lineworks.operators.baskets import explode_baskets, also_bought
+from lineworks.operators.ranking import top_n_per_group, top_k
 from lineworks.operators.sketches import approx_distinct
 from lineworks.session import spread_if_narrow
 from lineworks.sources.files import read_table, write_key_value, write_table
@@ -78,11 +78,11 @@ def also_bought_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     separate baskets.
     """
     items = basket_items(spark, tables_dir).where(F.col("product") != "")
-    return pair_counts(items, "line_id", "product")
+    return also_bought(items, "line_id", "product")
 
 
 def association_rules(pairs: DataFrame, items: DataFrame, group: str, item: str) -> DataFrame:
-    """Support, confidence and lift for every pair of :func:`pair_counts` rows.
+    """Support, confidence and lift for every pair of :func:`also_bought` rows.
 
     ``items`` holds ``group, item`` rows (duplicates allowed).  With N groups
     holding any item and n(x) groups holding x: support = n / N, confidence
@@ -105,13 +105,13 @@ def association_rules(pairs: DataFrame, items: DataFrame, group: str, item: str)
 def also_bought_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``item, other, n, support, confidence, lift`` for every product pair sharing a basket."""
     items = basket_items(spark, tables_dir).where(F.col("product") != "")
-    pairs = pair_counts(items, "line_id", "product")
+    pairs = also_bought(items, "line_id", "product")
     return association_rules(pairs, items, "line_id", "product")
 
 
 def also_bought_top_n(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """For each product, partners with dense rank at most ``n`` by shared baskets."""
-    return dense_rank_within(also_bought_pairs(spark, tables_dir), "item", "n", n)
+    return top_n_per_group(also_bought_pairs(spark, tables_dir), "item", "n", n)
 
 
 _PARSED = """

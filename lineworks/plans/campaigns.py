@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lineworks.functions.csv import plain_fields
 from lineworks.functions.records import strict_date, strict_double, strict_int, strip_one_cr
 from lineworks.operators.aggregates import global_max, latest_by, success_rate, value_counts
-from lineworks.operators.ranking import dense_rank_within, share_of_parent, sort_by_measure, top_k, top_k_by_count
+from lineworks.operators.ranking import top_n_per_group, share_of_parent, sort_by_measure, top_k, top_k_by_count
 from lineworks.session import scratch_path
 from lineworks.sources.files import read_delimited, read_table, write_table
 
@@ -181,7 +181,7 @@ def publishing_category_shares(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def top_two_per_main(df: DataFrame, n: int = 2) -> DataFrame:
-    return dense_rank_within(category_shares(df), "main_category", "percentage", n)
+    return top_n_per_group(category_shares(df), "main_category", "percentage", n)
 
 
 def top_two_categories_per_main(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineworks.functions.records import first_split, strict_double
-from lineworks.operators.joins import join_bucketed, join_values
+from lineworks.operators.joins import join_bucketed, join_inner
 from lineworks.session import scratch_path
 from lineworks.sources.files import read_table, split_key_value, write_key_value
 
@@ -30,7 +30,7 @@ def keyed_line_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keyed_inner_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``key, value`` with value = account value + ',' + payment value, for every match."""
-    return join_values(keyed(spark, tables_dir, "account_lines"), keyed(spark, tables_dir, "payment_lines"))
+    return join_inner(keyed(spark, tables_dir, "account_lines"), keyed(spark, tables_dir, "payment_lines"))
 
 
 def write_keyed_inner_join(spark: SparkSession, tables_dir: str, out: str) -> None:

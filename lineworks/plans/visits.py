@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineworks.operators.aggregates import distinct_count_by_key, earliest_by
-from lineworks.operators.baskets import pair_counts
-from lineworks.operators.ranking import number_within_groups
+from lineworks.operators.baskets import also_bought
+from lineworks.operators.ranking import secondary_sort
 from lineworks.operators.sketches import approx_distinct
 from lineworks.sources.files import read_table, write_table
 
@@ -28,11 +28,11 @@ def user_event_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secondary sort: each known visitor's events numbered in (ts, event_id, received_at) order.
 
     Re-deliveries are numbered too.  The numbering splits a heavy visitor
-    over many tasks (see :func:`number_within_groups`).
+    over many tasks (see :func:`secondary_sort`).
     """
     rows = visit_events(spark, tables_dir).select("user_id", "event_id", "ts", "received_at")
     rows = rows.where(F.col("user_id").isNotNull())
-    numbered = number_within_groups(rows, "user_id", ["ts", "event_id", "received_at"], "seq")
+    numbered = secondary_sort(rows, "user_id", ["ts", "event_id", "received_at"], "seq")
     return numbered.select("user_id", "seq", "event_id", "ts", "received_at")
 
 
@@ -95,7 +95,7 @@ def session_also_bought(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = visit_events(spark, tables_dir).where(
         (F.col("event_type") == "purchase") & F.col("item").isNotNull()
     )
-    return pair_counts(rows, "session_id", "item")
+    return also_bought(rows, "session_id", "item")
 
 
 USER_EVENT_SEQUENCE_SQL = """

@@ -116,3 +116,26 @@ def test_read_delimited_from_text_files(spark, scratch):
     assert plain == [("1", "x", "y"), ("4", "u", "v")]
     quoted = sorted(tuple(r) for r in read_delimited(spark, path, ["a", "b", "c"], quoted=True).collect())
     assert quoted == [("1", "x", "y"), ("2", "p,q", "r"), ("4", "u", "v")]
+
+
+def test_sources_round_trip(spark, scratch):
+    import os
+
+    from lineworks.sources import files
+
+    folder = os.path.join(scratch, "docs")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a b+c.txt"), "w", encoding="utf-8") as fh:
+        fh.write("the cat\nA0001,x,y\n")
+    with open(os.path.join(folder, "plain.txt"), "w", encoding="utf-8") as fh:
+        fh.write("nokey\n")
+    docs = sorted(tuple(r) for r in files.read_documents(spark, folder).collect())
+    assert docs == [("a b+c.txt", "A0001,x,y"), ("a b+c.txt", "the cat"), ("plain.txt", "nokey")]
+    kv = sorted(tuple(r) for r in files.read_key_value(spark, folder).collect())
+    assert kv == [("A0001", "x,y"), ("nokey", ""), ("the cat", "")]
+    out = os.path.join(scratch, "kv")
+    files.write_key_value(files.read_key_value(spark, folder), out, "key", "value")
+    back = sorted(tuple(r) for r in files.read_key_value(spark, out, sep="\t").collect())
+    assert back == kv
+    files.write_lines(files.read_lines(spark, folder), os.path.join(scratch, "lines"))
+    assert files.read_lines(spark, os.path.join(scratch, "lines")).count() == 3

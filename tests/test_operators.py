@@ -38,7 +38,7 @@ def test_join_values_fixture(spark):
     kv = "key string, value string"
     left = spark.createDataFrame([("1", "ann"), ("2", "bo,x"), ("2", "cy"), ("3", ""), ("4", "di"), (None, "n")], kv)
     right = spark.createDataFrame([("2", "p"), ("2", "q"), ("3", "r"), ("5", "s"), (None, "m")], kv)
-    got = sorted(tuple(r) for r in joins.join_values(left, right).collect())
+    got = sorted(tuple(r) for r in joins.join_inner(left, right).collect())
     assert got == [("2", "bo,x,p"), ("2", "bo,x,q"), ("2", "cy,p"), ("2", "cy,q"), ("3", ",r")]
 
 
@@ -52,7 +52,7 @@ def test_success_rate_and_shares(spark):
             for r in aggregates.success_rate(df, "country").collect()}
     assert rate == {"GB": (3, 3, 1.0), "US": (2, 3, 0.67), "DE": (0, 1, 0.0)}
     shares = aggregates.value_counts(df.where("state = 'successful'"), ["main_category", "category"])
-    ranked = ranking.dense_rank_within(ranking.share_of_parent(shares, "main_category"), "main_category",
+    ranked = ranking.top_n_per_group(ranking.share_of_parent(shares, "main_category"), "main_category",
                                        "percentage", 2)
     got = sorted((r["category"], r["percentage"], r["rank"]) for r in ranked.collect())
     assert got == [("Fiction", 0.5, 1), ("Jazz", 1.0, 1), ("Poetry", 0.25, 2), ("Zines", 0.25, 2)]
@@ -83,7 +83,7 @@ def test_number_within_groups_matches_row_number(spark, partitions):
         rows.append((key, rng.randint(0, 50), i % 997, rng.randint(0, 3)))
     rows += rows[:50]  # exact copies
     df = spark.createDataFrame(rows, "k long, t int, e int, r int")
-    got = ranking.number_within_groups(df, "k", ["t", "e", "r"], partitions=partitions)
+    got = ranking.secondary_sort(df, "k", ["t", "e", "r"], partitions=partitions)
     want = df.withColumn("seq", F.row_number().over(Window.partitionBy("k").orderBy("t", "e", "r")))
     key = lambda r: (r["k"] is None, r["k"] or 0, r["seq"])
     assert sorted((tuple(r) for r in got.select("k", "seq", "t", "e", "r").collect()), key=lambda x: (x[0] is None, x[0] or 0, x[1])) == \
@@ -130,7 +130,7 @@ def test_pair_counts_against_brute_force(spark, block):
     rows += [(999, c) for c in "abcdefghijklmnop"]  # one large basket, split when block is small
     rows += [(5, None)]
     df = spark.createDataFrame(rows, "basket long, item string")
-    got = {(r["item"], r["other"]): r["n"] for r in baskets.pair_counts(df, "basket", "item", block).collect()}
+    got = {(r["item"], r["other"]): r["n"] for r in baskets.also_bought(df, "basket", "item", block).collect()}
     per = defaultdict(set)
     for b, i in rows:
         if i is not None:
@@ -206,3 +206,20 @@ def test_approx_distinct_bounds(spark):
     assert set(est) == set(exact)
     for k, c in exact.items():
         assert abs(est[k] - c) <= max(2, 0.05 * c)
+
+
+def test_relational_helpers(spark):
+    from lineworks.operators import relational
+
+    df = spark.createDataFrame([("a,b,c", '{"year":1901}', "2015-01-02", "12.5", "7"),
+                                ("a,b", '{"year": 1999}', "bad", "x", "7.0")],
+                               "line string, rec string, d string, g string, n string")
+    assert relational.validate_field_count(df, "line", 3).count() == 1
+    assert [r["rec"] for r in relational.filter_embedded_year(df, "rec").collect()] == ['{"year":1901}']
+    typed = relational.cast_columns(df, {"d_date": ("d", "date"), "g_num": ("g", "double"), "n_int": ("n", "int")})
+    assert typed.columns == ["line", "rec", "d_date", "g_num", "n_int"]
+    got = [(str(r["d_date"]), r["g_num"], r["n_int"]) for r in typed.collect()]
+    assert got == [("2015-01-02", 12.5, 7), ("None", None, None)]
+    flagged = relational.add_flag(df, "ok", F.col("g") == "12.5").select("ok").collect()
+    assert [r["ok"] for r in flagged] == [1, 0]
+    assert [r["n"] for r in relational.sort_by_key(df, ["n"]).collect()] == ["7", "7.0"]
