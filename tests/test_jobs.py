@@ -215,3 +215,17 @@ def test_user_event_files_are_grouped_and_sorted(spark, sf001, scratch):
         seen_users |= users
         total += len(t)
     assert total == spark.read.parquet(f"{sf001}/visit_events.parquet").where("user_id IS NOT NULL").count()
+
+
+def test_command_line_runner(spark, sf001, scratch):
+    from lineworks.__main__ import main, named_queries
+
+    names = named_queries()
+    assert {"inverted_index", "stream_event_dedup", "also_bought_rules", "campaign_ingest"} <= set(names)
+    assert names["inverted_index"][1] is not None
+    out = os.path.join(scratch, "cli_states")
+    assert main(["state_distribution", sf001, out]) == 0
+    assert spark.read.parquet(out).count() == campaigns.state_distribution(spark, sf001).count()
+    out = os.path.join(scratch, "cli_years")
+    assert main(["year_selection", sf001, out]) == 0
+    assert len(text_lines_of(out)) == archive.year_selection(spark, sf001).count()
