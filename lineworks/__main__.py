@@ -1,6 +1,7 @@
 """Run one named query and store its result.
 
-    spark-submit -m lineworks QUERY TABLES_DIR OUT [--format parquet|csv|json]
+    spark-submit --py-files lineworks.zip lineworks/__main__.py QUERY TABLES_DIR OUT [--format ...]
+    python -m lineworks QUERY TABLES_DIR OUT [--format parquet|csv|json]
     python -m lineworks --list
 
 QUERY is any query of ``lineworks.plans`` or ``lineworks.streaming.queries``
