@@ -22,17 +22,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     cluster session without it is an error, because a machine-local folder
     would not survive the loss of that machine.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
+    try:
+        sc = spark.sparkContext
+    except Exception:  # Spark Connect sessions have no SparkContext
+        sc = None
+    if sc is not None and sc.getCheckpointDir():
+        return sc.getCheckpointDir()
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        if not sc.master.startswith("local"):
+        master = sc.master if sc is not None else spark.conf.get("spark.master", "")
+        if not master.startswith("local"):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a shared folder before running iterative or streaming jobs"
             )
         configured = tempfile.mkdtemp(prefix="lineworks-checkpoints-")
+        if sc is None:
+            spark.conf.set("spark.checkpoint.dir", configured)
+    if sc is None:
+        return configured
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
@@ -80,8 +87,12 @@ def spread_if_narrow(df: DataFrame, factor: int = 2) -> DataFrame:
     Large inputs already have many splits and pass through unchanged, so no
     shuffle is added at scale.  Only the plan is inspected; no job runs.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism * factor
-    if df.rdd.getNumPartitions() * factor < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism * factor
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # Spark Connect: leave the split decision to the scan
+        return df
+    if partitions * factor < target:
         return df.repartition(target)
     return df
 
