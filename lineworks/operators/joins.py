@@ -23,16 +23,17 @@ def join_inner(left: DataFrame, right: DataFrame, key: str = "key", value: str =
 
 
 def write_bucketed(
-    df: DataFrame, table: str, key: str, buckets: int, path: str, sort: bool = True
+    df: DataFrame, table: str, keys: str | list[str], buckets: int, path: str, sort: bool = True
 ) -> DataFrame:
-    """Store ``df`` as a catalog table bucketed (and sorted) by ``key`` at ``path``.
+    """Store ``df`` as a catalog table bucketed (and sorted) by ``keys`` at ``path``.
 
-    Returns the stored table.  Two tables bucketed alike on the join key join
+    Returns the stored table.  Two tables bucketed alike on the join keys join
     without an exchange on either side.
     """
-    writer = df.write.mode("errorifexists").option("path", path).bucketBy(buckets, key)
+    cols = [keys] if isinstance(keys, str) else list(keys)
+    writer = df.write.mode("errorifexists").option("path", path).bucketBy(buckets, *cols)
     if sort:
-        writer = writer.sortBy(key)
+        writer = writer.sortBy(*cols)
     writer.saveAsTable(table)
     return df.sparkSession.table(table)
 
@@ -46,6 +47,7 @@ def join_bucketed(
     folder: str,
     value: str = "value",
     sep: str = ",",
+    salts: int = 1,
 ) -> DataFrame:
     """The keyed inner join of :func:`join_inner` over bucketed copies of both sides.
 
@@ -53,10 +55,21 @@ def join_bucketed(
     same bucket count, below ``folder``; the join of the stored tables is
     requested as a sort-merge join, which reads matching buckets side by side
     with no shuffle (a broadcast would copy one side to every task instead).
+
+    A key holding a large share of ``right`` would fill one bucket.  With
+    ``salts > 1`` each ``right`` row gets a salt from a hash of the row, every
+    ``left`` row is stored once per salt value, and both tables are bucketed
+    by ``(key, salt)``: the hot key spreads over up to ``salts`` buckets at
+    the cost of storing ``left`` ``salts`` times.  The rows joined are the same.
     """
     tag = uuid.uuid4().hex[:10]
-    lt = write_bucketed(left.select(key, value), f"bucketed_left_{tag}", key, buckets, f"{folder}/left")
-    rt = write_bucketed(right.select(key, value), f"bucketed_right_{tag}", key, buckets, f"{folder}/right")
-    l = lt.select(F.col(key), F.col(value).alias("_lv")).hint("merge")
-    r = rt.select(F.col(key), F.col(value).alias("_rv"))
-    return l.join(r, key).select(key, F.concat(F.col("_lv"), F.lit(sep), F.col("_rv")).alias(value))
+    l_rows, r_rows, cols = left.select(key, value), right.select(key, value), [key]
+    if salts > 1:
+        l_rows = l_rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        r_rows = r_rows.withColumn("_salt", F.pmod(F.xxhash64(key, value), F.lit(salts)).cast("int"))
+        cols = [key, "_salt"]
+    lt = write_bucketed(l_rows, f"bucketed_left_{tag}", cols, buckets, f"{folder}/left")
+    rt = write_bucketed(r_rows, f"bucketed_right_{tag}", cols, buckets, f"{folder}/right")
+    l = lt.select(*cols, F.col(value).alias("_lv")).hint("merge")
+    r = rt.select(*cols, F.col(value).alias("_rv"))
+    return l.join(r, cols).select(key, F.concat(F.col("_lv"), F.lit(sep), F.col("_rv")).alias(value))

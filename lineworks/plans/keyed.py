@@ -17,6 +17,9 @@ from lineworks.sources.files import read_table, split_key_value, write_key_value
 
 # Buckets of the stored keyed tables.
 BUCKETS = 16
+# Salt values per key in the stored tables: one account key may receive a
+# large share of all payments, and the salt spreads it over this many buckets.
+SALTS = 4
 
 
 def keyed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -42,13 +45,14 @@ def bucketed_keyed_join(spark: SparkSession, tables_dir: str, folder: str | None
     """The keyed inner join over copies of both inputs bucketed and sorted by key.
 
     Both parsed inputs are stored once (below ``folder``, by default a new
-    folder under the checkpoint root) with the same bucket count; the join
-    of the stored tables needs no shuffle.
+    folder under the checkpoint root) with the same bucket count, bucketed by
+    key and a small salt; the join of the stored tables needs no shuffle, and
+    an account key with a large share of the payments spans ``SALTS`` buckets.
     """
     target = folder or scratch_path(spark, "bucketed-keyed-join")
     return join_bucketed(
         spark, keyed(spark, tables_dir, "account_lines"), keyed(spark, tables_dir, "payment_lines"),
-        "key", BUCKETS, target,
+        "key", BUCKETS, target, salts=SALTS,
     )
 
 

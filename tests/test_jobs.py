@@ -229,3 +229,12 @@ def test_command_line_runner(spark, sf001, scratch):
     out = os.path.join(scratch, "cli_years")
     assert main(["year_selection", sf001, out]) == 0
     assert len(text_lines_of(out)) == archive.year_selection(spark, sf001).count()
+
+
+def test_salted_bucketed_join_same_rows_no_exchange(spark, sf001, scratch):
+    from lineworks.operators.joins import join_bucketed
+
+    acc, pay = keyed.keyed(spark, sf001, "account_lines"), keyed.keyed(spark, sf001, "payment_lines")
+    df = join_bucketed(spark, acc, pay, "key", 8, os.path.join(scratch, "salted"), salts=4)
+    assert "Exchange" not in plan_text(df)
+    assert Counter(tuple(r) for r in df.collect()) == Counter(tuple(r) for r in keyed.keyed_inner_join(spark, sf001).collect())
