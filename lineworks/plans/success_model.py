@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineworks.plans.campaigns import FAILURE, SUCCESS, campaigns, merge_snapshot
+from lineworks.session import materialize
 
 CATEGORICAL = ["main_category", "category", "country"]
 # Share of campaigns, by ID hash, used for training; the rest is held out.
@@ -71,8 +72,12 @@ def predict_success(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def campaign_success_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train on the training split and score every decided campaign."""
+    """Train on the training split and score every decided campaign.
+
+    The model rows are stored once in the checkpoint folder, so fitting and
+    scoring read the same rows without holding them in executor memory.
+    """
     snapshot = merge_snapshot(None, campaigns(spark, tables_dir, carry=("line_id", "file_name", "line_no")))
-    rows = model_rows(snapshot).persist()
+    rows = materialize(model_rows(snapshot))
     model = train_success_model(rows)
     return predict_success(model, rows)

@@ -26,6 +26,7 @@ def one_col(spark, values, expr):
 
 
 def test_year_after_marker(spark):
+    # Made-up records covering the awkward layouts.
     lines = ['{"year":1894}', '{"year":1895}', "year: 2001", '{"year":18950}', '{"id":7}', "Year: 1999",
              '{"year": 1999}', "yearly, year: 1999", "year: 19", '"year":"n/a"', "year", None]
     got = one_col(spark, lines, year_after_marker("v"))
@@ -33,6 +34,7 @@ def test_year_after_marker(spark):
 
 
 def test_first_split(spark):
+    # Made-up records covering the awkward layouts.
     df = spark.createDataFrame([("1,ann",), ("2,bo,x",), ("3",), (",r",), (" A1,x",), ("",)], "v string")
     k, v = first_split("v")
     assert [tuple(r) for r in df.select(k, v).collect()] == [
@@ -45,6 +47,7 @@ def test_drop_trailing_empty_split(spark):
 
 
 def test_basket_record(spark):
+    # Made-up records covering the awkward layouts.
     lines = ["c1:[a,b,a]", "c2:[a, b]", "c1:[a,c,]", "c3:[]", "c4 [a]", "c5:[a", "c6:[a]:[b]", "c,7:[x]",
              " c8 :[ y ]", "c9:[a]]", "c10:x[b]y", "c11:[,]"]
     got = one_col(spark, lines, basket_record("v"))
@@ -69,6 +72,7 @@ def test_strict_casts(spark):
 
 
 def test_index_tokens_and_terms(spark):
+    # Made-up records covering the awkward layouts.
     df = spark.createDataFrame([("  the cat,\tthe hat\f“cat” -- x\u000by ",)], "v string")
     tokens = df.select(index_tokens("v").alias("t")).first()["t"]
     assert tokens == ["the", "cat,", "the", "hat", "“cat”", "--", "x\u000by"]
@@ -77,6 +81,7 @@ def test_index_tokens_and_terms(spark):
 
 
 def test_window_words(spark):
+    # Made-up records covering the awkward layouts.
     lines = ["a b a c d", "x  y ", "solo", "“p q”", "", "   ", "a\tb .", "a,b"]
     got = one_col(spark, lines, F.transform(window_words("v"), clean_window_word))
     assert got == [["a", "b", "a", "c", "d"], ["x", "", "y"], ["solo"], ["p", "q”"], [""], [], ["ab", ""],
@@ -123,6 +128,7 @@ def test_sources_round_trip(spark, scratch):
 
     from lineworks.sources import files
 
+    # Made-up text files; one name needs URL decoding.
     folder = os.path.join(scratch, "docs")
     os.makedirs(folder)
     with open(os.path.join(folder, "a b+c.txt"), "w", encoding="utf-8") as fh:
