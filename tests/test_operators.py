@@ -34,7 +34,8 @@ def test_present_in_all(spark):
     assert values(sets.present_in_all(df, "value", "src")) == ["a"]
 
 
-def test_join_values_fixture(spark):
+def test_join_inner_fixture(spark):
+    # Made-up rows for the test.
     kv = "key string, value string"
     left = spark.createDataFrame([("1", "ann"), ("2", "bo,x"), ("2", "cy"), ("3", ""), ("4", "di"), (None, "n")], kv)
     right = spark.createDataFrame([("2", "p"), ("2", "q"), ("3", "r"), ("5", "s"), (None, "m")], kv)
@@ -43,6 +44,7 @@ def test_join_values_fixture(spark):
 
 
 def test_success_rate_and_shares(spark):
+    # Made-up rows for the test.
     rows = [("Publishing", "Fiction", "US", "successful"), ("Publishing", "Fiction", "US", "successful"),
             ("Publishing", "Poetry", "GB", "successful"), ("Publishing", "Zines", "GB", "successful"),
             ("Music", "Rock", "US", "failed"), ("Music", "Rock", "DE", "failed"),
@@ -91,6 +93,7 @@ def test_number_within_groups_matches_row_number(spark, partitions):
 
 
 def test_inverted_index_fixture(spark):
+    # Made-up rows for the test.
     df = spark.createDataFrame([("a.txt", "the cat, the hat"), ("a.txt", "The -- cat"), ("b.txt", "“cat” hat.")],
                                "doc string, value string")
     got = {r["term"]: r["postings"] for r in text.inverted_index(df, "doc", "value").collect()}
@@ -110,6 +113,7 @@ def brute_pairs(lines, window=3):
 
 
 def test_cooccurrence_fixture_and_brute_force(spark):
+    # Made-up rows for the test.
     df = lines(spark, ["a b a c d", "x  y ", "solo", "“p q”"])
     stripes = {r["word"]: r["stripe"] for r in text.cooccurrence_stripes(df, "value").collect()}
     assert stripes == {
@@ -209,6 +213,7 @@ def test_approx_distinct_bounds(spark):
 
 
 def test_relational_helpers(spark):
+    # Made-up rows for the test.
     from lineworks.operators import relational
 
     df = spark.createDataFrame([("a,b,c", '{"year":1901}', "2015-01-02", "12.5", "7"),
