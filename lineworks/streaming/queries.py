@@ -1,9 +1,12 @@
 """The streaming jobs run over a table folder until everything present is processed.
 
-Each function streams ``<tables_dir>/<table>.parquet`` (and any file with
-the same name pattern landing there later) with an ``availableNow`` trigger,
+Each function streams ``<tables_dir>/<table>.parquet`` (a file or a folder of
+part files, see :func:`table_stream`) with an ``availableNow`` trigger,
 keeps output and checkpoint in a new folder below the session's checkpoint
-root, waits for the run to finish and returns the job's output table.
+root, waits for the run to finish and returns the job's output table.  What
+is present when the run starts is one arrival, processed as one micro-batch;
+continuous deployments call the ``start_*`` jobs with their own source and
+trigger.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lineworks.plans.visits import EVENT_COLUMNS
 from lineworks.session import scratch_path
-from lineworks.streaming.common import latest_rows, parquet_stream, run_to_end
+from lineworks.streaming.common import latest_rows, run_to_end, table_stream
 from lineworks.streaming.jobs import (
     start_campaign_ingest,
     start_event_dedup,
@@ -30,33 +33,33 @@ def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
 def stream_year_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Year selection over ``archive_lines`` read as a stream: ``line_id, line``."""
     out, ck = _folders(spark, "stream-year-selection")
-    run_to_end(start_year_selection(parquet_stream(spark, tables_dir, "archive_lines*.parquet"), out, ck))
+    run_to_end(start_year_selection(table_stream(spark, tables_dir, "archive_lines"), out, ck))
     return spark.read.parquet(out).select("line_id", "line")
 
 
 def stream_campaign_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed campaign ingest over ``campaign_lines`` read as a stream."""
     out, ck = _folders(spark, "stream-campaign-ingest")
-    run_to_end(start_campaign_ingest(parquet_stream(spark, tables_dir, "campaign_lines*.parquet", 1), out, ck))
+    run_to_end(start_campaign_ingest(table_stream(spark, tables_dir, "campaign_lines"), out, ck))
     return spark.read.parquet(out)
 
 
 def stream_state_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running campaign counts per state over ``campaign_lines`` read as a stream."""
     out, ck = _folders(spark, "stream-state-distribution")
-    run_to_end(start_state_distribution(parquet_stream(spark, tables_dir, "campaign_lines*.parquet", 1), out, ck))
+    run_to_end(start_state_distribution(table_stream(spark, tables_dir, "campaign_lines"), out, ck))
     return latest_rows(spark, out, ["state"]).select("state", "count")
 
 
 def stream_event_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First-arrived copy of every event of ``visit_events`` read as a stream."""
     out, ck = _folders(spark, "stream-event-dedup")
-    run_to_end(start_event_dedup(parquet_stream(spark, tables_dir, "visit_events*.parquet", 1), out, ck))
+    run_to_end(start_event_dedup(table_stream(spark, tables_dir, "visit_events"), out, ck))
     return spark.read.parquet(out).select(*EVENT_COLUMNS)
 
 
 def stream_hourly_unique_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct visitors and events per event-time hour of ``visit_events`` read as a stream."""
     out, ck = _folders(spark, "stream-hourly-unique-users")
-    run_to_end(start_hourly_unique_users(parquet_stream(spark, tables_dir, "visit_events*.parquet", 1), out, ck))
+    run_to_end(start_hourly_unique_users(table_stream(spark, tables_dir, "visit_events"), out, ck))
     return latest_rows(spark, out, ["window_start"]).select("window_start", "n_users", "n_events")

@@ -109,3 +109,13 @@ def test_hourly_unique_users_append_emits_closed_hours_once(spark, sf001, scratc
     emitted = rows(got)
     assert closed - emitted == Counter()
     assert emitted - rows(want) == Counter()
+
+
+def test_stream_queries_read_tables_stored_as_folders(spark, sf001, scratch):
+    from lineworks.streaming import queries
+
+    tables = os.path.join(scratch, "tables")
+    for name in ("archive_lines", "visit_events"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{tables}/{name}.parquet")
+    assert rows(queries.stream_year_selection(spark, tables)) == rows(archive.year_selection(spark, sf001))
+    assert rows(queries.stream_event_dedup(spark, tables)) == rows(visits.event_dedup(spark, sf001))
