@@ -39,6 +39,26 @@ def explode_baskets(
     return out.where(F.col("product") != "") if drop_empty else out
 
 
+def item_sets(df: DataFrame, group: str, item: str) -> DataFrame:
+    """``g, i``: each group's distinct non-NULL items."""
+    return df.select(F.col(group).alias("g"), F.col(item).alias("i")).where(F.col("i").isNotNull()).distinct()
+
+
+def pairs_from_sets(sets: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """``item, other, n`` from :func:`item_sets` rows (see :func:`also_bought`)."""
+    large = (
+        sets.groupBy("g").agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") > block)
+        .select("g", F.ceil(F.col("_size") / block).cast("int").alias("_k"))
+    )
+    tagged = sets.join(large, "g", "left").withColumn("_k", F.coalesce("_k", F.lit(1)))
+    tagged = tagged.withColumn("_blk", F.pmod(F.xxhash64("i"), F.col("_k")).cast("int"))
+    every = F.sequence(F.lit(0), F.col("_k") - 1)
+    left = tagged.select("g", F.col("_blk").alias("_bl"), F.explode(every).alias("_br"), F.col("i").alias("item"))
+    right = tagged.select("g", F.explode(every).alias("_bl"), F.col("_blk").alias("_br"), F.col("i").alias("other"))
+    pairs = left.join(right, ["g", "_bl", "_br"]).where(F.col("item") != F.col("other"))
+    return pairs.groupBy("item", "other").agg(F.count(F.lit(1)).alias("n"))
+
+
 def also_bought(df: DataFrame, group: str, item: str, block: int = DEFAULT_BLOCK) -> DataFrame:
     """``item, other, n``: groups holding both items, for every ordered pair.
 
@@ -50,15 +70,26 @@ def also_bought(df: DataFrame, group: str, item: str, block: int = DEFAULT_BLOCK
     adaptive execution broadcasts it when its measured shuffle output is
     small.  Every pair is counted exactly; nothing is capped or sampled.
     """
-    items = df.select(F.col(group).alias("g"), F.col(item).alias("i")).where(F.col("i").isNotNull()).distinct()
-    large = (
-        items.groupBy("g").agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") > block)
-        .select("g", F.ceil(F.col("_size") / block).cast("int").alias("_k"))
+    return pairs_from_sets(item_sets(df, group, item), block)
+
+
+def association_rules(sets: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Support, confidence and lift for every ordered pair of items sharing a group.
+
+    ``sets`` are :func:`item_sets` rows.  With N groups holding any item and
+    n(x) groups holding x: support = n / N, confidence = n / n(item) (share
+    of the item's groups that also hold the other) and lift
+    = n * N / (n(item) * n(other)).  Pairs, item counts and N all read the
+    same item sets, so their shuffles are shared.
+    """
+    per_item = sets.groupBy("i").agg(F.count(F.lit(1)).alias("_n"))
+    n_groups = sets.select(F.count_distinct("g")).scalar()
+    a = per_item.select(F.col("i").alias("item"), F.col("_n").alias("n_item"))
+    b = per_item.select(F.col("i").alias("other"), F.col("_n").alias("n_other"))
+    rules = pairs_from_sets(sets, block).join(a, "item").join(b, "other")
+    return rules.select(
+        "item", "other", "n",
+        (F.col("n") / n_groups).alias("support"),
+        (F.col("n") / F.col("n_item")).alias("confidence"),
+        (F.col("n") * n_groups / (F.col("n_item") * F.col("n_other"))).alias("lift"),
     )
-    tagged = items.join(large, "g", "left").withColumn("_k", F.coalesce("_k", F.lit(1)))
-    tagged = tagged.withColumn("_blk", F.pmod(F.xxhash64("i"), F.col("_k")).cast("int"))
-    every = F.sequence(F.lit(0), F.col("_k") - 1)
-    left = tagged.select("g", F.col("_blk").alias("_bl"), F.explode(every).alias("_br"), F.col("i").alias("item"))
-    right = tagged.select("g", F.explode(every).alias("_bl"), F.col("_blk").alias("_br"), F.col("i").alias("other"))
-    pairs = left.join(right, ["g", "_bl", "_br"]).where(F.col("item") != F.col("other"))
-    return pairs.groupBy("item", "other").agg(F.count(F.lit(1)).alias("n"))

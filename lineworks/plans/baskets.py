@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineworks.operators.aggregates import distinct_count_by_key, distinct_pairs
-from lineworks.operators.baskets import explode_baskets, also_bought
+from lineworks.operators.baskets import also_bought, association_rules, explode_baskets, item_sets
 from lineworks.operators.ranking import top_n_per_group, top_k
 from lineworks.operators.sketches import approx_distinct
 from lineworks.session import spread_if_narrow
@@ -81,32 +81,10 @@ def also_bought_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return also_bought(items, "line_id", "product")
 
 
-def association_rules(pairs: DataFrame, items: DataFrame, group: str, item: str) -> DataFrame:
-    """Support, confidence and lift for every pair of :func:`also_bought` rows.
-
-    ``items`` holds ``group, item`` rows (duplicates allowed).  With N groups
-    holding any item and n(x) groups holding x: support = n / N, confidence
-    = n / n(item) (share of the item's groups that also hold the other), and
-    lift = n * N / (n(item) * n(other)).
-    """
-    per_item = items.select(group, item).distinct().groupBy(item).agg(F.count(F.lit(1)).alias("_n"))
-    n_groups = items.select(F.count_distinct(group)).scalar()
-    a = per_item.select(F.col(item).alias("item"), F.col("_n").alias("n_item"))
-    b = per_item.select(F.col(item).alias("other"), F.col("_n").alias("n_other"))
-    rules = pairs.join(a, "item").join(b, "other")
-    return rules.select(
-        "item", "other", "n",
-        (F.col("n") / n_groups).alias("support"),
-        (F.col("n") / F.col("n_item")).alias("confidence"),
-        (F.col("n") * n_groups / (F.col("n_item") * F.col("n_other"))).alias("lift"),
-    )
-
-
 def also_bought_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``item, other, n, support, confidence, lift`` for every product pair sharing a basket."""
     items = basket_items(spark, tables_dir).where(F.col("product") != "")
-    pairs = also_bought(items, "line_id", "product")
-    return association_rules(pairs, items, "line_id", "product")
+    return association_rules(item_sets(items, "line_id", "product"))
 
 
 def also_bought_top_n(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
