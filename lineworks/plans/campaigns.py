@@ -283,6 +283,17 @@ def success_rate_by_goal_band(spark: SparkSession, tables_dir: str) -> DataFrame
     return success_rate(df, "goal_band")
 
 
+def success_rate_by_duration_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Success rate per campaign length in whole weeks (``duration_weeks``).
+
+    Length is days from launch date to deadline, floored to weeks; a missing
+    or unreadable date puts the campaign in the NULL group.
+    """
+    days = F.datediff("deadline_date", "launched_date")
+    df = campaigns(spark, tables_dir).withColumn("duration_weeks", F.floor(days / 7).cast("int"))
+    return success_rate(df, "duration_weeks")
+
+
 def state_counts_by_main_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Campaigns per (main_category, state), exact texts."""
     return value_counts(campaigns(spark, tables_dir), ["main_category", "state"])
@@ -517,3 +528,10 @@ SELECT goal_band, succ, ttl, ((200 * succ + ttl) // (2 * ttl)) / 100 AS percenta
          count(*) FILTER (WHERE state = 'successful') AS succ, count(*) AS ttl
   FROM typed WHERE state IN ('successful', 'failed') GROUP BY 1)
 """
+
+SUCCESS_RATE_BY_DURATION_WEEKS_SQL = TYPED_CAMPAIGNS_CTE + """
+SELECT duration_weeks, succ, ttl, ((200 * succ + ttl) // (2 * ttl)) / 100 AS percentage FROM (
+  SELECT CAST(floor((deadline_date - launched_date) / 7) AS INTEGER) AS duration_weeks,
+         count(*) FILTER (WHERE state = 'successful') AS succ, count(*) AS ttl
+  FROM typed WHERE state IN ('successful', 'failed') GROUP BY 1)
+"""
