@@ -238,3 +238,16 @@ def test_salted_bucketed_join_same_rows_no_exchange(spark, sf001, scratch):
     df = join_bucketed(spark, acc, pay, "key", 8, os.path.join(scratch, "salted"), salts=4)
     assert "Exchange" not in plan_text(df)
     assert Counter(tuple(r) for r in df.collect()) == Counter(tuple(r) for r in keyed.keyed_inner_join(spark, sf001).collect())
+
+
+def test_campaign_reports_job(spark, sf001, scratch):
+    out = os.path.join(scratch, "reports")
+    campaigns.write_campaign_reports(spark, sf001, out)
+    reports = spark.read.parquet(f"{out}/reports")
+    names = {r["report"] for r in reports.select("report").distinct().collect()}
+    assert names == {"latest_launch_date", "state_distribution", "top_launch_countries", "success_rate_by_country",
+                     "top_successful_main_categories", "publishing_category_shares", "top_two_categories_per_main"}
+    states = {r["key"]: r["count"] for r in reports.where("report = 'state_distribution'").collect()}
+    assert states == {r["state"]: r["count"] for r in campaigns.state_distribution(spark, sf001).collect()}
+    top = reports.where("report = 'top_launch_countries'").orderBy("position").collect()
+    assert [r["key"] for r in top] == [r["country"] for r in campaigns.top_launch_countries(spark, sf001).collect()]
