@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lineworks.functions.csv import plain_fields
 from lineworks.functions.records import strict_date, strict_double, strict_int, strip_one_cr
-from lineworks.operators.aggregates import global_max, latest_by, success_rate, value_counts
+from lineworks.operators.aggregates import exact_sum, global_max, latest_by, success_rate, value_counts
 from lineworks.operators.ranking import top_n_per_group, share_of_parent, sort_by_measure, top_k, top_k_by_count
 from lineworks.session import scratch_path
 from lineworks.sources.files import read_delimited, read_table, write_table
@@ -265,11 +265,18 @@ def success_rate_by_launch_year(spark: SparkSession, tables_dir: str) -> DataFra
 def goal_band(goal: Column) -> Column:
     """Order of magnitude of a US-dollar goal: 0 for under 10, 1 for 10 to 99, and so on.
 
-    Computed from the digits of the whole-dollar amount, so band edges are exact.
+    Computed from the digits of the whole-dollar amount, so band edges are
+    exact; amounts too large for a long use the decimal logarithm.
     """
-    whole = F.floor(goal).cast("long")
-    return F.when(goal.isNull() | (goal < 0), F.lit(None)).when(whole < 10, F.lit(0)).otherwise(
-        F.length(whole.cast("string")) - 1).cast("int")
+    whole = F.floor(goal).try_cast("long")
+    digits = F.length(whole.cast("string")) - 1
+    return (
+        F.when(goal.isNull() | (goal < 0), F.lit(None))
+        .when(goal < 10, F.lit(0))
+        .when(whole.isNotNull(), digits)
+        .otherwise(F.floor(F.log10(goal)))
+        .cast("int")
+    )
 
 
 def success_rate_by_goal_band(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -299,14 +306,6 @@ def state_counts_by_main_category(spark: SparkSession, tables_dir: str) -> DataF
     return value_counts(campaigns(spark, tables_dir), ["main_category", "state"])
 
 
-def exact_sum(column: str) -> Column:
-    """Sum of a double column computed exactly in decimal, then returned as double.
-
-    The result does not depend on how rows are split over tasks.
-    """
-    return F.sum(F.col(column).cast("decimal(38,10)")).cast("double")
-
-
 def backers_and_pledges_by_main_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Campaign count, backers, US-dollar pledges and goals per main category."""
     return campaigns(spark, tables_dir).groupBy("main_category").agg(
@@ -503,8 +502,12 @@ SELECT main_category, state, count(*) AS count FROM typed GROUP BY main_category
 
 BACKERS_AND_PLEDGES_BY_MAIN_CATEGORY_SQL = TYPED_CAMPAIGNS_CTE + """
 SELECT main_category, count(*) AS n_campaigns, CAST(sum(backers_int) AS BIGINT) AS total_backers,
-       CAST(sum(CAST(usd_pledged_real_int AS DECIMAL(38, 10))) AS DOUBLE) AS total_usd_pledged,
-       CAST(sum(CAST(usd_goal_real_int AS DECIMAL(38, 10))) AS DOUBLE) AS total_usd_goal
+       CASE WHEN count(usd_pledged_real_int) > 0 THEN
+         coalesce(CAST(sum(CASE WHEN abs(usd_pledged_real_int) < 1e24 THEN CAST(usd_pledged_real_int AS DECIMAL(38, 6)) END) AS DOUBLE), 0)
+         + coalesce(sum(CASE WHEN abs(usd_pledged_real_int) >= 1e24 THEN usd_pledged_real_int END), 0) END AS total_usd_pledged,
+       CASE WHEN count(usd_goal_real_int) > 0 THEN
+         coalesce(CAST(sum(CASE WHEN abs(usd_goal_real_int) < 1e24 THEN CAST(usd_goal_real_int AS DECIMAL(38, 6)) END) AS DOUBLE), 0)
+         + coalesce(sum(CASE WHEN abs(usd_goal_real_int) >= 1e24 THEN usd_goal_real_int END), 0) END AS total_usd_goal
 FROM typed GROUP BY main_category
 """
 
@@ -523,8 +526,10 @@ WHERE rn = 1
 SUCCESS_RATE_BY_GOAL_BAND_SQL = TYPED_CAMPAIGNS_CTE + """
 SELECT goal_band, succ, ttl, ((200 * succ + ttl) // (2 * ttl)) / 100 AS percentage FROM (
   SELECT CASE WHEN usd_goal_real_int IS NULL OR usd_goal_real_int < 0 THEN NULL
-              WHEN floor(usd_goal_real_int) < 10 THEN 0
-              ELSE length(CAST(CAST(floor(usd_goal_real_int) AS BIGINT) AS VARCHAR)) - 1 END::INTEGER AS goal_band,
+              WHEN usd_goal_real_int < 10 THEN 0
+              WHEN TRY_CAST(floor(usd_goal_real_int) AS BIGINT) IS NOT NULL
+                THEN length(CAST(CAST(floor(usd_goal_real_int) AS BIGINT) AS VARCHAR)) - 1
+              ELSE floor(log10(usd_goal_real_int)) END::INTEGER AS goal_band,
          count(*) FILTER (WHERE state = 'successful') AS succ, count(*) AS ttl
   FROM typed WHERE state IN ('successful', 'failed') GROUP BY 1)
 """

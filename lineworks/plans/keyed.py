@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineworks.functions.records import first_split, strict_double
+from lineworks.operators.aggregates import exact_sum
 from lineworks.operators.joins import join_bucketed, join_inner
 from lineworks.session import scratch_path
 from lineworks.sources.files import read_table, split_key_value, write_key_value
@@ -69,7 +70,7 @@ def payment_totals_per_account(spark: SparkSession, tables_dir: str) -> DataFram
     amount = strict_double(first_split(F.col("value"), ",")[0])
     per_key = payments.groupBy("key").agg(
         F.count(F.lit(1)).alias("n_payments"),
-        F.sum(amount.cast("decimal(38,10)")).cast("double").alias("total_amount"),
+        exact_sum(amount).alias("total_amount"),
     )
     accounts = keyed(spark, tables_dir, "account_lines").select("key").distinct()
     # An inner join with distinct keys filters like a semi-join, but the
@@ -96,9 +97,12 @@ KEYED_INNER_JOIN_SQL = _KEYED + "SELECT a.key, a.value || ',' || p.value AS valu
 BUCKETED_KEYED_JOIN_SQL = KEYED_INNER_JOIN_SQL
 
 PAYMENT_TOTALS_PER_ACCOUNT_SQL = _KEYED + """
-, amt AS (SELECT key, split_part(value, ',', 1) AS a FROM pay)
+, amt AS (
+  SELECT key, CASE WHEN regexp_full_match(split_part(value, ',', 1), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+                   THEN CAST(split_part(value, ',', 1) AS DOUBLE) END AS a FROM pay)
 SELECT key, count(*) AS n_payments,
-       CAST(sum(CASE WHEN regexp_full_match(a, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
-                     THEN CAST(CAST(a AS DOUBLE) AS DECIMAL(38, 10)) END) AS DOUBLE) AS total_amount
+       CASE WHEN count(a) > 0 THEN
+         coalesce(CAST(sum(CASE WHEN abs(a) < 1e24 THEN CAST(a AS DECIMAL(38, 6)) END) AS DOUBLE), 0)
+         + coalesce(sum(CASE WHEN abs(a) >= 1e24 THEN a END), 0) END AS total_amount
 FROM amt WHERE key IN (SELECT key FROM acc) GROUP BY key
 """

@@ -228,3 +228,11 @@ def test_relational_helpers(spark):
     flagged = relational.add_flag(df, "ok", F.col("g") == "12.5").select("ok").collect()
     assert [r["ok"] for r in flagged] == [1, 0]
     assert [r["n"] for r in relational.sort_by_key(df, ["n"]).collect()] == ["7", "7.0"]
+
+
+def test_exact_sum_survives_huge_values(spark):
+    # Made-up amounts, one far beyond any decimal(38,6).
+    df = spark.createDataFrame([("a", 0.1), ("a", 0.2), ("a", None), ("b", 1e30), ("b", 2.5), ("c", None)],
+                               "k string, x double")
+    got = {r["k"]: r["s"] for r in df.groupBy("k").agg(aggregates.exact_sum("x").alias("s")).collect()}
+    assert got == {"a": 0.3, "b": 1e30 + 2.5, "c": None}
