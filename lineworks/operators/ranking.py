@@ -73,8 +73,9 @@ def secondary_sort(
     partitions.  Each partition numbers its own slice of every key, and a
     small per-partition summary (at most one row per key slice) supplies how
     many rows of the same key precede the slice in earlier partitions.  All
-    steps are built-in operators; the numbering is exact, and rows equal in
-    ``key`` and ``order`` are interchangeable.
+    steps are built-in operators; the numbering is exact (a long, so a key
+    may hold more than 2^31 rows), and rows equal in ``key`` and ``order``
+    are interchangeable.
     """
     n = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
     n = int(n)
@@ -96,5 +97,5 @@ def secondary_sort(
         ),
     ).select(F.col("_part").alias("_bpart"), F.col(key).alias("_bkey"), "_before")
     same_slice = (local["_part"] == before["_bpart"]) & local[key].eqNullSafe(before["_bkey"])
-    numbered = local.join(before, same_slice).withColumn(name, (F.col("_local") + F.col("_before")).cast("int"))
+    numbered = local.join(before, same_slice).withColumn(name, F.col("_local").cast("long") + F.col("_before"))
     return numbered.drop("_part", "_local", "_before", "_bpart", "_bkey")

@@ -33,7 +33,7 @@ def user_event_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = visit_events(spark, tables_dir).select("user_id", "event_id", "ts", "received_at")
     rows = rows.where(F.col("user_id").isNotNull())
     numbered = secondary_sort(rows, "user_id", ["ts", "event_id", "received_at"], "seq")
-    return numbered.select("user_id", "seq", "event_id", "ts", "received_at")
+    return numbered.select("user_id", F.col("seq").cast("int").alias("seq"), "event_id", "ts", "received_at")
 
 
 def write_user_event_files(spark: SparkSession, tables_dir: str, out: str, files: int = 16) -> None:
