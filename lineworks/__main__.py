@@ -67,7 +67,11 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("QUERY, TABLES_DIR and OUT are required")
     if args.query not in queries:
         parser.error(f"unknown query {args.query!r}; see --list")
-    spark = SparkSession.builder.appName(f"lineworks {args.query}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"lineworks {args.query}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     fn, writer = queries[args.query]
     if writer is not None and list(inspect.signature(writer).parameters)[:3] == ["spark", "tables_dir", "out"]:
         writer(spark, args.tables_dir, args.out)
