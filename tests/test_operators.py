@@ -236,3 +236,16 @@ def test_exact_sum_survives_huge_values(spark):
                                "k string, x double")
     got = {r["k"]: r["s"] for r in df.groupBy("k").agg(aggregates.exact_sum("x").alias("s")).collect()}
     assert got == {"a": 0.3, "b": 1e30 + 2.5, "c": None}
+
+
+def test_cooccurrence_options(spark):
+    # Made-up multi-line cells.
+    df = lines(spark, ["A b\nc", "x  Y"])
+    plain = {(r["word"], r["neighbor"]): r["n"] for r in text.cooccurrence_pairs(df, "value").collect()}
+    assert plain == {("A", "bc"): 1, ("bc", "A"): 1, ("x", ""): 1, ("", "x"): 1, ("x", "Y"): 1, ("Y", "x"): 1,
+                     ("", "Y"): 1, ("Y", ""): 1}
+    split = {(r["word"], r["neighbor"]): r["n"] for r in text.cooccurrence_pairs(
+        df, "value", split_lines=True, lowercase=True, drop_empty=True).collect()}
+    assert split == {("a", "b"): 1, ("b", "a"): 1, ("x", "y"): 1, ("y", "x"): 1}
+    stripes = {r["word"]: r["stripe"] for r in text.cooccurrence_stripes(df, "value", split_lines=True).collect()}
+    assert stripes["c"] == {}
