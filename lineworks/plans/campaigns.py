@@ -366,7 +366,7 @@ def write_campaign_snapshot(spark: SparkSession, tables_dir: str, current: str |
     return spark.read.parquet(out)
 
 
-# --- reference statements for DuckDB -------------------------------------------
+# --- the same queries stated in SQL, for DuckDB ----------------------------------
 
 TYPED_CAMPAIGNS_CTE = """
 WITH c AS (
