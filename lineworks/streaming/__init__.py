@@ -8,5 +8,8 @@ replaces, never duplicates, what it wrote before:
 * selection and ingest use the Parquet file sink (exactly-once by its log);
 * running counts run in update mode and write each micro-batch's changed
   rows to ``batch=<id>``; the current table is the latest row per key;
-* event dedup runs per micro-batch with a checkpointed table of seen ids.
+* event dedup runs per micro-batch with a checkpointed table of seen ids, so
+  the earliest copy wins even inside one micro-batch; a variant on Spark's
+  own deduplication state (``dropDuplicatesWithinWatermark``) is available
+  when any copy within a micro-batch will do.
 """

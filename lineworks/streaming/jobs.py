@@ -162,3 +162,26 @@ def start_event_dedup(
 
     writer = events.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return with_trigger(writer, available_now, interval).start()
+
+
+def start_event_dedup_in_state_store(
+    events: DataFrame,
+    out: str,
+    checkpoint: str,
+    horizon: str = "1 day",
+    available_now: bool = True,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Drop re-delivered events with Spark's own deduplication state.
+
+    ``dropDuplicatesWithinWatermark`` keeps each event id in the checkpointed
+    state store until the arrival-time watermark passes it by ``horizon``, and
+    appends the first copy it meets to the Parquet table at ``out``.  Across
+    micro-batches that is the first-arrived copy; within one micro-batch any
+    copy may win, so ``received_at`` can differ from :func:`start_event_dedup`
+    (all other columns of copies are equal).
+    """
+    arrived = events.withColumn("_arrival", F.col("received_at").cast("timestamp")).withWatermark("_arrival", horizon)
+    firsts = arrived.dropDuplicatesWithinWatermark(["event_id"]).select(*EVENT_COLUMNS)
+    writer = firsts.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
+    return with_trigger(writer.outputMode("append"), available_now, interval).start()

@@ -119,3 +119,15 @@ def test_stream_queries_read_tables_stored_as_folders(spark, sf001, scratch):
         spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{tables}/{name}.parquet")
     assert rows(queries.stream_year_selection(spark, tables)) == rows(archive.year_selection(spark, sf001))
     assert rows(queries.stream_event_dedup(spark, tables)) == rows(visits.event_dedup(spark, sf001))
+
+
+def test_event_dedup_in_state_store(spark, sf001, scratch):
+    from lineworks.streaming.jobs import start_event_dedup_in_state_store
+
+    table = spark.read.parquet(f"{sf001}/visit_events.parquet")
+    pieces = [table.where(F.month("received_at") == m) for m in range(1, 8)]
+    out = run_in_two_parts(spark, scratch, pieces, start_event_dedup_in_state_store)
+    got = spark.read.parquet(out)
+    assert got.groupBy("event_id").count().where("count > 1").count() == 0
+    others = [c for c in visits.EVENT_COLUMNS if c != "received_at"]
+    assert rows(got.select(*others)) == rows(visits.event_dedup(spark, sf001).select(*others))
