@@ -251,3 +251,22 @@ def test_campaign_reports_job(spark, sf001, scratch):
     assert states == {r["state"]: r["count"] for r in campaigns.state_distribution(spark, sf001).collect()}
     top = reports.where("report = 'top_launch_countries'").orderBy("position").collect()
     assert [r["key"] for r in top] == [r["country"] for r in campaigns.top_launch_countries(spark, sf001).collect()]
+
+
+def test_table_writers_round_trip(spark, sf001, scratch):
+    jobs = [
+        (campaigns.write_campaign_table, campaigns.campaign_ingest),
+        (campaigns.write_rejected_lines, campaigns.campaign_rejected_lines),
+        (visits.write_event_dedup, visits.event_dedup),
+    ]
+    for i, (write, query) in enumerate(jobs):
+        out = os.path.join(scratch, f"table{i}")
+        write(spark, sf001, out)
+        assert rows_of(spark.read.parquet(out)) == rows_of(query(spark, sf001))
+    out = os.path.join(scratch, "distinct_lines")
+    archive.write_line_set(archive.union_distinct_lines(spark, sf001), out)
+    assert Counter(text_lines_of(out)) == Counter(r["line"] for r in archive.union_distinct_lines(spark, sf001).collect())
+
+
+def rows_of(df):
+    return Counter(tuple(r) for r in df.collect())
