@@ -15,7 +15,8 @@ from lineworks.functions.text import clean_index_term, clean_window_word, index_
 
 ALPHABET = "ab yYear:[],\"\t\r\f\u000b.-+0123456789“”é"
 texts = st.lists(st.text(alphabet=ALPHABET, max_size=30), min_size=1, max_size=60)
-SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+SETTINGS = settings(max_examples=8, deadline=None, derandomize=True, database=None,
+                    suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 PUNCT = set(string.punctuation)
 ASCII_WS = set(" \t\n\u000b\f\r")
