@@ -20,6 +20,7 @@ MIN_YEAR = 1895
 
 
 def archive_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw ``archive_lines`` table: line_id, file_name, line."""
     return read_table(spark, tables_dir, "archive_lines")
 
 

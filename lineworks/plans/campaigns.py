@@ -68,10 +68,12 @@ def typed_campaigns(lines: DataFrame, quoted: bool = False, carry: Sequence[str]
 
 
 def campaign_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw ``campaign_lines`` table: line_id, file_name, line_no, line."""
     return read_table(spark, tables_dir, "campaign_lines")
 
 
 def campaigns(spark: SparkSession, tables_dir: str, carry: Sequence[str] = ("line_id",)) -> DataFrame:
+    """Typed campaigns of the export lines, with the ``carry`` columns of each line."""
     return typed_campaigns(campaign_lines(spark, tables_dir), carry=carry)
 
 
@@ -128,6 +130,7 @@ def latest_launch_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def state_counts(df: DataFrame) -> DataFrame:
+    """Campaigns per state over typed campaigns, most frequent first, then by state."""
     return sort_by_measure(value_counts(df, "state"), "count", ["state"])
 
 
@@ -142,6 +145,7 @@ def top_launch_countries(spark: SparkSession, tables_dir: str, k: int = 10) -> D
 
 
 def country_success(df: DataFrame) -> DataFrame:
+    """Success rate per country over typed campaigns, highest share first."""
     return sort_by_measure(success_rate(df, "country", "state", SUCCESS, FAILURE), "percentage")
 
 
@@ -151,6 +155,7 @@ def success_rate_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def successful(df: DataFrame) -> DataFrame:
+    """Campaigns whose state is exactly 'successful'."""
     return df.where(F.col("state") == SUCCESS)
 
 
@@ -171,6 +176,7 @@ def category_shares_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publishing_shares(df: DataFrame, main_category: str = "Publishing", k: int = 10) -> DataFrame:
+    """The ``k`` largest sub-category shares of one main category's successes."""
     shares = category_shares(df).where(F.col("main_category") == main_category)
     return top_k(shares, "percentage", ["category"], k)
 
@@ -181,6 +187,7 @@ def publishing_category_shares(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def top_two_per_main(df: DataFrame, n: int = 2) -> DataFrame:
+    """Sub-categories with dense rank at most ``n`` by share within each main category."""
     return top_n_per_group(category_shares(df), "main_category", "percentage", n)
 
 

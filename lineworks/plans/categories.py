@@ -15,6 +15,7 @@ from lineworks.sources.files import read_table
 
 
 def category_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``category_nodes`` table: node, parent, available."""
     return read_table(spark, tables_dir, "category_nodes")
 
 

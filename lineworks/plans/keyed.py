@@ -24,6 +24,7 @@ SALTS = 4
 
 
 def keyed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A keyed-lines table with ``key`` and ``value`` split off each line."""
     return split_key_value(read_table(spark, tables_dir, name), "line")
 
 

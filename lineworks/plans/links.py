@@ -19,10 +19,12 @@ SOURCE = 1
 
 
 def link_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``link_edges`` table: src, dst, kind, since."""
     return read_table(spark, tables_dir, "link_edges")
 
 
 def distances(spark: SparkSession, tables_dir: str, source: int = SOURCE, max_depth: int | None = None) -> DataFrame:
+    """BFS distances from ``source`` over the link graph, up to ``max_depth`` hops if given."""
     edges = link_edges(spark, tables_dir)
     start = spark.createDataFrame([(source,)], "node long")
     return bfs(edges, start, "src", "dst", max_depth=max_depth)

@@ -45,6 +45,7 @@ def model_rows(snapshot: DataFrame) -> DataFrame:
 
 
 def success_pipeline() -> Pipeline:
+    """Indexers, one-hot encoder, feature assembler and logistic regression."""
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
                             outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")

@@ -21,6 +21,7 @@ EVENT_COLUMNS = ["event_id", "user_id", "ts", "received_at", "event_type", "item
 
 
 def visit_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw ``visit_events`` feed."""
     return read_table(spark, tables_dir, "visit_events")
 
 
