@@ -8,17 +8,24 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 
 def parquet_stream(
-    spark: SparkSession, folder: str, pattern: str = "*.parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    folder: str,
+    pattern: str = "*.parquet",
+    max_files_per_trigger: int | None = None,
+    schema: StructType | str | None = None,
 ) -> DataFrame:
     """Stream the Parquet files matching ``pattern`` that land in ``folder``.
 
-    The schema is taken from the files present now, so it is fixed for the
-    life of the query.  New files are picked up oldest first.
+    Without ``schema`` it is taken from the files present now (so at least
+    one must exist) and fixed for the life of the query.  New files are
+    picked up oldest first.
     """
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+    if schema is None:
+        schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -131,3 +131,15 @@ def test_event_dedup_in_state_store(spark, sf001, scratch):
     assert got.groupBy("event_id").count().where("count > 1").count() == 0
     others = [c for c in visits.EVENT_COLUMNS if c != "received_at"]
     assert rows(got.select(*others)) == rows(visits.event_dedup(spark, sf001).select(*others))
+
+
+def test_stream_starts_on_an_empty_landing_folder_with_a_schema(spark, sf001, scratch):
+    from lineworks.streaming.common import parquet_stream
+
+    table = spark.read.parquet(f"{sf001}/archive_lines.parquet")
+    landing, out, ck = (os.path.join(scratch, x) for x in ("landing", "out", "ck"))
+    os.makedirs(landing)
+    run_to_end(start_year_selection(parquet_stream(spark, landing, "part*.parquet", schema=table.schema), out, ck))
+    land(table, landing, "part000")
+    run_to_end(start_year_selection(parquet_stream(spark, landing, "part*.parquet", schema=table.schema), out, ck))
+    assert rows(spark.read.parquet(out).select("line_id", "line")) == rows(archive.year_selection(spark, sf001))
