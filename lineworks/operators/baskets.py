@@ -55,6 +55,11 @@ def pairs_from_sets(sets: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     every = F.sequence(F.lit(0), F.col("_k") - 1)
     left = tagged.select("g", F.col("_blk").alias("_bl"), F.explode(every).alias("_br"), F.col("i").alias("item"))
     right = tagged.select("g", F.explode(every).alias("_bl"), F.col("_blk").alias("_br"), F.col("i").alias("other"))
+    # The join's output is quadratic in its input, which adaptive execution
+    # cannot see when it merges small shuffle partitions; an explicit
+    # partition count keeps the block pairs of a large group in separate tasks.
+    n = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = left.repartition(n, "g", "_bl", "_br"), right.repartition(n, "g", "_bl", "_br")
     pairs = left.join(right, ["g", "_bl", "_br"]).where(F.col("item") != F.col("other"))
     return pairs.groupBy("item", "other").agg(F.count(F.lit(1)).alias("n"))
 
