@@ -11,7 +11,7 @@ from lineworks.functions.records import basket_record
 
 # Baskets with more distinct items than this are split into blocks before
 # their pairs are generated.
-DEFAULT_BLOCK = 4096
+DEFAULT_BLOCK = 1024
 
 
 def _strip_ws(c: Column) -> Column:
