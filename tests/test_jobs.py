@@ -1,6 +1,8 @@
 """Jobs that write files, ordered reports, plan shapes and invariants."""
 
+import contextlib
 import glob
+import io
 import os
 from collections import Counter
 
@@ -21,7 +23,10 @@ def text_lines_of(folder):
 
 
 def plan_text(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode="formatted")
+    return buf.getvalue()
 
 
 def test_year_selection_writes_text_and_refuses_existing(spark, sf001, scratch):
