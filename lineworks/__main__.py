@@ -61,7 +61,9 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     queries = named_queries()
     if args.list:
-        print("\n".join(sorted(queries)))
+        for name in sorted(queries):
+            doc = (queries[name][0].__doc__ or "").strip().splitlines()
+            print(f"{name}: {doc[0] if doc else ''}")
         return 0
     if not (args.query and args.tables_dir and args.out):
         parser.error("QUERY, TABLES_DIR and OUT are required")
