@@ -105,3 +105,18 @@ HAVING count(DISTINCT file_name) = (SELECT count(DISTINCT file_name) FROM archiv
 def write_line_set(df: DataFrame, out: str) -> None:
     """Write the ``line`` column of a set query as a text folder."""
     write_lines(df, out, "line")
+
+
+def write_union_all_lines(spark: SparkSession, tables_dir: str, out: str) -> None:
+    """Write every line of all shelves as a text folder."""
+    write_line_set(union_all_lines(spark, tables_dir), out)
+
+
+def write_union_distinct_lines(spark: SparkSession, tables_dir: str, out: str) -> None:
+    """Write each distinct line of all shelves once as a text folder."""
+    write_line_set(union_distinct_lines(spark, tables_dir), out)
+
+
+def write_lines_occurring_twice(spark: SparkSession, tables_dir: str, out: str) -> None:
+    """Write the lines occurring exactly twice as a text folder."""
+    write_line_set(lines_occurring_twice(spark, tables_dir), out)

@@ -275,3 +275,11 @@ def test_table_writers_round_trip(spark, sf001, scratch):
 
 def rows_of(df):
     return Counter(tuple(r) for r in df.collect())
+
+
+def test_line_set_jobs(spark, sf001, scratch):
+    for i, (write, query) in enumerate([(archive.write_union_all_lines, archive.union_all_lines),
+                                        (archive.write_lines_occurring_twice, archive.lines_occurring_twice)]):
+        out = os.path.join(scratch, f"set{i}")
+        write(spark, sf001, out)
+        assert Counter(text_lines_of(out)) == Counter(r["line"] for r in query(spark, sf001).collect())
