@@ -127,11 +127,12 @@ def start_event_dedup(
 
     Within a micro-batch the copy with the earliest ``received_at`` wins
     (a partial ``min_by`` per event id).  Ids already emitted are kept in a
-    seen table below the checkpoint folder, partitioned by batch and arrival
-    day, and a copy is dropped when its id was seen no more than ``horizon``
-    before it; older ids are never read again, so the state that matters is
-    bounded by one horizon of traffic.  A replayed micro-batch overwrites its
-    own output and state folders and ignores its own earlier state.
+    seen table below the checkpoint folder, partitioned by arrival day, and a
+    copy is dropped when its id was seen no more than ``horizon`` before it;
+    only the day folders inside the horizon are read, so the state that
+    matters is bounded by one horizon of traffic.  A replayed micro-batch
+    overwrites its own output folder and ignores seen rows it wrote before
+    (they carry its batch id); appending them again is harmless.
     """
     seen_dir = f"{checkpoint}/seen"
 
@@ -143,8 +144,8 @@ def start_event_dedup(
         seen = read_optional(spark, seen_dir)
         if seen is not None and earliest is not None:
             oldest_day = (earliest - horizon).date()
-            seen = seen.where((F.col("batch") < batch_id) & (F.col("day") >= F.lit(oldest_day))).select(
-                F.col("event_id").alias("_id"), F.col("received_at").alias("_seen_at"), F.col("day").alias("_day")
+            seen = seen.where((F.col("day") >= F.lit(oldest_day)) & (F.col("batch") < batch_id)).select(
+                F.col("event_id").alias("_id"), F.col("received_at").alias("_seen_at")
             )
             redelivered = (first["event_id"] == seen["_id"]) & (
                 seen["_seen_at"] >= first["received_at"] - F.lit(horizon)
@@ -153,11 +154,12 @@ def start_event_dedup(
         target = f"{out}/batch={batch_id}"
         first.select(*EVENT_COLUMNS).write.mode("overwrite").parquet(target)
         emitted = spark.read.parquet(target).select(
-            "event_id", "received_at", F.col("received_at").cast("date").alias("day")
+            "event_id", "received_at", F.lit(batch_id).cast("long").alias("batch"),
+            F.col("received_at").cast("date").alias("day"),
         )
         # Range-partitioned by arrival time, each task writes one or two day folders.
         emitted = emitted.repartitionByRange("received_at")
-        emitted.write.mode("overwrite").partitionBy("day").parquet(f"{seen_dir}/batch={batch_id}")
+        emitted.write.mode("append").partitionBy("day").parquet(seen_dir)
         batch.unpersist()
 
     writer = events.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)

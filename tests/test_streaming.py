@@ -143,3 +143,26 @@ def test_stream_starts_on_an_empty_landing_folder_with_a_schema(spark, sf001, sc
     land(table, landing, "part000")
     run_to_end(start_year_selection(parquet_stream(spark, landing, "part*.parquet", schema=table.schema), out, ck))
     assert rows(spark.read.parquet(out).select("line_id", "line")) == rows(archive.year_selection(spark, sf001))
+
+
+def test_event_dedup_replayed_batch_changes_nothing(spark, sf001, scratch):
+    table = spark.read.parquet(f"{sf001}/visit_events.parquet")
+    pieces = [table.where(F.month("received_at") == m) for m in range(1, 4)]
+    landing, out, ck = (os.path.join(scratch, x) for x in ("landing", "out", "ck"))
+    os.makedirs(landing)
+    for i, piece in enumerate(pieces):
+        land(piece, landing, f"part{i:03d}")
+    run_to_end(start_event_dedup(parquet_stream(spark, landing, "part*.parquet", 1), out, ck))
+    before = rows(spark.read.parquet(out).select(*visits.EVENT_COLUMNS))
+    last = max(int(n) for n in os.listdir(os.path.join(ck, "commits")) if n.isdigit())
+    # Forget that the last micro-batch finished, as after a crash, so the restart replays it.
+    os.remove(os.path.join(ck, "commits", str(last)))
+    crc = os.path.join(ck, "commits", f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    run_to_end(start_event_dedup(parquet_stream(spark, landing, "part*.parquet", 1), out, ck))
+    after = rows(spark.read.parquet(out).select(*visits.EVENT_COLUMNS))
+    assert after == before
+    seen = spark.read.parquet(os.path.join(ck, "seen")).where(F.col("batch") == last)
+    assert seen.count() == 2 * seen.distinct().count() > 0  # the replay ran and appended its ids again
+    assert spark.read.parquet(out).groupBy("event_id").count().where("count > 1").count() == 0
