@@ -249,3 +249,12 @@ def test_cooccurrence_options(spark):
     assert split == {("a", "b"): 1, ("b", "a"): 1, ("x", "y"): 1, ("y", "x"): 1}
     stripes = {r["word"]: r["stripe"] for r in text.cooccurrence_stripes(df, "value", split_lines=True).collect()}
     assert stripes["c"] == {}
+
+
+@pytest.mark.parametrize("chunk", [1, 4, 7])
+def test_chunked_pairs_match_brute_force(spark, chunk):
+    rng = random.Random(13)
+    raw = [" ".join(rng.choice("abcde") for _ in range(n)) for n in (0, 1, 2, 3, 4, 5, 8, 13, 29, 64)]
+    words = text.line_words(lines(spark, raw), "value")
+    got = {(r["word"], r["neighbor"]): r["n"] for r in text.pairs_from_words(words, 3, chunk).collect()}
+    assert got == dict(brute_pairs([line.split(" ") if line else [""] for line in raw]))
