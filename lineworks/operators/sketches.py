@@ -30,15 +30,6 @@ def approx_distinct(
     return df.groupBy(*key_cols).agg(F.hll_sketch_estimate(sketch).cast("long").alias(name))
 
 
-def _misra_gries(counts: pd.Series, counters: int) -> pd.Series:
-    """Reduce a count series to at most ``counters`` entries (one MG step)."""
-    if len(counts) <= counters:
-        return counts
-    cut = counts.nlargest(counters + 1).iloc[-1]
-    kept = counts[counts > cut] - cut
-    return kept[kept > 0]
-
-
 def heavy_hitters(df: DataFrame, item: str, counters: int = 2000) -> DataFrame:
     """``item, est_count``: a mergeable Misra–Gries summary of ``item``.
 
@@ -47,14 +38,24 @@ def heavy_hitters(df: DataFrame, item: str, counters: int = 2000) -> DataFrame:
     occurrences is reported.  NULL items are ignored.
     """
 
+    # Everything the tasks run is defined here, so it is shipped with the task
+    # and the executors need nothing but pandas.
+    def reduce_to(counts: pd.Series, size: int) -> pd.Series:
+        """One Misra-Gries step: keep at most ``size`` entries."""
+        if len(counts) <= size:
+            return counts
+        cut = counts.nlargest(size + 1).iloc[-1]
+        kept = counts[counts > cut] - cut
+        return kept[kept > 0]
+
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
         for batch in batches:
             counts = batch["item"].value_counts()
             summary = summary.add(counts, fill_value=0).astype("int64")
             if len(summary) > 4 * counters:
-                summary = _misra_gries(summary, counters)
-        summary = _misra_gries(summary, counters)
+                summary = reduce_to(summary, counters)
+        summary = reduce_to(summary, counters)
         yield pd.DataFrame({"item": summary.index.astype(str), "est_count": summary.values.astype("int64")})
 
     rows = df.select(F.col(item).cast("string").alias("item")).where(F.col("item").isNotNull())
