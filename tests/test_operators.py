@@ -75,7 +75,7 @@ def test_latest_and_earliest_by(spark):
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 8])
-def test_number_within_groups_matches_row_number(spark, partitions):
+def test_secondary_sort_matches_row_number(spark, partitions):
     rng = random.Random(7)
     rows = []
     for i in range(3000):
@@ -87,9 +87,9 @@ def test_number_within_groups_matches_row_number(spark, partitions):
     df = spark.createDataFrame(rows, "k long, t int, e int, r int")
     got = ranking.secondary_sort(df, "k", ["t", "e", "r"], partitions=partitions)
     want = df.withColumn("seq", F.row_number().over(Window.partitionBy("k").orderBy("t", "e", "r")))
-    key = lambda r: (r["k"] is None, r["k"] or 0, r["seq"])
-    assert sorted((tuple(r) for r in got.select("k", "seq", "t", "e", "r").collect()), key=lambda x: (x[0] is None, x[0] or 0, x[1])) == \
-        sorted((tuple(r) for r in want.select("k", "seq", "t", "e", "r").collect()), key=lambda x: (x[0] is None, x[0] or 0, x[1]))
+    cols = ["k", "seq", "t", "e", "r"]
+    assert Counter(tuple(r) for r in got.select(*cols).collect()) == Counter(
+        tuple(r) for r in want.select(*cols).collect())
 
 
 def test_inverted_index_fixture(spark):
