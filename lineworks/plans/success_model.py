@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -82,3 +83,32 @@ def campaign_success_classifier(spark: SparkSession, tables_dir: str) -> DataFra
     rows = materialize(model_rows(snapshot))
     model = train_success_model(rows)
     return predict_success(model, rows)
+
+
+def success_metrics(predictions: DataFrame) -> DataFrame:
+    """``split, n, accuracy, majority_rate, auc`` of scored campaigns.
+
+    ``majority_rate`` is the accuracy of always predicting the split's more
+    common outcome, the bar a useful model has to clear.  Counts and rates
+    are one aggregation; the area under the ROC curve comes from MLlib's
+    distributed evaluator, one number per split.
+    """
+    rates = predictions.groupBy("split").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"),
+        F.avg("label").alias("_pos"),
+    )
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label",
+                                              metricName="areaUnderROC")
+    scored = predictions.withColumn("label", F.col("label").cast("double"))
+    splits = [r["split"] for r in rates.select("split").collect()]
+    aucs = [(s, float(evaluator.evaluate(scored.where(F.col("split") == s)))) for s in splits]
+    auc = predictions.sparkSession.createDataFrame(aucs, "split string, auc double")
+    return rates.join(auc, "split").select(
+        "split", "n", "accuracy", F.greatest(F.col("_pos"), 1 - F.col("_pos")).alias("majority_rate"), "auc"
+    )
+
+
+def campaign_success_model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training and held-out quality of the campaign success model."""
+    return success_metrics(campaign_success_classifier(spark, tables_dir))

@@ -190,6 +190,10 @@ def test_success_model_learns_a_planted_rule(spark):
     scored = success_model.predict_success(model, model_rows).where("split = 'test'")
     acc = scored.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
     assert scored.count() > 300 and acc > 0.95
+    metrics = {r["split"]: r for r in success_model.success_metrics(
+        success_model.predict_success(model, model_rows)).collect()}
+    held_out = metrics["test"]
+    assert held_out["accuracy"] > held_out["majority_rate"] + 0.1 and held_out["auc"] > 0.95
 
 
 def test_success_classifier_on_tables(spark, sf001):
