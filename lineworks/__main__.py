@@ -78,7 +78,10 @@ def main(argv: list[str] | None = None) -> int:
     if writer is not None and list(inspect.signature(writer).parameters)[:3] == ["spark", "tables_dir", "out"]:
         writer(spark, args.tables_dir, args.out)
     else:
-        fn(spark, args.tables_dir).write.mode("errorifexists").format(args.format).save(args.out)
+        writer = fn(spark, args.tables_dir).write.mode("errorifexists").format(args.format)
+        if args.format == "csv":
+            writer = writer.option("header", "true")
+        writer.save(args.out)
     return 0
 
 
