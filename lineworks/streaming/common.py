@@ -90,3 +90,18 @@ def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def aggregation_state(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The rows still held by the one streaming aggregation of a query's checkpoint.
+
+    Read through Spark's state data source (``state-metadata`` to find the
+    aggregation operator, ``statestore`` to read it) as of the last
+    committed micro-batch: ``key`` holds the grouping columns and ``value``
+    the running aggregates in the order they were declared.
+    """
+    meta = spark.read.format("state-metadata").load(checkpoint)
+    ops = [r["operatorId"] for r in meta.where(F.col("operatorName") == "stateStoreSave").collect()]
+    if len(ops) != 1:
+        raise ValueError(f"expected one streaming aggregation in {checkpoint}, found {len(ops)}")
+    return spark.read.format("statestore").option("operatorId", ops[0]).load(checkpoint)

@@ -187,3 +187,25 @@ def start_event_dedup_in_state_store(
     firsts = arrived.dropDuplicatesWithinWatermark(["event_id"]).select(*EVENT_COLUMNS)
     writer = firsts.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
     return with_trigger(writer.outputMode("append"), available_now, interval).start()
+
+
+def open_hours(spark, checkpoint: str) -> DataFrame:
+    """Hours an append-mode :func:`start_hourly_unique_users` run has not emitted yet.
+
+    When the input is known to be complete, these rows finish the table:
+    the job's output plus the open hours is every hour with rows.  The counts
+    are the running sums held in the checkpointed aggregation state.
+    """
+    from pyspark.errors import AnalysisException
+
+    from lineworks.streaming.common import aggregation_state
+
+    try:
+        state = aggregation_state(spark, checkpoint)
+    except AnalysisException:  # no micro-batch has committed state yet
+        return spark.createDataFrame([], "window_start timestamp_ntz, n_users bigint, n_events bigint")
+    window = state.schema["key"].dataType.fieldNames()[0]
+    # The two running sums share the field name "sum"; a struct cast renames them by position.
+    sums = F.col("value").cast("struct<n_users:bigint,n_events:bigint>")
+    return state.select(F.col(f"key.{window}.start").cast("timestamp_ntz").alias("window_start"), sums.alias("v")).select(
+        "window_start", "v.n_users", "v.n_events")

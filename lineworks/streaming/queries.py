@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lineworks.plans.visits import EVENT_COLUMNS
 from lineworks.session import scratch_path
-from lineworks.streaming.common import latest_rows, run_to_end, table_stream
+from lineworks.streaming.common import latest_rows, read_optional, run_to_end, table_stream
 from lineworks.streaming.jobs import (
+    open_hours,
     start_campaign_ingest,
     start_event_dedup,
     start_hourly_unique_users,
@@ -59,7 +60,18 @@ def stream_event_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_hourly_unique_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct visitors and events per event-time hour of ``visit_events`` read as a stream."""
+    """Distinct visitors and events per event-time hour of ``visit_events`` read as a stream.
+
+    The job runs in append mode, so each hour is written once, when the
+    watermark shows it can no longer change.  Once everything present has
+    been read the input is complete, and the hours still open in the
+    checkpointed state are added to give the final table.
+    """
     out, ck = _folders(spark, "stream-hourly-unique-users")
-    run_to_end(start_hourly_unique_users(table_stream(spark, tables_dir, "visit_events"), out, ck))
-    return latest_rows(spark, out, ["window_start"]).select("window_start", "n_users", "n_events")
+    run_to_end(start_hourly_unique_users(table_stream(spark, tables_dir, "visit_events"), out, ck,
+                                         output_mode="append"))
+    emitted = read_optional(spark, out)
+    finished = open_hours(spark, ck)
+    if emitted is None:
+        return finished
+    return emitted.select("window_start", "n_users", "n_events").unionByName(finished)

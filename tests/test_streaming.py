@@ -109,6 +109,10 @@ def test_hourly_unique_users_append_emits_closed_hours_once(spark, sf001, scratc
     emitted = rows(got)
     assert closed - emitted == Counter()
     assert emitted - rows(want) == Counter()
+    # At the end of input the hours still open in the state complete the table.
+    from lineworks.streaming.jobs import open_hours
+
+    assert emitted + rows(open_hours(spark, ck)) == rows(want)
 
 
 def test_stream_queries_read_tables_stored_as_folders(spark, sf001, scratch):
