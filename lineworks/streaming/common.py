@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -105,3 +105,16 @@ def aggregation_state(spark: SparkSession, checkpoint: str) -> DataFrame:
     if len(ops) != 1:
         raise ValueError(f"expected one streaming aggregation in {checkpoint}, found {len(ops)}")
     return spark.read.format("statestore").option("operatorId", ops[0]).load(checkpoint)
+
+
+def wall_clock_instant(ts: Column | str) -> Column:
+    """A ``timestamp`` (instant) whose UTC reading equals the wall-clock ``timestamp_ntz`` value.
+
+    Watermarks need an instant; building it field by field as UTC keeps it
+    independent of the session time zone, so daylight-saving gaps and
+    repeats in that zone cannot shift or merge hours.
+    """
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.make_timestamp_ltz(
+        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.date_part(F.lit("SECOND"), c), F.lit("UTC")
+    )

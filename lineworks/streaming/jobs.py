@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lineworks.plans.archive import select_by_year
 from lineworks.plans.campaigns import typed_campaigns
 from lineworks.plans.visits import EVENT_COLUMNS, first_deliveries
-from lineworks.streaming.common import batch_partition_sink, read_optional, with_trigger
+from lineworks.streaming.common import batch_partition_sink, read_optional, wall_clock_instant, with_trigger
 
 
 def start_year_selection(
@@ -83,13 +83,13 @@ def start_hourly_unique_users(
     micro-batch to ``out/batch=<id>``; the current table is the latest row per
     hour (:func:`lineworks.streaming.common.latest_rows`), complete as soon as
     the input has been read.  ``output_mode="append"`` writes each hour once,
-    when the watermark has passed its end and it can no longer change; hours
-    follow the session time zone, so run it with a zone whose UTC offset is a
-    whole number of hours (UTC is simplest).
+    when the watermark has passed its end and it can no longer change.  The
+    watermark runs on the wall-clock time read as UTC, so the session time
+    zone (and its daylight-saving changes) does not affect the hours.
     """
     if output_mode not in ("update", "append"):
         raise ValueError("output_mode must be 'update' or 'append'")
-    timed = events.withColumn("_event_time", F.col("ts").cast("timestamp")).withWatermark("_event_time", lateness)
+    timed = events.withColumn("_event_time", wall_clock_instant("ts")).withWatermark("_event_time", lateness)
     timed = timed.withColumn("_hour", F.window(F.col("ts"), "1 hour")["start"])
     users = (
         timed.where(F.col("user_id").isNotNull())
@@ -102,9 +102,10 @@ def start_hourly_unique_users(
     sums = [F.sum("_u").cast("long").alias("n_users"), F.sum("_e").cast("long").alias("n_events")]
     both = users.unionByName(evts)
     if output_mode == "append":
-        # Grouping by the event-time window lets the watermark close each hour.
-        counts = both.groupBy(F.window("_event_time", "1 hour").alias("_w")).agg(*sums).select(
-            F.col("_w.start").cast("timestamp_ntz").alias("window_start"), "n_users", "n_events")
+        # Grouping by the event-time window lets the watermark close each hour;
+        # the wall-clock hour rides along as the key that names it.
+        counts = both.groupBy(F.window("_event_time", "1 hour").alias("_w"), F.col("_hour")).agg(*sums).select(
+            F.col("_hour").alias("window_start"), "n_users", "n_events")
     else:
         counts = both.groupBy(F.col("_hour").alias("window_start")).agg(*sums)
     writer = (
@@ -183,13 +184,13 @@ def start_event_dedup_in_state_store(
     copy may win, so ``received_at`` can differ from :func:`start_event_dedup`
     (all other columns of copies are equal).
     """
-    arrived = events.withColumn("_arrival", F.col("received_at").cast("timestamp")).withWatermark("_arrival", horizon)
+    arrived = events.withColumn("_arrival", wall_clock_instant("received_at")).withWatermark("_arrival", horizon)
     firsts = arrived.dropDuplicatesWithinWatermark(["event_id"]).select(*EVENT_COLUMNS)
     writer = firsts.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
     return with_trigger(writer.outputMode("append"), available_now, interval).start()
 
 
-def open_hours(spark, checkpoint: str) -> DataFrame:
+def open_hours(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Hours an append-mode :func:`start_hourly_unique_users` run has not emitted yet.
 
     When the input is known to be complete, these rows finish the table:
@@ -204,8 +205,8 @@ def open_hours(spark, checkpoint: str) -> DataFrame:
         state = aggregation_state(spark, checkpoint)
     except AnalysisException:  # no micro-batch has committed state yet
         return spark.createDataFrame([], "window_start timestamp_ntz, n_users bigint, n_events bigint")
-    window = state.schema["key"].dataType.fieldNames()[0]
-    # The two running sums share the field name "sum"; a struct cast renames them by position.
+    # The key is (event-time window, wall-clock hour); the two running sums
+    # share the field name "sum", so a struct cast renames them by position.
     sums = F.col("value").cast("struct<n_users:bigint,n_events:bigint>")
-    return state.select(F.col(f"key.{window}.start").cast("timestamp_ntz").alias("window_start"), sums.alias("v")).select(
+    return state.select(F.col("key._hour").alias("window_start"), sums.alias("v")).select(
         "window_start", "v.n_users", "v.n_events")

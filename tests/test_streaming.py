@@ -170,3 +170,19 @@ def test_event_dedup_replayed_batch_changes_nothing(spark, sf001, scratch):
     seen = spark.read.parquet(os.path.join(ck, "seen")).where(F.col("batch") == last)
     assert seen.count() == 2 * seen.distinct().count() > 0  # the replay ran and appended its ids again
     assert spark.read.parquet(out).groupBy("event_id").count().where("count > 1").count() == 0
+
+
+def test_hourly_unique_users_ignores_the_session_time_zone(spark, sf001):
+    from lineworks.streaming import queries
+
+    table = spark.read.parquet(f"{sf001}/visit_events.parquet")
+    want = rows(table.groupBy(F.window("ts", "1 hour")["start"].alias("window_start")).agg(
+        F.count_distinct("user_id").alias("n_users"), F.count_distinct("event_id").alias("n_events")))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        # A zone with a daylight-saving jump inside the data (2025-03-09 02:00 does not exist there).
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = rows(queries.stream_hourly_unique_users(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == want
