@@ -38,15 +38,16 @@ def user_event_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_user_event_files(spark: SparkSession, tables_dir: str, out: str, files: int = 16) -> None:
-    """File form of the secondary sort: events hashed by visitor into ``files`` files,
-    each file sorted by visitor, then (ts, event_id, received_at).
+    """File form of the secondary sort: known visitors' events in ``files`` sorted files.
 
-    Every visitor's events sit together and in time order inside one file,
-    ready for per-visitor sequential readers.
+    Rows are range-partitioned on (user_id, ts, event_id, received_at) and
+    sorted within each file, so reading the files in part order gives every
+    visitor's events together and in time order.  The sampled ranges split a
+    heavy visitor over several consecutive files instead of one task.
     """
     rows = visit_events(spark, tables_dir).where(F.col("user_id").isNotNull())
-    ordered = rows.repartition(files, "user_id").sortWithinPartitions("user_id", "ts", "event_id", "received_at")
-    ordered.write.mode("errorifexists").parquet(out)
+    order = ["user_id", "ts", "event_id", "received_at"]
+    rows.repartitionByRange(files, *order).sortWithinPartitions(*order).write.mode("errorifexists").parquet(out)
 
 
 def distinct_users_per_item(spark: SparkSession, tables_dir: str) -> DataFrame:

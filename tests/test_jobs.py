@@ -213,17 +213,12 @@ def test_user_event_files_are_grouped_and_sorted(spark, sf001, scratch):
 
     out = os.path.join(scratch, "user_files")
     visits.write_user_event_files(spark, sf001, out, files=4)
-    seen_users = set()
-    total = 0
+    keys = []
     for path in sorted(glob.glob(os.path.join(out, "part-*.parquet"))):
         t = pq.read_table(path, columns=["user_id", "ts", "event_id", "received_at"]).to_pylist()
-        keys = [(r["user_id"], r["ts"], r["event_id"], r["received_at"]) for r in t]
-        assert keys == sorted(keys)
-        users = {r["user_id"] for r in t}
-        assert not users & seen_users
-        seen_users |= users
-        total += len(t)
-    assert total == spark.read.parquet(f"{sf001}/visit_events.parquet").where("user_id IS NOT NULL").count()
+        keys.extend((r["user_id"], r["ts"], r["event_id"], r["received_at"]) for r in t)
+    assert keys == sorted(keys)
+    assert len(keys) == spark.read.parquet(f"{sf001}/visit_events.parquet").where("user_id IS NOT NULL").count()
 
 
 def test_command_line_runner(spark, sf001, scratch):
