@@ -25,6 +25,10 @@ from lineworks.plans.campaigns import FAILURE, SUCCESS, campaigns, merge_snapsho
 from lineworks.session import materialize
 
 CATEGORICAL = ["main_category", "category", "country"]
+PREDICTION_SCHEMA = (
+    "ID string, main_category string, category string, country string, goal double, duration_days double, "
+    "label int, probability double, prediction int, split string"
+)
 # Share of campaigns, by ID hash, used for training; the rest is held out.
 TRAIN_SHARE = 0.8
 
@@ -81,6 +85,8 @@ def campaign_success_classifier(spark: SparkSession, tables_dir: str) -> DataFra
     """
     snapshot = merge_snapshot(None, campaigns(spark, tables_dir, carry=("line_id", "file_name", "line_no")))
     rows = materialize(model_rows(snapshot))
+    if rows.where(F.col("split") == "train").isEmpty():
+        return spark.createDataFrame([], PREDICTION_SCHEMA)
     model = train_success_model(rows)
     return predict_success(model, rows)
 
@@ -102,7 +108,12 @@ def success_metrics(predictions: DataFrame) -> DataFrame:
                                               metricName="areaUnderROC")
     scored = predictions.withColumn("label", F.col("label").cast("double"))
     splits = [r["split"] for r in rates.select("split").collect()]
-    aucs = [(s, float(evaluator.evaluate(scored.where(F.col("split") == s)))) for s in splits]
+    aucs = []
+    for split in splits:
+        part = scored.where(F.col("split") == split)
+        # The area is undefined when a split holds only one outcome.
+        both = part.select(F.count_distinct("label")).first()[0] == 2
+        aucs.append((split, float(evaluator.evaluate(part)) if both else None))
     auc = predictions.sparkSession.createDataFrame(aucs, "split string, auc double")
     return rates.join(auc, "split").select(
         "split", "n", "accuracy", F.greatest(F.col("_pos"), 1 - F.col("_pos")).alias("majority_rate"), "auc"
