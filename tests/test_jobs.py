@@ -282,3 +282,16 @@ def test_line_set_jobs(spark, sf001, scratch):
         out = os.path.join(scratch, f"set{i}")
         write(spark, sf001, out)
         assert Counter(text_lines_of(out)) == Counter(r["line"] for r in query(spark, sf001).collect())
+
+
+def test_plans_keep_their_scale_properties(spark, sf001):
+    distinct = plan_text(baskets.distinct_customers_per_product(spark, sf001))
+    assert "partial_count(distinct" in distinct  # distinct pairs first, then per-product counts
+    for fn in (texts.top_terms_per_file, texts.top_neighbors_per_word, baskets.also_bought_top_n):
+        assert "WindowGroupLimit" in plan_text(fn(spark, sf001)), fn.__name__
+    payments = plan_text(keyed.payment_totals_per_account(spark, sf001))
+    assert "LeftSemi" not in payments and "partial_count" in payments
+    pairs = plan_text(baskets.also_bought_pairs(spark, sf001))
+    assert "REPARTITION_BY_NUM" in pairs  # block pairs keep their own tasks
+    dedup = plan_text(visits.event_dedup(spark, sf001))
+    assert "partial_min_by" in dedup
