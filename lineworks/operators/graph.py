@@ -8,6 +8,8 @@ over rounds and reads one count per round.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from lineworks.session import DEFAULT_BROADCAST_ROWS, broadcast_if_bounded, mate
 
 def bfs(
     edges: DataFrame,
-    sources: DataFrame,
+    sources: DataFrame | Sequence[int],
     src: str = "src",
     dst: str = "dst",
     max_depth: int | None = None,
@@ -24,13 +26,17 @@ def bfs(
 ) -> DataFrame:
     """``node, distance``: fewest directed hops from any node of ``sources``.
 
-    ``sources`` has one column ``node``.  Repeated edges and self-links do not
+    ``sources`` is a DataFrame with one column ``node`` or a list of node ids
+    (typed like ``src``).  Repeated edges and self-links do not
     matter; unreachable nodes are left out.  Each round joins the frontier
     with the edges, keeps targets not yet visited and stops when the frontier
     is empty or ``max_depth`` is reached.  The frontier is broadcast only
     when its counted size is under ``broadcast_rows``; otherwise both sides
     shuffle, and adaptive execution splits hub nodes with many edges.
     """
+    if not isinstance(sources, DataFrame):
+        node_type = edges.schema[src].dataType.simpleString()
+        sources = edges.sparkSession.createDataFrame([(n,) for n in sources], f"node {node_type}")
     adj = _cut(
         edges.select(F.col(src).alias("_s"), F.col(dst).alias("_d"))
         .where(F.col("_s") != F.col("_d"))

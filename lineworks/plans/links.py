@@ -25,9 +25,7 @@ def link_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distances(spark: SparkSession, tables_dir: str, source: int = SOURCE, max_depth: int | None = None) -> DataFrame:
     """BFS distances from ``source`` over the link graph, up to ``max_depth`` hops if given."""
-    edges = link_edges(spark, tables_dir)
-    start = spark.createDataFrame([(source,)], "node long")
-    return bfs(edges, start, "src", "dst", max_depth=max_depth)
+    return bfs(link_edges(spark, tables_dir), [source], "src", "dst", max_depth=max_depth)
 
 
 def link_bfs_distance(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -258,3 +258,9 @@ def test_chunked_pairs_match_brute_force(spark, chunk):
     words = text.line_words(lines(spark, raw), "value")
     got = {(r["word"], r["neighbor"]): r["n"] for r in text.pairs_from_words(words, 3, chunk).collect()}
     assert got == dict(brute_pairs([line.split(" ") if line else [""] for line in raw]))
+
+
+def test_bfs_from_a_list_of_sources(spark):
+    edges = spark.createDataFrame([(1, 2), (2, 3), (7, 8)], "src long, dst long")
+    got = {r["node"]: r["distance"] for r in graph.bfs(edges, [1, 7]).collect()}
+    assert got == {1: 0, 7: 0, 2: 1, 8: 1, 3: 2}
