@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Texts are worked on in runs of about this many bytes, which bounds a task's memory.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 
 
 def text_slices(batches, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -75,11 +75,12 @@ def letter_stream(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.nd
     """
     points, starts = code_points(texts)
     symbols = np.zeros(len(points) + len(texts), table.dtype)
-    rows = np.repeat(np.arange(1, len(texts) + 1), np.diff(starts))
-    symbols[np.arange(len(points)) + rows] = table[points]
     starts = starts + np.arange(len(texts) + 1)
+    read = np.ones(len(symbols), bool)
+    read[starts[:-1]] = False
+    symbols[read] = table[points]
     keep = symbols != 0
     keep[1:] |= symbols[:-1] != 0
     keep[starts[:-1]] = True
-    kept = np.concatenate([[0], np.cumsum(keep)])
-    return symbols[keep], kept[starts]
+    dropped = np.flatnonzero(~keep)
+    return symbols[keep], starts - np.searchsorted(dropped, starts)

@@ -53,7 +53,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where each text's ids start (one entry more than texts)."""
         if not self.by_word:
-            return self._joined(self.whole.encode_batch(texts.to_pylist(), add_special_tokens=False))
+            return self._ids(self.whole, texts)
         rows, words, distinct = words_of(texts)
         if not len(rows):
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
@@ -68,12 +68,12 @@ class Encoder:
         simple = pc.match_substring_regex(words, SIMPLE_WORD)
         spaced = pc.replace_substring_regex(pc.utf8_lower(words.filter(simple)), WORD_SPLIT, r"\0 ")
         units = pc.count_substring(spaced, " ").to_numpy(zero_copy_only=False)
-        borders = np.unique(np.append(np.arange(0, len(spaced), 1000), len(spaced))).astype(np.int32)
+        borders = np.unique(np.append(np.arange(0, len(spaced), 200), len(spaced))).astype(np.int32)
         lines = pa.ListArray.from_arrays(borders if len(borders) > 1 else np.zeros(1, np.int32), spaced.cast(pa.string()))
-        ids, _ = self._joined(self.simple.encode_batch_fast(pc.binary_join(lines, "").to_pylist(), add_special_tokens=False))
+        ids, _ = self._ids(self.simple, pc.binary_join(lines, ""))
         after = np.concatenate([[0], np.flatnonzero(self.ends[ids]) + 1])
         starts = after[np.concatenate([[0], np.cumsum(units)])]
-        other, other_starts = self._joined(self.whole.encode_batch_fast(words.filter(pc.invert(simple)).to_pylist(), add_special_tokens=False))
+        other, other_starts = self._ids(self.whole, words.filter(pc.invert(simple)))
         simple = simple.to_numpy(zero_copy_only=False)
         begin = np.zeros(len(words), np.int64)
         size = np.zeros(len(words), np.int64)
@@ -84,10 +84,14 @@ class Encoder:
         return both[index], np.concatenate([[0], np.cumsum(size)])
 
     @staticmethod
-    def _joined(encodings) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in encodings]
-        starts = np.concatenate([[0], np.cumsum([len(i) for i in ids], dtype=np.int64)]) if ids else np.zeros(1, np.int64)
-        return np.fromiter((i for part in ids for i in part), np.uint32, int(starts[-1])), starts
+    def _ids(tokenizer, texts: pa.Array, portion: int = 100) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts and where each begins; few at a time, as encodings are many times their ids' size."""
+        found = []
+        for start in range(0, len(texts), portion):
+            encodings = tokenizer.encode_batch_fast(texts.slice(start, portion).to_pylist(), add_special_tokens=False)
+            found += [np.array(e.ids, np.uint32) for e in encodings]
+        starts = np.cumsum([0, *map(len, found)], dtype=np.int64)
+        return np.concatenate([np.zeros(0, np.uint32), *found]), starts
 
 
 def tokenize(docs: DataFrame, spec: str, end_id: int) -> DataFrame:
