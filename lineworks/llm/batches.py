@@ -84,3 +84,13 @@ def letter_stream(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.nd
     keep[starts[:-1]] = True
     dropped = np.flatnonzero(~keep)
     return symbols[keep], starts - np.searchsorted(dropped, starts)
+
+
+def maybe_repeated(codes: np.ndarray, bits: int = 22) -> np.ndarray:
+    """Marks hash codes that may occur more than once; unmarked ones surely don't."""
+    slots = (codes >> np.uint64(64 - bits)).astype(np.int32)
+    last = np.empty(1 << bits, np.int32)
+    last[slots] = np.arange(len(slots), dtype=np.int32)
+    crowded = np.zeros(1 << bits, bool)
+    crowded[slots[last[slots] != np.arange(len(slots), dtype=np.int32)]] = True
+    return crowded[slots]

@@ -45,7 +45,7 @@ def summarize(docs: DataFrame) -> DataFrame:
     ])
 
     def run(batches):
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=4 << 20):
             rows, hashes = text_shingles(texts_of(batch))
             counts = np.bincount(rows, minlength=batch.num_rows)
             filled = counts > 0
@@ -71,7 +71,7 @@ def linked(pairs: DataFrame, texts: DataFrame, percent: int = PERCENT) -> DataFr
     both = both.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b").select("a", "b", "text_a", "text_b")
 
     def run(batches):
-        for batch in text_slices(batches, "text_a", 4 << 20):
+        for batch in text_slices(batches, "text_a", 2 << 20):
             n = batch.num_rows
             rows, hashes = text_shingles(pa.concat_arrays([texts_of(batch, "text_a"), texts_of(batch, "text_b")]))
             total = np.bincount(rows % n, minlength=n)
@@ -162,7 +162,7 @@ def shingle_rows(texts: DataFrame) -> DataFrame:
     """``node, token`` for every distinct shingle of ``node, text`` rows."""
 
     def run(batches):
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=4 << 20):
             rows, hashes = text_shingles(texts_of(batch))
             yield pa.RecordBatch.from_arrays([batch.column("node").take(pa.array(rows)), pa.array(hashes.view(np.int64))], names=["node", "token"])
 

@@ -71,7 +71,7 @@ def _moves(table: np.ndarray, first: int) -> np.ndarray:
     """The automaton as parser moves: where no transition leads on, a phrase ends and the next begins."""
     known = table[0] >= 0
     restart = np.where(known, table[0], 0)
-    ended = np.ones(table.shape, np.int64) + ~known  # a symbol never seen is a phrase by itself
+    ended = np.ones(table.shape, np.int32) + ~known  # a symbol never seen is a phrase by itself
     ended[0] -= 1
     to = np.where(table >= 0, table, restart)
     ended[table >= 0] = 0
@@ -98,7 +98,7 @@ def phrase_counts(stream: np.ndarray, starts: np.ndarray, model: LanguageModel)
     return np.stack([np.bincount(text_of, row, len(sizes)) for row in counts], axis=1)
 
 
-def fit(labelled: DataFrame, per_language: int = 200, letters: int = 24_000, passage: int = 1_000) -> LanguageModel:
+def fit(labelled: DataFrame, per_language: int = 200, letters: int = 12_000, passage: int = 1_000) -> LanguageModel:
     """Learn reference texts from ``text, lang, doc_id`` rows.
 
     The sample is bounded: about ``per_language`` rows per language, of each at

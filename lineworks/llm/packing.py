@@ -10,6 +10,7 @@ groups side by side, each beginning with the credit that the groups before it le
 from __future__ import annotations
 
 import json
+import os
 import zlib
 
 import numpy as np
@@ -104,8 +105,9 @@ def tokenize(docs: DataFrame, spec: str, end_id: int) -> DataFrame:
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, source string, start long, doc_tokens long, n long, ids binary"
 
     def run(batches):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         encoder = Encoder(spec)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=4 << 20):
             ids, starts = encoder.encode(texts_of(batch))
             sizes = np.diff(starts) + 1
             full = np.full(len(ids) + len(sizes), end_id, kind)

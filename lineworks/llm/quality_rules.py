@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lineworks.llm.batches import text_slices, texts_of, words_of
+from lineworks.llm.batches import maybe_repeated, text_slices, texts_of, words_of
 from lineworks.llm.sampling import bounded_sample
 from lineworks.llm.textfeatures import (
     LinearModel,
@@ -69,8 +69,7 @@ def repeated_words(n: int, rows: np.ndarray, ids: np.ndarray) -> np.ndarray:
     start = np.flatnonzero(rows[2:] == rows[:-2]) if len(rows) > 2 else np.zeros(0, np.int64)
     a, b, c, text = ids[start], ids[start + 1], ids[start + 2], rows[start]
     code = mixed(a.astype(np.uint64) + (b.astype(np.uint64) << np.uint64(32))) + c.astype(np.uint64)
-    slot = (mixed(code + (text.astype(np.uint64) << np.uint64(40))) >> np.uint64(40)).astype(np.int64)
-    maybe = np.bincount(slot, minlength=1)[slot] > 1  # windows alone in their slot are alone in their text
+    maybe = maybe_repeated(mixed(code + (text.astype(np.uint64) << np.uint64(40))))
     start, a, b, c, text = (x[maybe].astype(np.int64) for x in (start, a, b, c, text))
     width = int(ids.max()) + 1 if len(ids) else 1
     pairs = np.unique(a * width + b, return_inverse=True)[1]

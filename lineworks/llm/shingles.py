@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lineworks.llm.batches import words_of
+from lineworks.llm.batches import maybe_repeated, words_of
 from lineworks.llm.textfeatures import mixed, word_parts
 
 WORDS = 5
@@ -34,8 +34,7 @@ def text_shingles(texts: pa.Array, words: int = WORDS) -> tuple[np.ndarray, np.n
         else:
             found[inside] = mixed(found[inside] + hashes[start[inside] + step])
     rows = rows[start]
-    slot = (mixed(found + rows.astype(np.uint64)) >> np.uint64(40)).astype(np.int64)
-    maybe = np.flatnonzero(np.bincount(slot)[slot] > 1)  # a shingle alone in its slot is alone in its text
+    maybe = np.flatnonzero(maybe_repeated(mixed(found + rows.astype(np.uint64))))
     order = maybe[np.lexsort((found[maybe], rows[maybe]))]
     repeated = order[1:][(found[order[1:]] == found[order[:-1]]) & (rows[order[1:]] == rows[order[:-1]])]
     keep = np.ones(len(rows), bool)

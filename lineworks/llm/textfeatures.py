@@ -36,19 +36,28 @@ def mixed(codes: np.ndarray) -> np.ndarray:
     return codes ^ (codes >> np.uint64(29))
 
 
-def word_parts(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of distinct words: a hash of each, and the (word, trigram slot) pairs of their bytes."""
+def word_parts(words: pa.Array, portion: int = 1 << 18) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of distinct words: a hash of each, and the (word, trigram slot) pairs of their bytes.
+
+    Words are taken in portions of about so many bytes, as the work needs many times their size.
+    """
     offsets = np.frombuffer(words.buffers()[1], np.int64)[words.offset : words.offset + len(words) + 1]
-    data = np.frombuffer(words.buffers()[2], np.uint8)[offsets[0] : offsets[-1]].astype(np.uint64)
-    sizes = np.diff(offsets)
-    word = np.repeat(np.arange(len(words)), sizes)
-    place = np.arange(len(data)) - np.repeat(offsets[:-1] - offsets[0], sizes)
-    before = np.where(place > 0, np.roll(data, 1), np.uint64(32))
-    after = np.where(place < sizes[word] - 1, np.roll(data, -1), np.uint64(32))
-    grams = before | data << np.uint64(8) | after << np.uint64(16)
-    hashes = np.zeros(len(words), np.uint64)
-    np.add.at(hashes, word, mixed(grams + (place.astype(np.uint64) << np.uint64(24))))
-    return mixed(hashes), word, (mixed(grams) % np.uint64(SLOTS)).astype(np.int64)
+    data = np.frombuffer(words.buffers()[2], np.uint8)
+    cuts = np.unique(np.searchsorted(offsets, np.arange(offsets[0], offsets[-1] + portion, portion)).clip(0, len(words)))
+    hashes, owners, slots = np.zeros(len(words), np.uint64), [], []
+    for first, end in zip(cuts[:-1], cuts[1:], strict=True):
+        sizes = np.diff(offsets[first : end + 1])
+        part = data[offsets[first] : offsets[end]].astype(np.uint64)
+        word = np.repeat(np.arange(first, end, dtype=np.int32), sizes)
+        starts = offsets[first:end] - offsets[first]
+        place = np.arange(len(part)) - np.repeat(starts, sizes)
+        before, after = np.roll(part, 1), np.roll(part, -1)
+        before[starts] = after[starts + sizes - 1] = 32
+        grams = before | part << np.uint64(8) | after << np.uint64(16)
+        hashes[first:end] = mixed(np.add.reduceat(mixed(grams + (place.astype(np.uint64) << np.uint64(24))), starts))
+        owners.append(word)
+        slots.append((mixed(grams) % np.uint64(SLOTS)).astype(np.int16))
+    return hashes, np.concatenate(owners), np.concatenate(slots)
 
 
 def pair_slots(rows: np.ndarray, ids: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -73,6 +82,23 @@ def linear_scores(n: int, words: tuple[np.ndarray, np.ndarray, pa.Array], model:
     return model.intercept + total / np.maximum(np.bincount(rows, minlength=n), 1)
 
 
+def feature_matrix(texts: pa.Array) -> np.ndarray:
+    """The features of each text in a row."""
+    rows, ids, distinct = words_of(texts)
+    found = np.zeros((len(texts), 3, SLOTS), np.float32)
+    if not len(rows):
+        return found.reshape(len(texts), -1)
+    hashes, word, gram = word_parts(distinct)
+    first = np.searchsorted(word, np.arange(len(distinct) + 1))
+    spread = np.diff(first)[ids]
+    index = np.arange(spread.sum()) + np.repeat(first[ids] - np.cumsum(spread) + spread, spread)
+    single = (hashes % np.uint64(SLOTS)).astype(np.int64)[ids]
+    for part, (text, slot) in enumerate([(np.repeat(rows, spread), gram[index]), (rows, single), pair_slots(rows, ids, hashes)]):
+        found[:, part] = np.bincount(text * SLOTS + slot, minlength=len(texts) * SLOTS).reshape(-1, SLOTS)
+    found /= np.maximum(np.bincount(rows, minlength=len(texts)), 1)[:, None, None]
+    return found.reshape(len(texts), -1)
+
+
 def hashed_features(docs: DataFrame, column: str = "text", name: str = "features") -> DataFrame:
     """Add the features of ``column`` as an array of ``3 * SLOTS`` floats (for bounded training sets)."""
     schema = T.StructType([f for f in docs.schema.fields if f.name != name] + [T.StructField(name, T.ArrayType(T.FloatType()))])
@@ -80,25 +106,9 @@ def hashed_features(docs: DataFrame, column: str = "text", name: str = "features
 
     def run(batches):
         for batch in text_slices(batches, column, 4 << 20):
-            rows, ids, distinct = words_of(texts_of(batch, column))
-            found = np.zeros((batch.num_rows, 3, SLOTS), np.float32)
-            if len(rows):
-                hashes, word, gram = word_parts(distinct)
-                first = np.searchsorted(word, np.arange(len(distinct) + 1))
-                spread = np.diff(first)[ids]
-                index = np.arange(spread.sum()) + np.repeat(first[ids] - np.cumsum(spread) + spread, spread)
-                at, slots = pair_slots(rows, ids, hashes)
-                for part, (text, slot) in enumerate([
-                    (np.repeat(rows, spread), gram[index]),
-                    (rows, (hashes % np.uint64(SLOTS)).astype(np.int64)[ids]),
-                    (at, slots),
-                ]):
-                    counts = np.bincount(text * SLOTS + slot, minlength=batch.num_rows * SLOTS)
-                    found[:, part] = counts.reshape(-1, SLOTS)
-                found /= np.maximum(np.bincount(rows, minlength=batch.num_rows), 1)[:, None, None]
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                values = pa.array(found[start : start + 256].ravel())
+                values = pa.array(feature_matrix(texts_of(part, column)).ravel())
                 lists = pa.ListArray.from_arrays(np.arange(part.num_rows + 1, dtype=np.int32) * 3 * SLOTS, values)
                 yield pa.RecordBatch.from_arrays([*part.columns, lists], names=schema.fieldNames())
 
