@@ -136,11 +136,19 @@ def calibration(scores: np.ndarray, truth: np.ndarray) -> tuple[float, float]:
     target = np.where(truth == 1, (good + 1) / (good + 2), 1 / (bad + 2))
     spread, middle = scores.std() or 1.0, scores.mean()
     x = np.stack([(scores - middle) / spread, np.ones(len(scores))])
+
+    def loss(fit: np.ndarray) -> float:
+        return float((np.logaddexp(0, fit @ x) - target * (fit @ x)).sum())
+
     fit = np.zeros(2)
-    for _ in range(50):
+    for _ in range(100):
         p = 1 / (1 + np.exp(-np.clip(fit @ x, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p) + 1e-9)) @ x.T + 1e-6 * np.eye(2), x @ (target - p) - 1e-6 * fit)
-        fit = fit + np.clip(step, -3, 3)
+        step = np.linalg.solve((x * (p * (1 - p))) @ x.T + 1e-9 * np.eye(2), x @ (target - p))
+        while np.abs(step).max() > 1e-6 and loss(fit + step) > loss(fit):
+            step = step / 2
+        fit = fit + step
+        if np.abs(step).max() <= 1e-6:
+            break
     return float(fit[0] / spread), float(fit[1] - fit[0] * middle / spread)
 
 

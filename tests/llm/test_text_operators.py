@@ -108,7 +108,10 @@ def test_quality_of_held_out_texts(spark, kind):
 def test_toxicity_of_held_out_texts(spark):
     chance = random.Random(5)
     words = made_up_text("abcdefgh", 150, chance).split()
-    texts = [" ".join(chance.choices(words, k=60)) + (" zqzqa zqzqb" * 3 if i % 4 == 0 else "") for i in range(400)]
+    texts = []
+    for i in range(400):
+        text = chance.choices(words, k=60) + ["zqzqa", "zqzqb"] * 3 * (i % 4 == 0)
+        texts.append(" ".join(chance.sample(text, len(text))))
     docs = rows_of(spark, texts, toxic=[int(i % 4 == 0) for i in range(400)])
     model = toxicity.fit(docs.where("doc_id < 300"))
     found = toxicity.score(docs, model).where("doc_id >= 300").collect()
