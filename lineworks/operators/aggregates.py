@@ -98,25 +98,3 @@ def earliest_by(df: DataFrame, keys: str | Sequence[str], order: Sequence[str])
     rest = [c for c in df.columns if c not in key_cols]
     picked = F.min_by(F.struct(*rest), F.struct(*order)).alias("_row")
     return df.groupBy(*key_cols).agg(picked).select(*key_cols, *[F.col(f"_row.{c}").alias(c) for c in rest])
-
-
-# Values below this magnitude are summed exactly in decimal; larger ones as doubles.
-EXACT_SUM_LIMIT = 1e24
-
-
-def exact_sum(column: str | Column) -> Column:
-    """Sum of a double column that does not depend on how rows are split over tasks.
-
-    Values under ``EXACT_SUM_LIMIT`` in magnitude are summed exactly as
-    ``decimal(38,6)`` (the cast rounds each value to 6 decimals) and the
-    total is returned as a double; larger values, which no decimal of that
-    scale can hold, are added as doubles.  NULLs are skipped; the result is
-    NULL when every value is NULL.
-    """
-    x = F.col(column) if isinstance(column, str) else column
-    small = F.abs(x) < F.lit(EXACT_SUM_LIMIT)
-    exact = F.sum(F.when(small, x.cast("decimal(38,6)")))
-    large = F.sum(F.when(~small, x))
-    both_null = exact.isNull() & large.isNull()
-    total = F.coalesce(exact.cast("double"), F.lit(0.0)) + F.coalesce(large, F.lit(0.0))
-    return F.when(~both_null, total)

@@ -78,23 +78,45 @@ def also_bought(df: DataFrame, group: str, item: str, block: int = DEFAULT_BLOCK
     return pairs_from_sets(item_sets(df, group, item), block)
 
 
-def association_rules(sets: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
-    """Support, confidence and lift for every ordered pair of items sharing a group.
-
-    ``sets`` are :func:`item_sets` rows.  With N groups holding any item and
-    n(x) groups holding x: support = n / N, confidence = n / n(item) (share
-    of the item's groups that also hold the other) and lift
-    = n * N / (n(item) * n(other)).  Pairs, item counts and N all read the
-    same item sets, so their shuffles are shared.
+def pairs_in_rows(df: DataFrame, items: str, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """``item, other, n``: rows whose array ``items`` holds both, for every ordered pair.
+
+    Each unordered pair is built inside its row and counted with partial aggregation;
+    the counts are mirrored last.  Rows with more than ``block`` distinct items are cut
+    into blocks, and the pairs of two blocks are built in a task of their own.
+    """
+    sets = df.select(F.array_sort(F.array_distinct(F.array_compact(items))).alias("a")).where(F.size("a") > 1)
+    small = sets.where(F.size("a") <= block).select("a", F.col("a").alias("b"))
+    places = F.sequence(F.lit(1), F.size("a"), F.lit(block))
+    large = sets.where(F.size("a") > block).select("a", F.explode(places).alias("i"))
+    large = large.select("a", "i", F.explode(F.filter(places, lambda j: j >= F.col("i"))).alias("j"))
+    large = large.select(F.slice("a", F.col("i"), block).alias("a"), F.slice("a", F.col("j"), block).alias("b"))
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    both = small.unionByName(large.repartition(tasks))
+    both = both.select(F.explode("a").alias("item"), "b")
+    pairs = both.select("item", F.explode(F.filter("b", lambda other: other > F.col("item"))).alias("other"))
+    counts = pairs.groupBy("item", "other").agg(F.count(F.lit(1)).alias("n"))
+    mirrored = F.array(F.struct("item", "other"), F.struct(F.col("other").alias("item"), F.col("item").alias("other")))
+    return counts.select(F.explode(mirrored).alias("p"), "n").select("p.item", "p.other", "n")
+
+
+def association_rules(df: DataFrame, items: str, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Support, confidence and lift for every ordered pair of items sharing a row.
+
+    ``items`` is an array column.  With N rows holding any item and n(x) rows
+    holding x: support = n / N, confidence = n / n(item) (share of the item's
+    rows that also hold the other) and lift = confidence / (n(other) / N).
     """
-    per_item = sets.groupBy("i").agg(F.count(F.lit(1)).alias("_n"))
-    n_groups = sets.select(F.count_distinct("g")).scalar()
+    sets = df.select(F.array_distinct(F.array_compact(items)).alias("items")).where(F.size("items") > 0)
+    per_item = sets.select(F.explode("items").alias("i")).groupBy("i").agg(F.count(F.lit(1)).alias("_n"))
+    n_rows = sets.count()
     a = per_item.select(F.col("i").alias("item"), F.col("_n").alias("n_item"))
     b = per_item.select(F.col("i").alias("other"), F.col("_n").alias("n_other"))
-    rules = pairs_from_sets(sets, block).join(a, "item").join(b, "other")
+    rules = pairs_in_rows(sets, "items", block).join(a, "item").join(b, "other")
+    confidence = F.col("n") / F.col("n_item")
     return rules.select(
         "item", "other", "n",
-        (F.col("n") / n_groups).alias("support"),
-        (F.col("n") / F.col("n_item")).alias("confidence"),
-        (F.col("n") * n_groups / (F.col("n_item") * F.col("n_other"))).alias("lift"),
+        (F.col("n") / n_rows).alias("support"),
+        confidence.alias("confidence"),
+        (confidence * F.lit(float(n_rows)) / F.col("n_other")).alias("lift"),
     )

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lineworks.session import DEFAULT_BROADCAST_ROWS, broadcast_if_bounded, materialize as _cut
+from lineworks.session import materialize as _cut
 
 
 def bfs(
@@ -22,7 +22,6 @@ def bfs(
     src: str = "src",
     dst: str = "dst",
     max_depth: int | None = None,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """``node, distance``: fewest directed hops from any node of ``sources``.
 
@@ -30,9 +29,8 @@ def bfs(
     (typed like ``src``).  Repeated edges and self-links do not
     matter; unreachable nodes are left out.  Each round joins the frontier
     with the edges, keeps targets not yet visited and stops when the frontier
-    is empty or ``max_depth`` is reached.  The frontier is broadcast only
-    when its counted size is under ``broadcast_rows``; otherwise both sides
-    shuffle, and adaptive execution splits hub nodes with many edges.
+    is empty or ``max_depth`` is reached.  The edges are stored once,
+    partitioned by source, so a round shuffles the frontier alone.
     """
     if not isinstance(sources, DataFrame):
         node_type = edges.schema[src].dataType.simpleString()
@@ -41,14 +39,14 @@ def bfs(
         edges.select(F.col(src).alias("_s"), F.col(dst).alias("_d"))
         .where(F.col("_s") != F.col("_d"))
         .distinct()
+        .repartition(int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_s")
     )
     frontier = _cut(sources.select("node").where(F.col("node").isNotNull()).distinct())
     found = [frontier.withColumn("distance", F.lit(0))]
     visited = frontier
     depth, size = 0, frontier.count()
     while size > 0 and (max_depth is None or depth < max_depth):
-        side = F.broadcast(frontier) if size <= broadcast_rows else frontier
-        reached = side.join(adj, side["node"] == adj["_s"]).select(F.col("_d").alias("node")).distinct()
+        reached = frontier.join(adj, frontier["node"] == adj["_s"]).select(F.col("_d").alias("node")).distinct()
         frontier = _cut(reached.join(visited, "node", "left_anti"))
         depth, size = depth + 1, frontier.count()
         found.append(frontier.withColumn("distance", F.lit(depth)))
@@ -96,31 +94,23 @@ def tree_depth(nodes: DataFrame, node: str = "node", parent: str = "parent") ->
     """``node, depth``: parent steps from each node to a node whose parent is NULL.
 
     Depth is NULL when the chain reaches a parent that is not a row or runs
-    into a cycle.
+    into a cycle.  Every round doubles the steps that each node looks up, with one row per
+    node, so a tree of depth D takes about log2(D) rounds.  Chains that go
+    on after as many rounds as the number of nodes allows are cycles.
     """
-    attrs = nodes.select(
-        F.col(node).alias("_a"),
-        F.col(parent).isNull().alias("_is_root"),
-    )
-    has_row_parent = (
-        nodes.select(F.col(node).alias("_a"), F.col(parent).alias("_p"))
-        .join(nodes.select(F.col(node).alias("_p")), "_p", "left_semi")
-        .select("_a", F.lit(True).alias("_linked"))
-    )
-    ends = attrs.join(has_row_parent, "_a", "left").where(F.col("_linked").isNull()).select("_a", "_is_root")
-    # Every chain ends at one of few roots, so the join key below is very
-    # skewed; the chain ends are broadcast once their count is known to be small.
-    ends = broadcast_if_bounded(_cut(ends))
-    pairs = ancestor_pairs(nodes, node, parent)
-    chain = pairs.select("node", F.col("ancestor").alias("_a"), F.lit(1).alias("_step")).unionByName(
-        nodes.select(F.col(node).alias("node"), F.col(node).alias("_a"), F.lit(0).alias("_step"))
-    )
-    summary = chain.join(ends, "_a", "left").groupBy("node").agg(
-        F.sum("_step").alias("_n_up"),
-        F.max(F.col("_is_root").cast("int")).alias("_root_end"),
-    )
-    depth = F.when(F.col("_root_end") == 1, F.col("_n_up").cast("int"))
-    return nodes.select(F.col(node).alias("node")).join(summary, "node", "left").select("node", depth.alias("depth"))
+    up = nodes.select(F.col(node).alias("node"), F.col(parent).alias("up"), F.lit(0).alias("depth")).distinct()
+    state = _cut(up.withColumn("depth", F.when(F.col("up").isNotNull(), 1).otherwise(0)).withColumn("whole", F.col("up").isNull()))
+    for _ in range(state.count().bit_length()):
+        # ``whole`` marks chains followed to a root; a chain without it and without ``up`` is broken.
+        above = state.select(F.col("node").alias("up"), F.col("up").alias("_up"), F.col("depth").alias("_depth"), F.col("whole").alias("_whole"))
+        going = state.where("up is not null").join(above, "up", "left").select(
+            "node", F.col("_up").alias("up"), (F.col("depth") + F.col("_depth")).alias("depth"), F.coalesce("_whole", F.lit(False)).alias("whole")
+        )
+        state = _cut(state.where("up is null").unionByName(going))
+        if state.where("up is not null").isEmpty():
+            break
+    found = state.where("whole").select("node", F.col("depth").cast("int").alias("depth")).distinct()
+    return nodes.select(F.col(node).alias("node")).join(found, "node", "left")
 
 
 def _descendant_flags(nodes: DataFrame, node: str, parent: str, flag: str) -> DataFrame:
@@ -134,14 +124,23 @@ def propagate_availability(
 ) -> DataFrame:
     """``node, available``: true when the node or any node below it is available.
 
-    NULL flags count as not available.  One row per input row.
+    NULL flags count as not available.  One row per input row.  Availability
+    moves up by doubling: after round k a node knows of all nodes less than 2^k
+    steps below it, and points to its ancestor 2^k steps up.
     """
-    below = _descendant_flags(nodes, node, parent, flag).where("_own").select(
-        F.col("ancestor").alias("node")).distinct().withColumn("_below", F.lit(True))
-    own = nodes.select(F.col(node).alias("node"), F.coalesce(F.col(flag), F.lit(False)).alias("_own"))
-    return own.join(below, "node", "left").select(
-        "node", (F.col("_own") | F.coalesce(F.col("_below"), F.lit(False))).alias("available")
-    )
+    own = F.coalesce(F.col(flag), F.lit(False))
+    state = _cut(nodes.groupBy(F.col(node).alias("node"), F.col(parent).alias("up")).agg(F.max(own).alias("available")))
+    for _ in range(state.count().bit_length()):
+        below = state.where("available and up is not null").select(F.col("up").alias("node"), F.lit(True).alias("_below")).distinct()
+        above = state.select(F.col("node").alias("up"), F.col("up").alias("_up"))
+        state = _cut(
+            state.join(below, "node", "left").join(above, "up", "left")
+            .select("node", F.col("_up").alias("up"), (F.col("available") | F.coalesce("_below", F.lit(False))).alias("available"))
+        )
+        if state.where("up is not null").isEmpty():
+            break
+    found = state.groupBy("node").agg(F.max("available").alias("available"))
+    return nodes.select(F.col(node).alias("node")).join(found, "node")
 
 
 def subtree_counts(nodes: DataFrame, node: str = "node", parent: str = "parent", flag: str = "available") -> DataFrame:

@@ -31,6 +31,8 @@ def write_bucketed(
     without an exchange on either side.
     """
     cols = [keys] if isinstance(keys, str) else list(keys)
+    # One task writes each bucket, so a table has as many files as buckets.
+    df = df.repartition(buckets, *cols)
     writer = df.write.mode("errorifexists").option("path", path).bucketBy(buckets, *cols)
     if sort:
         writer = writer.sortBy(*cols)

@@ -26,7 +26,8 @@ def approx_distinct(
 ) -> DataFrame:
     """Estimated number of distinct non-NULL ``entity`` values per key."""
     key_cols = [keys] if isinstance(keys, str) else list(keys)
-    sketch = F.hll_sketch_agg(F.col(entity), lg_k)
+    # The sketch ignores empty strings, so it gets hashes.
+    sketch = F.hll_sketch_agg(F.when(F.col(entity).isNotNull(), F.xxhash64(entity)), lg_k)
     return df.groupBy(*key_cols).agg(F.hll_sketch_estimate(sketch).cast("long").alias(name))
 
 
@@ -41,12 +42,11 @@ def heavy_hitters(df: DataFrame, item: str, counters: int = 2000) -> DataFrame:
     # Everything the tasks run is defined here, so it is shipped with the task
     # and the executors need nothing but pandas.
     def reduce_to(counts: pd.Series, size: int) -> pd.Series:
-        """One Misra-Gries step: keep at most ``size`` entries."""
+        """One Misra-Gries step: keep the ``size`` largest entries, none below 0."""
         if len(counts) <= size:
             return counts
-        cut = counts.nlargest(size + 1).iloc[-1]
-        kept = counts[counts > cut] - cut
-        return kept[kept > 0]
+        largest = counts.nlargest(size + 1)
+        return largest.iloc[:-1] - largest.iloc[-1]
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")

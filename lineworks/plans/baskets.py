@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lineworks.functions.records import basket_record
 from lineworks.operators.aggregates import distinct_count_by_key, distinct_pairs
-from lineworks.operators.baskets import also_bought, association_rules, explode_baskets, item_sets
+from lineworks.operators.baskets import association_rules, explode_baskets, pairs_in_rows
 from lineworks.operators.ranking import top_n_per_group, top_k
 from lineworks.operators.sketches import approx_distinct
 from lineworks.session import spread_if_narrow
@@ -71,20 +72,24 @@ def approx_distinct_customers_per_product(spark: SparkSession, tables_dir: str)
     return approx_distinct(basket_items(spark, tables_dir), "product", "customer")
 
 
+def basket_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``items``: the non-empty products of each basket, one row per basket."""
+    products = basket_record("line")["products"]
+    return basket_lines(spark, tables_dir).select(F.filter(products, lambda p: p != "").alias("items"))
+
+
 def also_bought_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``item, other, n``: baskets holding both, for every ordered pair of products.
 
     A basket's items are its distinct non-empty products; repeated lines are
     separate baskets.
     """
-    items = basket_items(spark, tables_dir).where(F.col("product") != "")
-    return also_bought(items, "line_id", "product")
+    return pairs_in_rows(basket_products(spark, tables_dir), "items")
 
 
 def also_bought_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``item, other, n, support, confidence, lift`` for every product pair sharing a basket."""
-    items = basket_items(spark, tables_dir).where(F.col("product") != "")
-    return association_rules(item_sets(items, "line_id", "product"))
+    return association_rules(basket_products(spark, tables_dir), "items")
 
 
 def also_bought_top_n(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:

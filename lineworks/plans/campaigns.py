@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lineworks.functions.csv import plain_fields
 from lineworks.functions.records import strict_date, strict_double, strict_int, strip_one_cr
-from lineworks.operators.aggregates import exact_sum, global_max, latest_by, success_rate, value_counts
+from lineworks.operators.aggregates import global_max, latest_by, success_rate, value_counts
 from lineworks.operators.ranking import top_n_per_group, share_of_parent, sort_by_measure, top_k, top_k_by_count
 from lineworks.session import scratch_path
 from lineworks.sources.files import read_delimited, read_table, write_table
@@ -202,7 +202,7 @@ def campaign_reports(df: DataFrame) -> DataFrame:
     ``report, position, key, subkey, count, total, percentage, rank``:
     ``position`` is the row's place in its report's order.
     """
-    def shape(name, part, key, subkey=None, count=None, total=None, pct=None, rank=None, ordered=True):
+    def shape(name, part, key, subkey=None, count=None, total=None, pct=None, rank=None):
         lit_null = F.lit(None)
         cols = [
             F.lit(name).alias("report"),
@@ -212,6 +212,8 @@ def campaign_reports(df: DataFrame) -> DataFrame:
             (F.col(total) if total else lit_null).cast("long").alias("total"),
             (F.col(pct) if pct else lit_null).cast("double").alias("percentage"),
             (F.col(rank) if rank else lit_null).cast("int").alias("rank"),
+            # A share orders its report, else the count does.
+            (F.col(pct or count) if pct or count else lit_null).cast("double").alias("_measure"),
         ]
         return part.select(*cols)
 
@@ -232,9 +234,9 @@ def campaign_reports(df: DataFrame) -> DataFrame:
     for r in reports[1:]:
         out = out.unionByName(r)
     order = Window.partitionBy("report").orderBy(
-        F.col("count").desc_nulls_last(), F.col("percentage").desc_nulls_last(), "key", "subkey"
+        F.col("_measure").desc_nulls_last(), "key", "subkey"
     )
-    return out.withColumn("position", F.row_number().over(order))
+    return out.withColumn("position", F.row_number().over(order)).drop("_measure")
 
 
 def campaign_analysis_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -272,18 +274,10 @@ def success_rate_by_launch_year(spark: SparkSession, tables_dir: str) -> DataFra
 def goal_band(goal: Column) -> Column:
     """Order of magnitude of a US-dollar goal: 0 for under 10, 1 for 10 to 99, and so on.
 
-    Computed from the digits of the whole-dollar amount, so band edges are
-    exact; amounts too large for a long use the decimal logarithm.
+    Zero and cents fall in band 0, unreadable and negative amounts in none.
     """
-    whole = F.floor(goal).try_cast("long")
-    digits = F.length(whole.cast("string")) - 1
-    return (
-        F.when(goal.isNull() | (goal < 0), F.lit(None))
-        .when(goal < 10, F.lit(0))
-        .when(whole.isNotNull(), digits)
-        .otherwise(F.floor(F.log10(goal)))
-        .cast("int")
-    )
+    band = F.when(goal < 10, F.lit(0)).otherwise(F.floor(F.log10(goal)))
+    return F.when(goal >= 0, band).cast("int")
 
 
 def success_rate_by_goal_band(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -318,8 +312,8 @@ def backers_and_pledges_by_main_category(spark: SparkSession, tables_dir: str) -
     return campaigns(spark, tables_dir).groupBy("main_category").agg(
         F.count(F.lit(1)).alias("n_campaigns"),
         F.sum("backers_int").cast("long").alias("total_backers"),
-        exact_sum("usd_pledged_real_int").alias("total_usd_pledged"),
-        exact_sum("usd_goal_real_int").alias("total_usd_goal"),
+        F.sum("usd_pledged_real_int").alias("total_usd_pledged"),
+        F.sum("usd_goal_real_int").alias("total_usd_goal"),
     )
 
 
@@ -509,12 +503,8 @@ SELECT main_category, state, count(*) AS count FROM typed GROUP BY main_category
 
 BACKERS_AND_PLEDGES_BY_MAIN_CATEGORY_SQL = TYPED_CAMPAIGNS_CTE + """
 SELECT main_category, count(*) AS n_campaigns, CAST(sum(backers_int) AS BIGINT) AS total_backers,
-       CASE WHEN count(usd_pledged_real_int) > 0 THEN
-         coalesce(CAST(sum(CASE WHEN abs(usd_pledged_real_int) < 1e24 THEN CAST(usd_pledged_real_int AS DECIMAL(38, 6)) END) AS DOUBLE), 0)
-         + coalesce(sum(CASE WHEN abs(usd_pledged_real_int) >= 1e24 THEN usd_pledged_real_int END), 0) END AS total_usd_pledged,
-       CASE WHEN count(usd_goal_real_int) > 0 THEN
-         coalesce(CAST(sum(CASE WHEN abs(usd_goal_real_int) < 1e24 THEN CAST(usd_goal_real_int AS DECIMAL(38, 6)) END) AS DOUBLE), 0)
-         + coalesce(sum(CASE WHEN abs(usd_goal_real_int) >= 1e24 THEN usd_goal_real_int END), 0) END AS total_usd_goal
+       sum(usd_pledged_real_int) AS total_usd_pledged,
+       sum(usd_goal_real_int) AS total_usd_goal
 FROM typed GROUP BY main_category
 """
 
@@ -534,8 +524,6 @@ SUCCESS_RATE_BY_GOAL_BAND_SQL = TYPED_CAMPAIGNS_CTE + """
 SELECT goal_band, succ, ttl, ((200 * succ + ttl) // (2 * ttl)) / 100 AS percentage FROM (
   SELECT CASE WHEN usd_goal_real_int IS NULL OR usd_goal_real_int < 0 THEN NULL
               WHEN usd_goal_real_int < 10 THEN 0
-              WHEN TRY_CAST(floor(usd_goal_real_int) AS BIGINT) IS NOT NULL
-                THEN length(CAST(CAST(floor(usd_goal_real_int) AS BIGINT) AS VARCHAR)) - 1
               ELSE floor(log10(usd_goal_real_int)) END::INTEGER AS goal_band,
          count(*) FILTER (WHERE state = 'successful') AS succ, count(*) AS ttl
   FROM typed WHERE state IN ('successful', 'failed') GROUP BY 1)

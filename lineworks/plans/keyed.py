@@ -11,16 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineworks.functions.records import first_split, strict_double
-from lineworks.operators.aggregates import exact_sum
 from lineworks.operators.joins import join_bucketed, join_inner
 from lineworks.session import scratch_path
 from lineworks.sources.files import read_table, split_key_value, write_key_value
 
-# Buckets of the stored keyed tables.
-BUCKETS = 16
-# Salt values per key in the stored tables: one account key may receive a
-# large share of all payments, and the salt spreads it over this many buckets.
-SALTS = 4
 
 
 def keyed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -43,18 +37,23 @@ def write_keyed_inner_join(spark: SparkSession, tables_dir: str, out: str) -> No
     write_key_value(keyed_inner_join(spark, tables_dir), out, "key", "value")
 
 
-def bucketed_keyed_join(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+def bucketed_keyed_join(
+    spark: SparkSession, tables_dir: str, folder: str | None = None, buckets: int | None = None, salts: int = 4
+) -> DataFrame:
     """The keyed inner join over copies of both inputs bucketed and sorted by key.
 
     Both parsed inputs are stored once (below ``folder``, by default a new
     folder under the checkpoint root) with the same bucket count, bucketed by
     key and a small salt; the join of the stored tables needs no shuffle, and
-    an account key with a large share of the payments spans ``SALTS`` buckets.
+    an account key with a large share of the payments spans ``salts`` buckets.
+    ``buckets`` is by default the session's number of shuffle partitions, which is
+    what sizes a join's tasks to the data elsewhere.
     """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     target = folder or scratch_path(spark, "bucketed-keyed-join")
     return join_bucketed(
         spark, keyed(spark, tables_dir, "account_lines"), keyed(spark, tables_dir, "payment_lines"),
-        "key", BUCKETS, target, salts=SALTS,
+        "key", buckets, target, salts=salts,
     )
 
 
@@ -65,13 +64,13 @@ def payment_totals_per_account(spark: SparkSession, tables_dir: str) -> DataFram
     only then matched against the distinct account keys, so a key holding a
     large share of the payments reaches the join as a single row.  The amount
     is the value's text before its first comma; unreadable amounts are
-    skipped and the total is summed exactly.
+    skipped.
     """
     payments = keyed(spark, tables_dir, "payment_lines")
     amount = strict_double(first_split(F.col("value"), ",")[0])
     per_key = payments.groupBy("key").agg(
         F.count(F.lit(1)).alias("n_payments"),
-        exact_sum(amount).alias("total_amount"),
+        F.sum(amount).alias("total_amount"),
     )
     accounts = keyed(spark, tables_dir, "account_lines").select("key").distinct()
     # An inner join with distinct keys filters like a semi-join, but the
@@ -102,8 +101,6 @@ PAYMENT_TOTALS_PER_ACCOUNT_SQL = _KEYED + """
   SELECT key, CASE WHEN regexp_full_match(split_part(value, ',', 1), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
                    THEN CAST(split_part(value, ',', 1) AS DOUBLE) END AS a FROM pay)
 SELECT key, count(*) AS n_payments,
-       CASE WHEN count(a) > 0 THEN
-         coalesce(CAST(sum(CASE WHEN abs(a) < 1e24 THEN CAST(a AS DECIMAL(38, 6)) END) AS DOUBLE), 0)
-         + coalesce(sum(CASE WHEN abs(a) >= 1e24 THEN a END), 0) END AS total_amount
+       sum(a) AS total_amount
 FROM amt WHERE key IN (SELECT key FROM acc) GROUP BY key
 """

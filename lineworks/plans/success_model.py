@@ -25,6 +25,8 @@ from lineworks.plans.campaigns import FAILURE, SUCCESS, campaigns, merge_snapsho
 from lineworks.session import materialize
 
 CATEGORICAL = ["main_category", "category", "country"]
+NUMERIC = ["log_goal", "duration_days"]
+SPLITS = ["train", "test"]
 PREDICTION_SCHEMA = (
     "ID string, main_category string, category string, country string, goal double, duration_days double, "
     "label int, probability double, prediction int, split string"
@@ -37,27 +39,32 @@ def model_rows(snapshot: DataFrame) -> DataFrame:
     """Decided campaigns with label, features inputs and a stable split."""
     decided = snapshot.where(F.col("state").isin(SUCCESS, FAILURE))
     goal = F.coalesce("usd_goal_real_int", "goal_int")
+    days = F.datediff("deadline_date", "launched_date").cast("double")
     bucket = F.pmod(F.xxhash64("ID"), F.lit(1000)) / F.lit(1000.0)
     return decided.select(
         "ID",
         *[F.when(F.col(c) == "", F.lit("(empty)")).otherwise(F.col(c)).alias(c) for c in CATEGORICAL],
         goal.alias("goal"),
         F.log1p(F.greatest(goal, F.lit(0.0))).alias("log_goal"),
-        F.datediff("deadline_date", "launched_date").cast("double").alias("duration_days"),
+        days.alias("duration_days"),
         (F.col("state") == SUCCESS).cast("double").alias("label"),
         F.when(bucket < TRAIN_SHARE, F.lit("train")).otherwise(F.lit("test")).alias("split"),
-    ).where(F.col("log_goal").isNotNull() & F.col("duration_days").isNotNull())
+    ).withColumns({
+        # An unknown number enters the model as 0 beside a mark that it is missing.
+        **{f"{c}_known": F.coalesce(c, F.lit(0.0)) for c in NUMERIC},
+        **{f"{c}_missing": F.col(c).isNull().cast("double") for c in NUMERIC},
+    })
 
 
 def success_pipeline() -> Pipeline:
     """Indexers, one-hot encoder, feature assembler and logistic regression."""
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
                             outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[*[f"{c}_vec" for c in CATEGORICAL], "log_goal", "duration_days"],
-                                outputCol="features")
+    numbers = [f"{c}_{part}" for c in NUMERIC for part in ("known", "missing")]
+    assembler = VectorAssembler(inputCols=[*[f"{c}_vec" for c in CATEGORICAL], *numbers], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
 def train_success_model(rows: DataFrame) -> PipelineModel:
@@ -107,9 +114,8 @@ def success_metrics(predictions: DataFrame) -> DataFrame:
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label",
                                               metricName="areaUnderROC")
     scored = predictions.withColumn("label", F.col("label").cast("double"))
-    splits = [r["split"] for r in rates.select("split").collect()]
     aucs = []
-    for split in splits:
+    for split in SPLITS:
         part = scored.where(F.col("split") == split)
         # The area is undefined when a split holds only one outcome.
         both = part.select(F.count_distinct("label")).first()[0] == 2

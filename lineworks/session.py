@@ -1,4 +1,4 @@
-"""Session-level helpers: reliable scratch storage and checked broadcasts."""
+"""Session-level helpers: reliable scratch storage and the spread of small tables."""
 
 from __future__ import annotations
 
@@ -6,10 +6,9 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-# Rows above which a side is never broadcast, whatever its byte size.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Scans with more splits than this are never spread: their reshuffle would cost more than it saves.
+NARROW_SPLITS = 16
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -49,31 +48,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it under ``max_rows``.
-
-    The count runs one small job; beyond the bound the side stays a normal
-    shuffled join input, and adaptive execution may still convert it at run
-    time from measured shuffle sizes.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def spread_if_narrow(df: DataFrame, factor: int = 2) -> DataFrame:
     """Round-robin ``df`` over the cluster when its scan has too few partitions.
 
     A small table stored as one row group is read by one task; before a
     per-row expansion (tokens, pairs) that single task would do all the work.
-    Large inputs already have many splits and pass through unchanged, so no
-    shuffle is added at scale.  Only the plan is inspected; no job runs.
+    Scans of more than ``NARROW_SPLITS`` splits pass through unchanged, however
+    large the cluster, so no shuffle is added at scale.  Only the plan is inspected; no job runs.
     """
     try:
         target = df.sparkSession.sparkContext.defaultParallelism * factor
         partitions = df.rdd.getNumPartitions()
     except Exception:  # Spark Connect: leave the split decision to the scan
         return df
-    if partitions * factor < target:
+    if partitions <= NARROW_SPLITS and partitions * factor < target:
         return df.repartition(target)
     return df
 

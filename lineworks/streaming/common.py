@@ -38,14 +38,14 @@ def table_stream(
     """Stream the table ``<tables_dir>/<name>.parquet``, stored as one file or as a folder.
 
     A folder is streamed as a whole (new part files landing in it are picked
-    up).  A single file is streamed from ``tables_dir`` with a name pattern,
-    so later files named ``<name>*.parquet`` landing next to it are picked up.
+    up).  A single file is streamed from ``tables_dir`` by its exact name, so
+    tables with similar names beside it are left alone.
     """
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
     files = spark.read.parquet(path).inputFiles()
     single = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
     if single:
-        return parquet_stream(spark, tables_dir, f"{name}*.parquet", max_files_per_trigger)
+        return parquet_stream(spark, tables_dir, f"{name}.parquet", max_files_per_trigger)
     return parquet_stream(spark, path, "*.parquet", max_files_per_trigger)
 
 

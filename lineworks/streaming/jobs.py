@@ -139,7 +139,6 @@ def start_event_dedup(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
         first = first_deliveries(batch)
         earliest = batch.agg(F.min("received_at")).first()[0]
         seen = read_optional(spark, seen_dir)
@@ -161,7 +160,6 @@ def start_event_dedup(
         # Range-partitioned by arrival time, each task writes one or two day folders.
         emitted = emitted.repartitionByRange("received_at")
         emitted.write.mode("append").partitionBy("day").parquet(seen_dir)
-        batch.unpersist()
 
     writer = events.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return with_trigger(writer, available_now, interval).start()

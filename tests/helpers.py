@@ -23,7 +23,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 9)
+        return float(f"{v:.12g}")  # sums of doubles depend on their order in the last digits
     if isinstance(v, dict):
         if set(v.keys()) == {"key", "value"} and isinstance(v["key"], list):
             v = dict(zip(v["key"], v["value"]))

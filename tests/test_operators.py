@@ -230,12 +230,39 @@ def test_relational_helpers(spark):
     assert [r["n"] for r in relational.sort_by_key(df, ["n"]).collect()] == ["7", "7.0"]
 
 
-def test_exact_sum_survives_huge_values(spark):
-    # Made-up amounts, one far beyond any decimal(38,6).
-    df = spark.createDataFrame([("a", 0.1), ("a", 0.2), ("a", None), ("b", 1e30), ("b", 2.5), ("c", None)],
-                               "k string, x double")
-    got = {r["k"]: r["s"] for r in df.groupBy("k").agg(aggregates.exact_sum("x").alias("s")).collect()}
-    assert got == {"a": 0.3, "b": 1e30 + 2.5, "c": None}
+def test_heavy_hitters_keep_terms_when_all_are_rare(spark):
+    df = spark.range(5000, numPartitions=1).select(F.col("id").cast("string").alias("term"))
+    found = sketches.heavy_hitters(df, "term", counters=100).collect()
+    assert len(found) >= 100 and all(0 <= r["est_count"] <= 1 for r in found)
+
+
+def test_approximate_distinct_counts_the_empty_string(spark):
+    df = spark.createDataFrame([("a", ""), ("a", None), ("b", None)], "k string, e string")
+    assert {r["k"]: r["n_distinct"] for r in sketches.approx_distinct(df, "k", "e").collect()} == {"a": 1, "b": 0}
+
+
+def test_lift_of_very_common_items(spark):
+    df = spark.createDataFrame([(["a", "b"],), (["a", "b", "b", None],), (["c"],), ([],), (None,)], "items array<string>")
+    rules = {(r["item"], r["other"]): r for r in baskets.association_rules(df, "items").collect()}
+    assert set(rules) == {("a", "b"), ("b", "a")}
+    assert rules["a", "b"]["n"] == 2 and rules["a", "b"]["lift"] == 1.5
+
+
+def test_pairs_in_rows_match_at_every_block_size(spark):
+    df = spark.createDataFrame([([str(i % 7), str(i % 5), str(i % 3), "x"],) for i in range(60)], "items array<string>")
+    results = [sorted(map(tuple, baskets.pairs_in_rows(df, "items", block).collect())) for block in (1, 2, 3, 1024)]
+    assert results[0] == results[1] == results[2] == results[3] and len(results[0]) > 0
+
+
+def test_long_chain_of_nodes(spark):
+    # A chain of 3,000 nodes; its far end alone is available.  Beside it a loop and a broken chain.
+    rows = [(str(i), str(i - 1) if i else None, i == 2999) for i in range(3000)]
+    rows += [("p", "q", None), ("q", "p", True), ("r", "q", False), ("s", "nowhere", False)]
+    df = spark.createDataFrame(rows, "node string, parent string, available boolean")
+    depth = {r["node"]: r["depth"] for r in graph.tree_depth(df).collect()}
+    assert depth == {str(i): i for i in range(3000)} | dict.fromkeys("pqrs")
+    found = {r["node"]: r["available"] for r in graph.propagate_availability(df).collect()}
+    assert found == {str(i): True for i in range(3000)} | {"p": True, "q": True, "r": False, "s": False}
 
 
 def test_cooccurrence_options(spark):
