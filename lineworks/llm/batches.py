@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +20,7 @@ def text_slices(batches, column: str = "text", limit: int = SLICE_BYTES) -> Iter
     Small batches are joined up to the limit, so that words met again and again are
     looked up once.
     """
+    gc.collect()  # a task's code and models come in reference cycles; free those of earlier tasks
     held, size = [], 0
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)

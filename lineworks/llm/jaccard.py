@@ -1,8 +1,8 @@
 """Exact-threshold Jaccard join of documents on word shingles, by groups and their token unions.
 
 Documents with equal shingle sets are one node.  Nodes that share a signature of three
-minimum hashes may be similar; with ``BANDS`` signatures a pair at the threshold shares none with
-a probability under 1e-9.  Similar nodes are first gathered in groups around leaders.
+minimum hashes may be similar; of ``BANDS`` signatures, a pair at the threshold shares fewer than
+``LEAST_SHARED`` with a probability of 1e-8.  Similar nodes are first gathered in groups around leaders.
 Then each node that still meets another group is held against the union of that group's
 shingles: only if the union covers enough of the node is the group opened and the node
 compared with its members.  Every link is decided on the two texts' full shingle sets.
@@ -23,6 +23,7 @@ from lineworks.session import materialize
 
 PERCENT = 75
 BANDS, ROWS = 40, 3
+LEAST_SHARED = 2
 GATHERINGS = 2
 
 
@@ -125,9 +126,9 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     links, groups = None, active.select("node", F.col("node").alias("component"))
     for turn in range(GATHERINGS):
-        # Around each signature, nodes are compared with one leader, another one each turn.
+        # Around a third of the signatures, nodes are compared with one leader, another one each turn.
         place = F.xxhash64("component", F.lit(turn))
-        at = keys.join(groups, "node")
+        at = keys.where(F.pmod("key", F.lit(3)) == turn).join(groups, "node")
         leaders = at.groupBy("key").agg(F.min(F.struct(place.alias("place"), "node", "component")).alias("leader"))
         pairs = at.join(leaders, "key").where("component != leader.component")
         pairs = pairs.select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct()
@@ -141,7 +142,8 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     at = materialize(at.join(mixed_keys, "key"))
     in_key = at.groupBy("key", "component").agg(F.count("*").alias("n"))
     meets = at.join(in_key.select("key", F.col("component").alias("other")), "key").where("component != other")
-    meets = materialize(meets.select("node", "other").distinct())
+    meets = meets.groupBy("node", "other").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_SHARED)
+    meets = materialize(meets.select("node", "other"))
     tokens = materialize(shingle_rows(texts.join(meets.select("node").distinct(), "node")))
     union = tokens.join(groups, "node").select(F.col("component").alias("other"), "token").distinct()
     covered = meets.join(tokens, "node").join(union, ["other", "token"]).groupBy("node", "other").agg(F.count("*").alias("covered"))
