@@ -24,7 +24,7 @@ from lineworks.session import materialize
 PERCENT = 75
 BANDS, ROWS = 40, 3
 LEAST_SHARED = 2
-GATHERINGS = 2
+GATHERINGS = 3
 
 
 def signatures(rows: np.ndarray, hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -126,8 +126,9 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     links, groups = None, active.select("node", F.col("node").alias("component"))
     for turn in range(GATHERINGS):
-        # Around a third of the signatures, nodes are compared with one leader, another one each turn.
-        place = F.xxhash64("component", F.lit(turn))
+        # In every third signature, nodes are compared with one leader.  Each signature picks its own, so
+        # a node of a large group meets many of its members, and never all.
+        place = F.xxhash64("node", "key")
         at = keys.where(F.pmod("key", F.lit(3)) == turn).join(groups, "node")
         leaders = at.groupBy("key").agg(F.min(F.struct(place.alias("place"), "node", "component")).alias("leader"))
         pairs = at.join(leaders, "key").where("component != leader.component")
