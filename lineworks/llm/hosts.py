@@ -1,9 +1,9 @@
 """URL filtering by rules and by the reputation of hosts.
 
-Hosts are judged by labelled page outcomes.  Few outcomes say little, so a host's share of
-good pages is shrunk towards its registered domain's, this towards its suffix's, and
-this towards the share of all pages, by beta-binomial priors whose strengths are
-estimated from the data.  Everything runs on DataFrame functions.
+Hosts are judged by what their pages hold: a good page is mostly running text.  Few pages say
+little, so a host's share of good pages is shrunk towards its registered domain's, this
+towards its suffix's, and this towards the share of all pages, by beta-binomial priors whose
+strengths are estimated from the data.  Everything runs on DataFrame functions.
 """
 
 from __future__ import annotations
@@ -15,6 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LEVELS = ("host", "domain", "suffix", "world")
+LEAST_LETTERS = 200  # about 40 words; letters, as not every script puts spaces between words
+# What a reader doesn't see; a part that is never closed reaches to the page's end.
+HIDDEN = r"(?is)<!--.*?(?:-->|\z)|<(script|style|head)\b.*?(?:</\1\s*>|\z)"
+LINK = r"(?is)<a\b.*?(?:</a\s*>|\z)"
+MARKUP = r"<[^<>]*>|&#?\w{1,31};"
 
 
 @dataclass(frozen=True)
@@ -53,6 +58,21 @@ def matching_rule(host: Column, path: Column, rules: list[UrlRule], value: str)
     return found
 
 
+def good_page(html: Column) -> Column:
+    """Whether a page has enough running text, no more text in links than outside, and isn't mostly shouted.
+
+    NULL html says nothing and gives NULL.
+    """
+    def letters(text: Column, kind: str = "L") -> Column:
+        return F.length(F.regexp_replace(text, rf"\P{{{kind}}}+", ""))
+
+    seen = F.regexp_replace(html, HIDDEN, " ")
+    all_text = F.regexp_replace(seen, MARKUP, " ")
+    running = F.regexp_replace(F.regexp_replace(seen, LINK, " "), MARKUP, " ")
+    enough = letters(running) >= LEAST_LETTERS
+    return enough & (2 * letters(running) >= letters(all_text)) & (2 * letters(running, "Lu") <= letters(running))
+
+
 def _strength(level: str) -> Column:
     """Pages that a prior is worth, by moments: the less groups differ beyond chance, the more."""
     mean = F.sum("good") / F.sum("n")
@@ -97,12 +117,12 @@ def host_reputation(outcomes: DataFrame, deviations: float = 1.645) -> DataFrame
 
 
 def judge_urls(pages: DataFrame, rules: list[UrlRule], least_reputation: float = 0.5) -> DataFrame:
-    """Add ``host, path, rule, verdict, reputation`` to pages with a ``url``.
+    """Add ``host, path, rule, verdict, reputation`` to pages with a ``url`` and, if known, their ``html``.
 
-    The longest fitting rule decides.  Its decisions are also the labelled outcomes from
-    which hosts get their reputation; a page that no rule fits is blocked if even the
-    best case for its host is under ``least_reputation``, and allowed otherwise, also
-    if nothing is known.  A NULL url, or one without ``://``, has an empty host and path.
+    The longest fitting rule decides, and only about the pages it fits.  Hosts get their
+    reputation from the ``html`` of all their pages; a page that no rule fits is blocked if
+    even the best case for its host is under ``least_reputation``, and allowed otherwise,
+    also if nothing is known.  A NULL url, or one without ``://``, has an empty host and path.
     Columns of ``pages`` with the new names are replaced.
     """
     pages = pages.drop("host", "path", "rule", "verdict", "reputation")
@@ -110,7 +130,8 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], least_reputation: float =
     ruled = pages.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))}).withColumns(
         {"rule": matching_rule(host, path, rules, "pattern"), "_ruled": matching_rule(host, path, rules, "verdict")}
     )
-    known = host_reputation(ruled.select("host", (F.col("_ruled") == "allow").alias("good")))
+    good = good_page(F.col("html")) if "html" in pages.columns else F.lit(None).cast("boolean")
+    known = host_reputation(ruled.select("host", good.alias("good")))
     known = known.select(F.col("host").alias("_host"), "reputation", "best_case")
     own = F.when(F.col("best_case") < least_reputation, "block").otherwise("allow")
     return (

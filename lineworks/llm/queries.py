@@ -41,7 +41,7 @@ def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``page_id, host, path, rule, verdict, reputation`` for every page."""
-    return hosts.judge_urls(read_table(spark, tables_dir, "pages").select("page_id", "url"), PAGE_RULES).drop("url")
+    return hosts.judge_urls(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"), PAGE_RULES).drop("url", "html")
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -160,6 +160,21 @@ def test_url_parts_rules_and_reputation(spark):
     assert hosts.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_hosts_are_judged_by_their_pages_not_by_rules(spark):
+    # Made-up pages: running text, a list of links, shouting, and text that only a script holds.
+    prose = "<p>" + "Some quiet words about the weather. " * 12 + "</p>"
+    links, shouted, hidden = '<a href="/x">' + "more offers " * 40 + "</a>", prose.upper(), f"<script>{prose}</script>"
+    rules = [hosts.UrlRule("net/es/", "block"), hosts.UrlRule("com/", "allow")]
+    pages = [(f"http://good.a.net/{part}/{i}", prose) for part in ("es", "en") for i in range(30)]
+    pages += [(f"http://bad.b.org/{i}", (links, shouted, hidden)[i % 3]) for i in range(60)] + [("http://new.info/", None)]
+    found = hosts.judge_urls(spark.createDataFrame(pages, "url string, html string"), rules).collect()
+    assert {(r.host, r.path[:4] == "/es/", r.verdict) for r in found} == {
+        ("good.a.net", True, "block"), ("good.a.net", False, "allow"), ("bad.b.org", False, "block"), ("new.info", False, "allow"),
+    }
+    kinds = spark.createDataFrame([(h,) for h in (prose, links, shouted, hidden, "", None, "天気" * 100)], "html string")
+    assert [r[0] for r in kinds.select(hosts.good_page(F.col("html"))).collect()] == [True, False, False, False, False, None, True]
+
+
 def test_shingles_match_plain_sets():
     texts = [t or "" for t in ODD] + ["a b c d e a b c d e a b", "A b C d", "a b c d e"]
     rows, hashes = text_shingles(pa.array(texts, pa.large_string()))
