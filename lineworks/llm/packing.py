@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 
 import numpy as np
@@ -40,7 +41,13 @@ class Encoder:
         self.whole = Tokenizer.from_str(spec)
         parts = json.loads(spec)
         splits = (parts.get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
-        self.by_word = (splits[0].get("pattern") or {}).get("Regex") == WORD_SPLIT and parts["model"].get("end_of_word_suffix") == "</w>"
+        added = [token["content"] for token in parts.get("added_tokens") or []]
+        self.markers = "|".join(map(re.escape, added))  # found in a text before it is split into words
+        self.by_word = (
+            (splits[0].get("pattern") or {}).get("Regex") == WORD_SPLIT
+            and parts["model"].get("end_of_word_suffix") == "</w>"
+            and not any(re.search(r"\s", token) for token in added)
+        )
         if self.by_word:
             self.simple = Tokenizer.from_str(spec)
             self.simple.normalizer = normalizers.Sequence([])
@@ -67,6 +74,8 @@ class Encoder:
 
     def _words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         simple = pc.match_substring_regex(words, SIMPLE_WORD)
+        if self.markers:
+            simple = pc.and_not(simple, pc.match_substring_regex(words, self.markers, ignore_case=True))
         spaced = pc.replace_substring_regex(pc.utf8_lower(words.filter(simple)), WORD_SPLIT, r"\0 ")
         units = pc.count_substring(spaced, " ").to_numpy(zero_copy_only=False)
         borders = np.unique(np.append(np.arange(0, len(spaced), 200), len(spaced))).astype(np.int32)

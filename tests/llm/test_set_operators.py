@@ -100,7 +100,8 @@ def spec():
 
 
 # Made-up texts with characters that tokenizers treat in special ways.
-TEXTS = [None, "", "Hello, WORLD's 42 don't!!", "é e\u0301 ﬁ Σας ΣΑΣ İx", "a\u00a0b\u2003c\x0bd\x1ce", "日本 text 😀😀", "x" * 3000, "many words " * 4000, "ÀÉ ß×÷ 'S"]
+TEXTS = [None, "", "Hello, WORLD's 42 don't!!", "é e\u0301 ﬁ Σας ΣΑΣ İx", "a\u00a0b\u2003c\x0bd\x1ce", "日本 text 😀😀", "x" * 3000, "many words " * 4000, "ÀÉ ß×÷ 'S",
+         "one <|endoftext|> two", "a<|startoftext|>b.<|endoftext|><|ENDOFTEXT|> <|endoftext |>"]
 
 
 @pytest.mark.parametrize("by_word", [True, False])
