@@ -1,4 +1,4 @@
-"""License notices in documents, found by patience alignment with templates.
+"""License notices and texts in documents, found by patience alignment with templates.
 
 Words that occur once in both a template and a stretch of text are anchors; the longest run of
 anchors in the same order is kept, and the gaps between them are aligned the same way.  The
@@ -7,8 +7,11 @@ share of the template's words that are matched is its coverage.
 
 from __future__ import annotations
 
+import math
+import re
 from bisect import bisect_left
 from collections import Counter
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +21,18 @@ from pyspark.sql import types as T
 
 from lineworks.llm.batches import text_slices, texts_of, words_of
 
-# Notices in common use, by SPDX identifier.
+# Notices in common use, by SPDX identifier.  Starred words tell a license from others with much the
+# same notice and must be there.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "MIT": "Released under the MIT License.",
+    "Apache-2.0": "Licensed under the *Apache* License, Version *2.0*.",
+    "CC-BY-NC-4.0": "Licensed under *CC* *BY-NC* *4.0*.",
+    "GPL-3.0": "This work is licensed under the GNU *General* Public License, version *3*.",
+    "MIT": "Released under the *MIT* License.",
 }
 LEAST_COVERAGE = 0.8
 EDGES = r"^[^\pL\pN]+|[^\pL\pN]+$"
+STARRED = re.compile(r"\*\w[^*]*\*")
+BLANK = -2
 
 FOUND = T.ArrayType(T.StructType([
     T.StructField("license", T.StringType()), T.StructField("coverage", T.DoubleType()),
@@ -64,36 +70,81 @@ def align(a: list, b: list) -> list[tuple[int, int]]:
     return sorted(matched)
 
 
-def best_match(text: np.ndarray, template: list[int], least: float) -> tuple[float, int, int] | None:
-    """Coverage of a template in a text's words, and the first and last word of the best stretch.
+@dataclass(frozen=True)
+class Template:
+    license: str
+    words: list[int]
+    must: frozenset[int]  # places of the words that have to be matched
+    need: int  # how many words have to be matched
 
-    If enough of the template is there, so is one of any few of its words: only stretches around its
-    rarest words are aligned.
+
+def best_match(text: np.ndarray, template: Template) -> tuple[int, int, int] | None:
+    """How many of a template's words a text has in order, and the first and last word of the best stretch.
+
+    If enough of the template is there, so is one of any few of its words.  Each place of its rarest words
+    tells where the template would begin; stretches of little more than its length are aligned
+    from there, so that a second copy nearby doesn't hide the first.  Texts with much put in
+    between are found in stretches of several lengths.
     """
-    counts = {word: int((text == word).sum()) for word in set(template)}
-    rare, held = set(), 0
-    for word in sorted(counts, key=counts.get):
-        if held > (1 - least) * len(template):
+    words, size = template.words, len(template.words)
+    counts = np.bincount(text[text >= 0], minlength=max(words) + 1)
+    places_in: dict[int, list[int]] = {}
+    for i, word in enumerate(words):
+        places_in.setdefault(word, []).append(i)
+    rare, held = [], 0
+    for word in sorted(places_in, key=lambda w: (counts[w], w)):
+        if held > size - template.need:
             break
-        rare.add(word)
-        held += template.count(word)
-    best, reach, covered = None, 2 * len(template), -1
-    for place in np.flatnonzero(np.isin(text, list(rare))).tolist():
-        if place <= covered:
-            continue
-        start, covered = max(0, place - reach), place + len(template) // 2
-        matched = align(text[start : place + reach].tolist(), template)
-        if matched and (best is None or len(matched) / len(template) > best[0]):
-            best = len(matched) / len(template), start + matched[0][0], start + matched[-1][0]
-    return best if best and best[0] >= least else None
-
-
-def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None, least: float = LEAST_COVERAGE) -> DataFrame:
-    """Add ``licenses`` to ``docs``: every notice of which ``least`` is covered, best first.
-
-    Each entry has the notice's name, its coverage and the numbers (from 0) of the first and last word
-    of the stretch.  Whole texts are searched; case and punctuation around words don't matter.
-    Documents without a notice, and NULL or empty texts, get an empty array.  A column
+        rare.append(word)
+        held += len(places_in[word])
+    begins = [np.flatnonzero(text == word) - i for word in rare if counts[word] for i in places_in[word]]
+    begins = np.unique(np.concatenate(begins)).tolist() if begins else []
+    best = None
+    for slack, step in ((size // 4 + 1, size // 8), (2 * size, size // 2)):
+        done = None
+        for begin in begins:
+            if done is not None and begin <= done + step:
+                continue
+            done, start = begin, max(0, begin - slack)
+            stretch = text[start : max(0, begin + size + slack)]
+            if np.isin(words, stretch).sum() < template.need:
+                continue
+            matched = align(stretch.tolist(), words)
+            if len(matched) >= template.need and template.must <= {j for _, j in matched} and (best is None or len(matched) > best[0]):
+                best = len(matched), start + matched[0][0], start + matched[-1][0]
+            if best and best[0] == size:
+                return best
+        if best:
+            return best
+    return None
+
+
+def all_matches(text: np.ndarray, templates: list[Template]) -> list[tuple[Template, tuple[int, int, int]]]:
+    """The best match of each license, most words first; no two share a stretch of text."""
+    text, found = text.copy(), []
+    open_ = {i: match for i, t in enumerate(templates) if (match := best_match(text, t))}
+    while open_:
+        i = max(open_, key=lambda k: (open_[k][0], open_[k][0] / len(templates[k].words), -k))
+        match = open_.pop(i)
+        found.append((templates[i], match))
+        text[match[1] : match[2] + 1] = -1
+        for k, (_, first, last) in list(open_.items()):
+            if templates[k].license == templates[i].license:
+                del open_[k]
+            elif first <= match[2] and last >= match[1]:
+                del open_[k]
+                if again := best_match(text, templates[k]):
+                    open_[k] = again
+    return found
+
+
+def find_licenses(docs: DataFrame, notices: dict[str, str | list[str]] | None = None, least: float = LEAST_COVERAGE) -> DataFrame:
+    """Add ``licenses`` to ``docs``: every license of which a text is covered by ``least``, most words first.
+
+    Each entry has the license's name, the coverage of its notice or full text and the numbers (from 0) of the
+    first and last word of the stretch.  Whole texts are searched; case and punctuation around words don't
+    matter.  A stretch counts for one license only, the one with most words in it.
+    Documents without a license, and NULL or empty texts, get an empty array.  A column
     ``licenses`` of ``docs`` is replaced.
     """
     notices = NOTICES if notices is None else notices
@@ -103,28 +154,41 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None, least:
     def plain(words: pa.Array) -> pa.Array:
         return pc.replace_substring_regex(pc.utf8_lower(words), EDGES, "")
 
-    templates = {name: [w for w in plain(pa.array(text.split(), pa.large_string())).to_pylist() if w] for name, text in notices.items()}
-    templates = {name: words for name, words in templates.items() if words}
-    numbers = {word: i for i, word in enumerate(sorted({w for words in templates.values() for w in words}))}
+    numbers: dict[str, int] = {}
+    templates = []
+    for name in sorted(notices):
+        for text in [notices[name]] if isinstance(notices[name], str) else notices[name]:
+            raw = text.split()
+            pairs = [(w, STARRED.match(r) is not None) for w, r in zip(plain(pa.array(raw, pa.large_string())).to_pylist(), raw, strict=True) if w]
+            if pairs:
+                words = [numbers.setdefault(w, len(numbers)) for w, _ in pairs]
+                must = frozenset(i for i, (_, starred) in enumerate(pairs) if starred)
+                templates.append(Template(name, words, must, math.ceil(round(least * len(words), 6))))
 
     def run(batches):
         known = pa.array(list(numbers), pa.large_string())
+        times = [np.bincount(t.words, minlength=len(numbers)) for t in templates]
         for batch in text_slices(batches):
             rows, ids, distinct = words_of(texts_of(batch))
-            number = pc.fill_null(pc.index_in(plain(distinct), known), -1).to_numpy(zero_copy_only=False)
+            bare = plain(distinct)
+            number = pc.fill_null(pc.index_in(bare, known), -1).to_numpy(zero_copy_only=False)
+            number = np.where(pc.equal(bare, "").to_numpy(zero_copy_only=False), BLANK, number)
             word = number[ids] if len(ids) else np.zeros(0, np.int64)
-            hits = np.flatnonzero(word >= 0)
-            present = np.zeros((batch.num_rows, len(numbers)), bool)
-            present[rows[hits], word[hits]] = True
+            hits = word >= 0
+            pairs = np.unique(rows[hits].astype(np.int64) * max(len(numbers), 1) + word[hits])
+            pair_row, pair_word = np.divmod(pairs, max(len(numbers), 1))
+            asked: dict[int, list[Template]] = {}
+            for template, n in zip(templates, times, strict=True):
+                present = np.bincount(pair_row, n[pair_word], batch.num_rows)
+                for row in np.flatnonzero(present >= template.need).tolist():
+                    asked.setdefault(row, []).append(template)
             found: list[list] = [[] for _ in range(batch.num_rows)]
             starts = np.searchsorted(rows, np.arange(batch.num_rows + 1))
-            for name, words in templates.items():
-                template = [numbers[w] for w in words]
-                for row in np.flatnonzero(present[:, template].sum(axis=1) >= least * len(template)).tolist():
-                    if match := best_match(word[starts[row] : starts[row + 1]], template, least):
-                        found[row].append({"license": name, "coverage": match[0], "first_word": match[1], "last_word": match[2]})
-            for matches in found:
-                matches.sort(key=lambda m: (-m["coverage"], m["license"]))
+            for row, candidates in asked.items():
+                text = word[starts[row] : starts[row + 1]]
+                at = np.flatnonzero(text != BLANK)  # comment signs and rules between words don't count
+                for template, (n, first, last) in all_matches(text[at], candidates):
+                    found[row].append({"license": template.license, "coverage": n / len(template.words), "first_word": int(at[first]), "last_word": int(at[last])})
             kind = pa.list_(pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("first_word", pa.int64()), ("last_word", pa.int64())]))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, kind)], names=schema.fieldNames())
 

@@ -144,6 +144,14 @@ def test_license_notices(spark):
     assert (found[0].licenses[0].first_word, found[0].licenses[0].last_word) == (900, 904)
 
 
+def test_license_notices_beside_copies_and_in_other_spelling(spark):
+    filler = "some other words " * 300
+    texts = [filler + "Released under the MIT License. " * 2 + filler, filler + "Released under the MIT Licence. " + filler, "Released under the XYZ License."]
+    found = licenses.find_licenses(rows_of(spark, texts)).orderBy("doc_id").collect()
+    assert [[(m.license, m.coverage) for m in r.licenses] for r in found] == [[("MIT", 1.0)], [("MIT", 0.8)], []]
+    assert found[0].licenses[0].last_word - found[0].licenses[0].first_word == 4
+
+
 def test_url_parts_rules_and_reputation(spark):
     rules = [hosts.UrlRule("com/", "allow"), hosts.UrlRule("b.com/x/", "block")]
     urls = [None, "no host", "http://A.B.com/x/1?q", "http://b.com", "http://ab.com/x/#h", "x://y://z/p", "ftp://b.com/x", "http://new.org/1"]
