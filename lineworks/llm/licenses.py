@@ -12,6 +12,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from dataclasses import dataclass
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +22,48 @@ from pyspark.sql import types as T
 
 from lineworks.llm.batches import text_slices, texts_of, words_of
 
-# Notices in common use, by SPDX identifier.  Starred words tell a license from others with much the
-# same notice and must be there.
+# Notices and standard headers in common use, by SPDX identifier.  Starred words tell a license from
+# others with much the same notice and must be there.  Full texts lie in the folder ``license_texts``.
+GNU_HEADER = (
+    "{0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1} as published by "
+    "the Free Software Foundation; either version *{2}* of the License, or (at your option) any later version."
+)
 NOTICES = {
-    "Apache-2.0": "Licensed under the *Apache* License, Version *2.0*.",
-    "CC-BY-NC-4.0": "Licensed under *CC* *BY-NC* *4.0*.",
-    "GPL-3.0": "This work is licensed under the GNU *General* Public License, version *3*.",
-    "MIT": "Released under the *MIT* License.",
+    "Apache-2.0": [
+        "Licensed under the *Apache* License, Version *2.0*.",
+        "Licensed under the *Apache* License, Version *2.0* (the \"License\"); you may not use this file except in compliance "
+        "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+    ],
+    "BSD-2-Clause": ["Released under the *BSD* *2-Clause* License."],
+    "BSD-3-Clause": ["Released under the *BSD* *3-Clause* License."],
+    "LicenseRef-BSD": ["Released under the *BSD* License."],
+    "LicenseRef-All-Rights-Reserved": ["*All* *rights* *reserved*."],
+    "MIT": ["Released under the *MIT* License."],
+    "MPL-2.0": [
+        "Licensed under the *Mozilla* Public License, Version *2.0*.",
+        "Released under the *MPL* *2.0*.",
+        "This Source Code Form is subject to the terms of the *Mozilla* Public License, v. *2.0*. If a copy of the MPL was "
+        "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    ],
 }
+for _name, _title, _versions in (
+    ("GPL", "*General* Public License", ("2", "3")),
+    ("LGPL", "*Lesser* General Public License", ("2.1", "3")),
+    ("AGPL", "*Affero* General Public License", ("3",)),
+):
+    for _version in _versions:
+        NOTICES[f"{_name}-{_version if '.' in _version else _version + '.0'}"] = [
+            f"This work is licensed under the GNU {_title}, version *{_version}*.", GNU_HEADER.format("This program", _title, _version)
+        ]
+for _short, _long in (
+    ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+):
+    for _version, _kind in (("4.0", "International"), ("3.0", "Unported")):
+        NOTICES[f"CC-{_short}-{_version}"] = [
+            f"Licensed under *CC* *{_short}* *{_version}*.",
+            f"This work is licensed under a Creative Commons *{_long}* *{_version}* {_kind} License.",
+        ]
 LEAST_COVERAGE = 0.8
 EDGES = r"^[^\pL\pN]+|[^\pL\pN]+$"
 STARRED = re.compile(r"\*\w[^*]*\*")
@@ -78,6 +113,14 @@ class Template:
     need: int  # how many words have to be matched
 
 
+def known_texts() -> dict[str, list[str]]:
+    """Notices and full texts of the common licenses."""
+    found = {name: list(texts) for name, texts in NOTICES.items()}
+    for file in (files("lineworks.llm") / "license_texts").iterdir():
+        found.setdefault(file.name.removesuffix(".txt"), []).append(file.read_text(encoding="utf-8"))
+    return found
+
+
 def best_match(text: np.ndarray, template: Template) -> tuple[int, int, int] | None:
     """How many of a template's words a text has in order, and the first and last word of the best stretch.
 
@@ -147,7 +190,7 @@ def find_licenses(docs: DataFrame, notices: dict[str, str | list[str]] | None =
     Documents without a license, and NULL or empty texts, get an empty array.  A column
     ``licenses`` of ``docs`` is replaced.
     """
-    notices = NOTICES if notices is None else notices
+    notices = known_texts() if notices is None else notices
     docs = docs.drop("licenses")
     schema = T.StructType(docs.schema.fields + [T.StructField("licenses", FOUND)])
 

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -152,6 +153,17 @@ def test_license_notices_beside_copies_and_in_other_spelling(spark):
     assert found[0].licenses[0].last_word - found[0].licenses[0].first_word == 4
 
 
+def test_license_texts_and_standard_headers(spark):
+    known = licenses.known_texts()
+    filler = "some other words of the kind " * 50
+    cases = [(name, text.replace("*", "")) for name, texts in known.items() for text in texts]
+    # Made-up files: a license text in a comment, with a holder's name in it.
+    cases.append(("BSD-3-Clause", "\n# ".join(known["BSD-3-Clause"][-1].replace("copyright holder", "Example Company").split("\n"))))
+    cases.append(("MIT", "Copyright (c) 2020 Example Company\n\n * " + "\n * ".join(textwrap.wrap(known["MIT"][-1], 70))))
+    found = licenses.find_licenses(rows_of(spark, [filler + text + "\n" + filler for _, text in cases])).orderBy("doc_id").collect()
+    assert [r.licenses[0].license if r.licenses else None for r in found] == [name for name, _ in cases]
+
+
 def test_url_parts_rules_and_reputation(spark):
     rules = [hosts.UrlRule("com/", "allow"), hosts.UrlRule("b.com/x/", "block")]
     urls = [None, "no host", "http://A.B.com/x/1?q", "http://b.com", "http://ab.com/x/#h", "x://y://z/p", "ftp://b.com/x", "http://new.org/1"]
