@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lineworks.llm import jaccard, mixing, neighbours, packing
 
 
@@ -40,6 +41,14 @@ def test_near_duplicates_match_all_pairs(spark):
     assert jaccard.similar_groups(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    rows = [(None, "a text without an id"), (None, "another text without an id"), (None, None), (4, "the same text"), (4, "the same text"),
+            (3, "The same  text"), (None, "the same text"), (5, "one id for two texts"), (5, "two texts with one id")]
+    docs = spark.createDataFrame([(i, t, "en", "s", 1) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    found = corpus_pipeline.one_of_each_group(spark, docs, "").select("doc_id", "text").collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, [*rows[:3], rows[5], *rows[7:]]))
+
+
 def test_nearest_neighbours_are_exact_in_few_leaves_and_mostly_found_in_many(spark):
     random_numbers = np.random.default_rng(2)
     vectors = (random_numbers.normal(size=(3000, 8)) + random_numbers.integers(0, 5, (3000, 1)) * 4).astype("float32")
