@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineworks.llm import cotraining, hosts, jaccard, language, licenses, mixing, neighbours, packing, quality_rules, toxicity
+from lineworks.llm import bytepairs, centroids, conversations, cotraining, hosts, jaccard, language, licenses, mixing, neighbours, packing, quality_rules, toxicity
 from lineworks.sources import read_table
 
 PAGE_RULES = [
@@ -100,3 +100,37 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = licenses.find_licenses(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     best = F.get("licenses", F.lit(0))
     return found.select("doc_id", best["license"].alias("license"), best["coverage"].alias("coverage"), "licenses")
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``vec_id, cluster, distance, cluster_inertia, inertia, centroid_sha256``: 40 clusters after five rounds."""
+    return centroids.cluster(read_table(spark, tables_dir, "embeddings"))
+
+
+def branched_conversations(lists: DataFrame, family: int = 5, depths: int = 9) -> DataFrame:
+    """Conversations that begin like the first of their family: ``conv_id, turns`` with its first turns put in place.
+
+    A family is ``family`` consecutive ids.  How many turns a conversation takes over, from 0 to
+    ``depths - 1``, follows from its id's checksum; where the first conversation is absent, they are left out.
+    """
+    first = lists.select(F.col("conv_id").alias("first"), F.col("turns").alias("first_turns"))
+    shared = F.pmod(F.crc32(F.col("conv_id").cast("string")), F.lit(depths)).cast("int")
+    begin = F.coalesce(F.slice("first_turns", F.lit(1), shared), F.slice("turns", 1, 0))
+    rest = F.slice("turns", shared + 1, F.greatest(F.size("turns"), F.lit(1)))
+    return lists.join(first, F.col("conv_id") - F.col("conv_id") % family == F.col("first"), "left").select("conv_id", F.concat(begin, rest).alias("turns"))
+
+
+def conversation_trie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per shared prefix of the branched conversations, with its members, leaves and savings."""
+    lists = conversations.turn_lists(read_table(spark, tables_dir, "conversations"))
+    return conversations.prefix_trie(branched_conversations(conversations.materialize(lists)))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``doc_id, n_tokens, ids_sha256, decoded_sha256``: digests of every text's byte-level token ids and of what they decode to."""
+    vocabulary = bytepairs.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    coded = bytepairs.decode(bytepairs.encode(read_table(spark, tables_dir, "documents").select("doc_id", "text"), vocabulary), vocabulary)
+    return coded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
