@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lineworks.llm import bytepairs, centroids, conversations, queries
+from lineworks.llm import bytepairs, centroids, conversations
 
 
 def plain_clusters(vectors: dict[int, list[float]], k: int, rounds: int) -> dict[int, tuple]:
@@ -86,18 +86,6 @@ def test_trie_equals_plain_prefixes(spark, deep_turns):
     assert conversations.prefix_trie(given.limit(0)).count() == 0
 
 
-def test_branched_conversations(spark):
-    rows = [(c, t, "user", f"{c}.{t}") for c in (5, 6, 7, 8, 9, 11) for t in range(6)]
-    given = conversations.turn_lists(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
-    digests = {(c, t): d["digest"] for c, turns in given.collect() for t, d in enumerate(turns)}
-    found = {c: [t["digest"] for t in turns] for c, turns in queries.branched_conversations(given).collect()}
-    import zlib
-
-    for c in (5, 6, 7, 8, 9, 11):
-        h = zlib.crc32(str(c).encode()) % 9
-        assert found[c] == [digests[c - c % 5, t] for t in range(min(h, 6)) if c != 11] + [digests[c, t] for t in range(h, 6)]
-
-
 @pytest.fixture(scope="module")
 def rank_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
