@@ -24,11 +24,15 @@ from pyspark.sql import SparkSession
 PLAN_MODULES = [
     "lineworks.plans.archive",
     "lineworks.plans.campaigns",
+    "lineworks.plans.campaign_tables",
+    "lineworks.plans.partners",
     "lineworks.plans.success_model",
     "lineworks.plans.baskets",
     "lineworks.plans.texts",
     "lineworks.plans.keyed",
     "lineworks.plans.visits",
+    "lineworks.plans.visitors",
+    "lineworks.plans.sales",
     "lineworks.plans.categories",
     "lineworks.plans.links",
     "lineworks.streaming.queries",

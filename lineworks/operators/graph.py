@@ -1,7 +1,7 @@
 """Iterative graph and tree operators.
 
-Each round is a set of joins over DataFrames whose lineage is cut with
-``checkpoint()`` into the session's checkpoint folder, so a lost executor
+Each round is a set of joins over DataFrames whose lineage is cut by storing
+them in the session's checkpoint folder, so a lost executor
 recomputes at most one round and plans stay shallow.  The driver only loops
 over rounds and reads one count per round.
 """
@@ -13,7 +13,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lineworks.operators.joins import write_bucketed
 from lineworks.session import materialize as _cut
+from lineworks.session import scratch_path, stored
+
+
+LINK_SALTS = 4
+
+
+def stored_links(edges: DataFrame, src: str, dst: str) -> DataFrame:
+    """Distinct edges ``_s, _d`` without self-links, stored in buckets that joins read as they are.
+
+    Buckets follow the source and a salt from the target, so a hub's edges fill several.
+    """
+    spark = edges.sparkSession
+    links = edges.select(F.col(src).alias("_s"), F.col(dst).alias("_d")).where("_s != _d").distinct()
+    links = links.withColumn("_salt", F.pmod(F.xxhash64("_d"), F.lit(LINK_SALTS)).cast("int"))
+    return write_bucketed(links, ["_s", "_salt"], int(spark.conf.get("spark.sql.shuffle.partitions")), scratch_path(spark, "links"))
+
+
+def follow(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``nodes`` joined with the links that leave them; only ``nodes`` (one row each) are shuffled."""
+    salts = F.explode(F.sequence(F.lit(0), F.lit(LINK_SALTS - 1)))
+    return links.join(nodes.withColumnRenamed("node", "_s").withColumn("_salt", salts), ["_s", "_salt"])
 
 
 def bfs(
@@ -29,65 +51,49 @@ def bfs(
     (typed like ``src``).  Repeated edges and self-links do not
     matter; unreachable nodes are left out.  Each round joins the frontier
     with the edges, keeps targets not yet visited and stops when the frontier
-    is empty or ``max_depth`` is reached.  The edges are stored once,
-    partitioned by source, so a round shuffles the frontier alone.
+    is empty or ``max_depth`` is reached.  The edges are stored once in
+    buckets (:func:`stored_links`), so no round shuffles them.
     """
     if not isinstance(sources, DataFrame):
         node_type = edges.schema[src].dataType.simpleString()
         sources = edges.sparkSession.createDataFrame([(n,) for n in sources], f"node {node_type}")
-    adj = _cut(
-        edges.select(F.col(src).alias("_s"), F.col(dst).alias("_d"))
-        .where(F.col("_s") != F.col("_d"))
-        .distinct()
-        .repartition(int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_s")
-    )
-    frontier = _cut(sources.select("node").where(F.col("node").isNotNull()).distinct())
-    found = [frontier.withColumn("distance", F.lit(0))]
-    visited = frontier
-    depth, size = 0, frontier.count()
-    while size > 0 and (max_depth is None or depth < max_depth):
-        reached = frontier.join(adj, frontier["node"] == adj["_s"]).select(F.col("_d").alias("node")).distinct()
-        frontier = _cut(reached.join(visited, "node", "left_anti"))
-        depth, size = depth + 1, frontier.count()
-        found.append(frontier.withColumn("distance", F.lit(depth)))
-        visited = visited.unionByName(frontier)
+    links = stored_links(edges, src, dst)
+    found = _cut(sources.select("node", F.lit(0).alias("distance")).where("node is not null").distinct())
+    rounds, depth = [found], 0
+    while (max_depth is None or depth < max_depth) and not rounds[-1].isEmpty():
+        reached = follow(rounds[-1].select("node"), links).select(F.col("_d").alias("node")).distinct()
+        depth += 1
+        rounds.append(_cut(reached.join(found, "node", "left_anti").withColumn("distance", F.lit(depth))))
+        found = found.unionByName(rounds[-1])
         if depth % 8 == 0:
-            visited = _cut(visited)
-    out = found[0]
-    for part in found[1:]:
-        out = out.unionByName(part)
-    return out.select("node", F.col("distance").cast("int").alias("distance"))
+            found = _cut(found)
+    return found.select("node", "distance")
 
 
-def ancestor_pairs(nodes: DataFrame, node: str = "node", parent: str = "parent") -> DataFrame:
-    """``node, ancestor``: every node above each node, at any distance, distinct.
+def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
+    """``node, rank`` for every node of the edges; ranks add up to 1.
 
-    Only links to parents that are themselves rows are followed.  Built by
-    pointer doubling: round k adds the ancestors of each node's 2^k-th
-    ancestor, so a tree of depth D needs about log2(D) + 1 rounds.  Cycles
-    end when a round adds no new pair; nodes on a cycle then list themselves.
+    A node passes ``damping`` of its rank on, in equal parts to the distinct other nodes that it links to,
+    or to all nodes if there are none; the rest is shared by all.  Each round passes ranks on once, with
+    partial sums before the shuffle.  Rounds end when no rank changes by more than ``tolerance``
+    of what every node gets anyway, ``(1 - damping) / n``: then each rank is within the
+    share ``tolerance`` of the exact solution, however small it is.
     """
-    rows = nodes.select(F.col(node).alias("_n")).distinct()
-    links = nodes.select(F.col(node).alias("node"), F.col(parent).alias("ancestor")).where(
-        F.col("ancestor").isNotNull()
-    )
-    links = links.join(rows, links["ancestor"] == rows["_n"], "left_semi").distinct()
-    closure = _cut(links)
-    jump = closure
-    size = closure.count()
-    while True:
-        via = jump.select(F.col("node").alias("_x"), F.col("ancestor").alias("_y"))
-        step = via.join(closure, via["_y"] == closure["node"]).select(F.col("_x").alias("node"), "ancestor")
-        grown = _cut(closure.unionByName(step).distinct())
-        new_size = grown.count()
-        if new_size == size:
-            return grown
-        j = jump.select(F.col("node").alias("_x"), F.col("ancestor").alias("_y"))
-        jump = _cut(
-            j.join(jump, j["_y"] == jump["node"]).select(F.col("_x").alias("node"), F.col("ancestor"))
-            .distinct()
-        )
-        closure, size = grown, new_size
+    links = stored_links(edges, src, dst)
+    degrees = links.groupBy(F.col("_s").alias("node")).agg(F.count("*").alias("degree"))
+    nodes = edges.select(F.explode(F.array(src, dst)).alias("node"), F.lit(0).cast("long").alias("degree")).where("node is not null").distinct()
+    nodes = stored(nodes.unionByName(degrees).groupBy("node").agg(F.max("degree").alias("degree")))
+    n, idle = nodes.agg(F.count("*"), F.count_if(F.col("degree") == 0)).first()
+    state, lost, change = nodes.select("node", "degree", F.lit(1 / max(n, 1)).alias("rank")), idle / max(n, 1), 1.0
+    while n and change > tolerance * (1 - damping) / n:
+        passed = follow(state.where("degree > 0").select("node", (F.col("rank") / F.col("degree")).alias("part")), links)
+        parts = passed.select(F.col("_d").alias("node"), "part", F.lit(0).cast("long").alias("degree"), F.lit(0.0).alias("before"))
+        own = state.select("node", F.lit(0.0).alias("part"), "degree", F.col("rank").alias("before"))
+        sums = parts.unionByName(own).groupBy("node").agg(F.sum("part").alias("part"), F.max("degree").alias("degree"), F.max("before").alias("before"))
+        rank = F.lit((1 - damping + damping * lost) / n) + damping * F.col("part")
+        state = stored(sums.select("node", "degree", "before", rank.alias("rank")))
+        change, lost = state.agg(F.max(F.abs(F.col("rank") - F.col("before"))), F.sum(F.when(F.col("degree") == 0, F.col("rank")).otherwise(0.0))).first()
+    return state.select("node", "rank")
 
 
 def tree_depth(nodes: DataFrame, node: str = "node", parent: str = "parent") -> DataFrame:
@@ -113,12 +119,6 @@ def tree_depth(nodes: DataFrame, node: str = "node", parent: str = "parent") ->
     return nodes.select(F.col(node).alias("node")).join(found, "node", "left")
 
 
-def _descendant_flags(nodes: DataFrame, node: str, parent: str, flag: str) -> DataFrame:
-    own = nodes.select(F.col(node).alias("node"), F.coalesce(F.col(flag), F.lit(False)).alias("_own"))
-    pairs = ancestor_pairs(nodes, node, parent).where(F.col("node") != F.col("ancestor"))
-    return pairs.join(own, "node")
-
-
 def propagate_availability(
     nodes: DataFrame, node: str = "node", parent: str = "parent", flag: str = "available"
 ) -> DataFrame:
@@ -143,13 +143,60 @@ def propagate_availability(
     return nodes.select(F.col(node).alias("node")).join(found, "node")
 
 
+def _with_descendants(state: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add up ``n`` and ``n_available`` over each node and all below it, for ``node, up, n, n_available``.
+
+    After round k a node holds the sums of all nodes less than 2^k steps below it and points to its
+    ancestor 2^k steps up.  Returns the sums and the nodes still pointing up, whose chains never end.
+    """
+    for _ in range(state.count().bit_length()):
+        if state.where("up is not null").isEmpty():
+            break
+        below = state.where("up is not null").groupBy(F.col("up").alias("node")).agg(F.sum("n").alias("_n"), F.sum("n_available").alias("_available"))
+        above = state.select(F.col("node").alias("up"), F.col("up").alias("_up"))
+        joined = state.join(below, "node", "left").join(above, "up", "left")
+        state = stored(joined.select(
+            "node", F.col("_up").alias("up"), (F.col("n") + F.coalesce("_n", F.lit(0))).alias("n"),
+            (F.col("n_available") + F.coalesce("_available", F.lit(0))).alias("n_available"),
+        ))
+    return state, state.where("up is not null")
+
+
+def _cycle_names(cycle: DataFrame) -> DataFrame:
+    """``node, cycle``: the smallest node on each node's cycle, for ``node, up`` rows that form cycles."""
+    state = stored(cycle.select("node", "up", F.least("node", "up").alias("cycle")))
+    for _ in range(state.count().bit_length()):
+        above = state.select(F.col("node").alias("up"), F.col("up").alias("_up"), F.col("cycle").alias("_cycle"))
+        state = stored(state.join(above, "up").select("node", F.col("_up").alias("up"), F.least("cycle", "_cycle").alias("cycle")))
+    return state.select("node", "cycle")
+
+
 def subtree_counts(nodes: DataFrame, node: str = "node", parent: str = "parent", flag: str = "available") -> DataFrame:
-    """``node, n_below, n_available_below`` for every row (itself excluded)."""
-    agg = _descendant_flags(nodes, node, parent, flag).groupBy(F.col("ancestor").alias("node")).agg(
-        F.count(F.lit(1)).alias("n_below"), F.count_if("_own").alias("n_available_below")
-    )
-    return nodes.select(F.col(node).alias("node")).join(agg, "node", "left").select(
-        "node",
-        F.coalesce("n_below", F.lit(0)).cast("long").alias("n_below"),
-        F.coalesce("n_available_below", F.lit(0)).cast("long").alias("n_available_below"),
+    """``node, n_below, n_available_below`` for every row: the nodes below it, itself excluded.
+
+    A node has one parent; links to parents that are no rows lead nowhere, and NULL flags count as not
+    available.  Nodes on a cycle are below each other.  There is one row per node in every round, and
+    about log2(depth) rounds.
+    """
+    own = F.coalesce(F.col(flag), F.lit(False)).cast("long")
+    rows = nodes.groupBy(F.col(node).alias("node")).agg(F.max(parent).alias("up"), F.max(own).alias("own"))
+    known = nodes.select(F.col(node).alias("up"), F.lit(True).alias("_known")).distinct()
+    rows = rows.join(known, "up", "left").select("node", F.when(F.col("_known"), F.col("up")).alias("up"), "own")
+    rows = stored(rows)
+    start = rows.select("node", "up", F.lit(1).cast("long").alias("n"), F.col("own").alias("n_available"))
+    sums, endless = _with_descendants(start)
+    if not endless.isEmpty():
+        # Chains without an end lead into cycles, and by now point at the nodes on them.
+        on_cycle = endless.select(F.col("up").alias("node")).distinct()
+        cycles = stored(_cycle_names(rows.join(on_cycle, "node", "left_semi")))
+        cut = start.join(cycles, "node", "left").withColumn("up", F.when(F.col("cycle").isNull(), F.col("up")))
+        sums, _ = _with_descendants(stored(cut.select("node", "up", "n", "n_available")))
+        whole = sums.join(cycles, "node").groupBy("cycle").agg(F.sum("n").alias("_n"), F.sum("n_available").alias("_available"))
+        sums = sums.join(cycles.join(whole, "cycle"), "node", "left").select(
+            "node", F.coalesce("_n", "n").alias("n"), F.coalesce("_available", "n_available").alias("n_available")
+        )
+    counts = sums.join(rows.select("node", "own"), "node")
+    counts = counts.select("node", (F.col("n") - 1).alias("n_below"), (F.col("n_available") - F.col("own")).alias("n_available_below"))
+    return nodes.select(F.col(node).alias("node")).join(counts, "node", "left").select(
+        "node", F.coalesce("n_below", F.lit(0)).alias("n_below"), F.coalesce("n_available_below", F.lit(0)).alias("n_available_below")
     )

@@ -22,14 +22,14 @@ def join_inner(left: DataFrame, right: DataFrame, key: str = "key", value: str =
     return joined.select(F.col("_k").alias(key), F.concat(F.col("_lv"), F.lit(sep), F.col("_rv")).alias(value))
 
 
-def write_bucketed(
-    df: DataFrame, table: str, keys: str | list[str], buckets: int, path: str, sort: bool = True
-) -> DataFrame:
-    """Store ``df`` as a catalog table bucketed (and sorted) by ``keys`` at ``path``.
+def write_bucketed(df: DataFrame, keys: str | list[str], buckets: int, path: str, sort: bool = True) -> DataFrame:
+    """Store ``df`` at ``path``, bucketed (and sorted) by ``keys``, and return the stored rows.
 
-    Returns the stored table.  Two tables bucketed alike on the join keys join
-    without an exchange on either side.
+    Two tables bucketed alike on the join keys join without an exchange on either side.  Spark
+    writes buckets through a catalog entry; it is dropped again, while the files and what
+    is known about their buckets stay with the returned DataFrame.
     """
+    table = f"bucketed_{uuid.uuid4().hex}"
     cols = [keys] if isinstance(keys, str) else list(keys)
     # One task writes each bucket, so a table has as many files as buckets.
     df = df.repartition(buckets, *cols)
@@ -37,7 +37,10 @@ def write_bucketed(
     if sort:
         writer = writer.sortBy(*cols)
     writer.saveAsTable(table)
-    return df.sparkSession.table(table)
+    stored = df.sparkSession.table(table)
+    stored.schema  # resolves the table while its entry exists
+    df.sparkSession.sql(f"DROP TABLE {table}")
+    return stored
 
 
 def join_bucketed(
@@ -64,14 +67,13 @@ def join_bucketed(
     by ``(key, salt)``: the hot key spreads over up to ``salts`` buckets at
     the cost of storing ``left`` ``salts`` times.  The rows joined are the same.
     """
-    tag = uuid.uuid4().hex[:10]
     l_rows, r_rows, cols = left.select(key, value), right.select(key, value), [key]
     if salts > 1:
         l_rows = l_rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         r_rows = r_rows.withColumn("_salt", F.pmod(F.xxhash64(key, value), F.lit(salts)).cast("int"))
         cols = [key, "_salt"]
-    lt = write_bucketed(l_rows, f"bucketed_left_{tag}", cols, buckets, f"{folder}/left")
-    rt = write_bucketed(r_rows, f"bucketed_right_{tag}", cols, buckets, f"{folder}/right")
+    lt = write_bucketed(l_rows, cols, buckets, f"{folder}/left")
+    rt = write_bucketed(r_rows, cols, buckets, f"{folder}/right")
     l = lt.select(*cols, F.col(value).alias("_lv")).hint("merge")
     r = rt.select(*cols, F.col(value).alias("_rv"))
     return l.join(r, cols).select(key, F.concat(F.col("_lv"), F.lit(sep), F.col("_rv")).alias(value))

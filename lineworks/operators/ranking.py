@@ -77,25 +77,19 @@ def secondary_sort(
     may hold more than 2^31 rows), and rows equal in ``key`` and ``order``
     are interchangeable.
     """
-    n = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    n = int(n)
-    sort_cols = [key, *order]
+    n = int(partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Range bounds come from sampling; storing the partitioned rows once makes
     # the numbering and the slice summary below read the same partitions.
-    ranged = materialize(df.repartitionByRange(n, *sort_cols).withColumn("_part", F.spark_partition_id()))
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part", key).orderBy(*order))
-    )
-    slices = local.groupBy("_part", key).agg(F.count(F.lit(1)).alias("_n"))
-    before = slices.withColumn(
-        "_before",
-        F.coalesce(
-            F.sum("_n").over(
-                Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).select(F.col("_part").alias("_bpart"), F.col(key).alias("_bkey"), "_before")
-    same_slice = (local["_part"] == before["_bpart"]) & local[key].eqNullSafe(before["_bkey"])
+    ranged = materialize(df.repartitionByRange(n, key, *order).withColumn("_part", F.spark_partition_id()))
+    return number_in_parts(ranged, "_part", key, order, name).drop("_part")
+
+
+def number_in_parts(ranged: DataFrame, part: str, key: str, order: Sequence[str], name: str = "seq") -> DataFrame:
+    """Number each ``key``'s rows in ``order`` over parts that follow each other in that order (see :func:`secondary_sort`)."""
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy(part, key).orderBy(*order)))
+    slices = ranged.groupBy(part, key).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(key).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    before = slices.select(F.col(part).alias("_bpart"), F.col(key).alias("_bkey"), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    same_slice = (local[part] == before["_bpart"]) & local[key].eqNullSafe(before["_bkey"])
     numbered = local.join(before, same_slice).withColumn(name, F.col("_local").cast("long") + F.col("_before"))
-    return numbered.drop("_part", "_local", "_before", "_bpart", "_bkey")
+    return numbered.drop("_local", "_before", "_bpart", "_bkey")

@@ -5,7 +5,7 @@ Each ``basket_lines`` row is one basket, ``customer:[product,product,...]``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lineworks.functions.records import basket_record
@@ -97,6 +97,26 @@ def also_bought_top_n(spark: SparkSession, tables_dir: str, n: int = 5) -> DataF
     return top_n_per_group(also_bought_pairs(spark, tables_dir), "item", "n", n)
 
 
+def recommendations(owned: DataFrame, companions: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` best products for each customer: ``customer, product, score, rank``.
+
+    ``owned`` holds distinct ``customer, product`` pairs, ``companions`` rows ``item, other, n``.  A
+    product's score is the sum of ``n`` over the customer's products that have it as companion; what
+    the customer owns is left out, and equal scores are ordered by product.  Scores are added up inside
+    each task before customers meet, and only a task's best ``k`` per customer are ranked.
+    """
+    scores = owned.join(companions, F.col("product") == F.col("item")).groupBy("customer", F.col("other").alias("product")).agg(F.sum("n").alias("score"))
+    best = Window.partitionBy("customer").orderBy(F.desc("score"), "product")
+    new = scores.join(owned, ["customer", "product"], "left_anti")
+    return new.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+
+
+def customer_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten products for each customer that they have not bought, from what is often bought with theirs."""
+    owned = distinct_customer_product_pairs(spark, tables_dir).where("product != ''")
+    return recommendations(owned, also_bought_top_n(spark, tables_dir).select("item", "other", "n"))
+
+
 _PARSED = """
 WITH p AS (
   SELECT line_id, line, strpos(line, ':') AS c1 FROM basket_lines),
@@ -167,3 +187,14 @@ SELECT p.item, p.other, p.n, p.n / t.g AS support, p.n / pi.c AS confidence,
        p.n * t.g / (pi.c * po.c) AS lift
 FROM pairs p JOIN per pi ON pi.product = p.item JOIN per po ON po.product = p.other, total t
 """
+
+CUSTOMER_RECOMMENDATIONS_SQL = _PARSED + """
+, b AS (SELECT DISTINCT line_id, product FROM items WHERE product <> ''),
+pairs AS (SELECT x.product AS item, y.product AS other, count(*) AS n
+  FROM b x JOIN b y ON x.line_id = y.line_id AND x.product <> y.product GROUP BY 1, 2),
+near AS (SELECT * FROM pairs QUALIFY dense_rank() OVER (PARTITION BY item ORDER BY n DESC) <= 5),
+owned AS (SELECT DISTINCT customer, product FROM items WHERE product <> ''),
+scores AS (SELECT customer, other AS product, CAST(sum(n) AS BIGINT) AS score FROM owned JOIN near ON item = product GROUP BY 1, 2)
+SELECT customer, product, score, CAST(row_number() OVER (PARTITION BY customer ORDER BY score DESC, product) AS INTEGER) AS rank
+FROM scores ANTI JOIN owned USING (customer, product) QUALIFY rank <= 10
+"""

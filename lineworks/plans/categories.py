@@ -1,8 +1,8 @@
 """Category tree: availability propagation, depth and subtree sizes.
 
 ``category_nodes`` lists each node with its parent and its own availability.
-All three queries derive from one ancestor relation built by pointer
-doubling (a few checkpointed join rounds), so they work for any depth and
+All three queries look twice as many steps up the tree in every round, with one
+row per node (a few stored join rounds), so they work for any depth and
 stay correct when a chain breaks or loops.
 """
 

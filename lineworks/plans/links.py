@@ -1,4 +1,4 @@
-"""Member link graph: breadth-first distances and out-degrees.
+"""Member link graph: breadth-first distances, influence and out-degrees.
 
 ``link_edges`` holds directed links ``src -> dst``; repeated links and
 self-links carry no extra meaning.  A few hub members link to and from
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineworks.operators.graph import bfs
+from lineworks.operators.graph import bfs, pagerank
 from lineworks.operators.ranking import top_k
 from lineworks.sources.files import read_table
 
@@ -46,6 +46,11 @@ def bfs_distance_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distances(spark, tables_dir).groupBy("distance").agg(F.count(F.lit(1)).alias("n_nodes"))
 
 
+def member_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``node, rank``: influence of every member, by PageRank over the distinct links between them."""
+    return pagerank(link_edges(spark, tables_dir))
+
+
 def top_out_degree_nodes(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` members linking to the most distinct other members."""
     edges = link_edges(spark, tables_dir).where(F.col("src") != F.col("dst"))

@@ -8,13 +8,14 @@ sending one key's rows to one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lineworks.operators.aggregates import distinct_count_by_key, earliest_by
 from lineworks.operators.baskets import also_bought
-from lineworks.operators.ranking import secondary_sort
+from lineworks.operators.ranking import number_in_parts, secondary_sort
 from lineworks.operators.sketches import approx_distinct
+from lineworks.session import scratch_path
 from lineworks.sources.files import read_table, write_table
 
 EVENT_COLUMNS = ["event_id", "user_id", "ts", "received_at", "event_type", "item", "session_id", "value", "props"]
@@ -34,22 +35,46 @@ def user_event_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = visit_events(spark, tables_dir).select("user_id", "event_id", "ts", "received_at")
     rows = rows.where(F.col("user_id").isNotNull())
     numbered = secondary_sort(rows, "user_id", ["ts", "event_id", "received_at"], "seq")
-    return numbered.select("user_id", F.col("seq").cast("int").alias("seq"), "event_id", "ts", "received_at")
+    return numbered.select("user_id", "seq", "event_id", "ts", "received_at")
 
 
-def write_user_event_files(spark: SparkSession, tables_dir: str, out: str, files: int = 16) -> None:
-    """File form of the secondary sort: known visitors' events in ``files`` sorted files.
+EVENT_ORDER = ["ts", "event_id", "received_at"]
 
-    Rows are range-partitioned on (user_id, ts, event_id, received_at) and
-    sorted within each file, so reading the files in part order gives every
-    visitor's events together and in time order.  The sampled ranges split a
-    heavy visitor over several consecutive files instead of one task.
+
+def write_user_event_files(spark: SparkSession, tables_dir: str, out: str, rows_per_file: int = 1_000_000) -> None:
+    """Write known visitors' events to files sorted by visitor and time, inside each file and from file to file.
+
+    There is one file for about ``rows_per_file`` events, so their number grows with the feed.  The
+    rows are split at sampled bounds of (visitor, time), so a heavy visitor continues over several files
+    instead of filling one task.  Fails if ``out`` exists.
     """
-    rows = visit_events(spark, tables_dir).where(F.col("user_id").isNotNull())
-    order = ["user_id", "ts", "event_id", "received_at"]
+    rows = visit_events(spark, tables_dir).where(F.col("user_id").isNotNull()).select(*EVENT_COLUMNS)
+    files = -(-rows.count() // rows_per_file) or 1
+    order = ["user_id", *EVENT_ORDER]
     rows.repartitionByRange(files, *order).sortWithinPartitions(*order).write.mode("errorifexists").parquet(out)
 
 
+def read_user_event_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The events of :func:`write_user_event_files` with ``file_no`` and each visitor's event number ``seq``.
+
+    Files are numbered from 1 in the order of their names, which is that of their rows.
+    """
+    rows = spark.read.parquet(folder).withColumn("_name", F.col("_metadata.file_name"))
+    # Names begin with the number of the task that wrote them, padded to five digits or longer.
+    task = F.regexp_extract("_name", r"^part-(\d+)", 1).cast("long")
+    names = rows.select("_name").distinct().withColumn("file_no", F.row_number().over(Window.orderBy(task, "_name")))
+    rows = rows.join(names, "_name").drop("_name")
+    return number_in_parts(rows, "file_no", "user_id", EVENT_ORDER)
+
+
+def user_event_files(spark: SparkSession, tables_dir: str, rows_per_file: int = 1_000_000) -> DataFrame:
+    """Every known visitor's events, read back from sorted files with their number and file number."""
+    out = scratch_path(spark, "user-events")
+    write_user_event_files(spark, tables_dir, out, rows_per_file)
+    events = read_user_event_files(spark, out)
+    return events.select("user_id", "seq", "event_id", "ts", "received_at", "event_type", "item", "session_id", "value", "props", "file_no")
+
+
 def distinct_users_per_item(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``item, n_users``: distinct known visitors with any event on the product."""
     rows = visit_events(spark, tables_dir).where(F.col("item").isNotNull())
@@ -101,7 +126,7 @@ def session_also_bought(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 USER_EVENT_SEQUENCE_SQL = """
-SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY ts, event_id, received_at) AS INTEGER) AS seq,
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY ts, event_id, received_at) AS seq,
        event_id, ts, received_at
 FROM visit_events WHERE user_id IS NOT NULL
 """

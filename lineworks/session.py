@@ -75,3 +75,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str = "stored") -> DataFrame:
+    """Write ``df`` once as Parquet below the checkpoint root and continue from the files.
+
+    Like :func:`materialize`, but ``df`` is computed in a single pass, and neither its plan nor its
+    rows stay in memory: the right way to end each round of a loop.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

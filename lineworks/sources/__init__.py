@@ -1,6 +1,7 @@
 """Readers and writers: text lines, keyed lines, CSV exports, Parquet tables."""
 
 from lineworks.sources.files import (
+    name_fields,
     read_delimited,
     read_documents,
     read_key_value,
@@ -12,6 +13,7 @@ from lineworks.sources.files import (
 )
 
 __all__ = [
+    "name_fields",
     "read_delimited",
     "read_documents",
     "read_key_value",

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from lineworks.sources.files import read_optional
+
 
 def parquet_stream(
     spark: SparkSession,
@@ -69,14 +70,6 @@ def batch_partition_sink(out: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_optional(spark: SparkSession, path: str) -> DataFrame | None:
-    """Read a Parquet folder, or None if nothing was written there yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def latest_rows(spark: SparkSession, out: str, keys: Sequence[str]) -> DataFrame:
     """The current table of an update-mode job: the newest row per key over all batches."""
     rows = spark.read.parquet(out)

@@ -212,7 +212,7 @@ def test_user_event_files_are_grouped_and_sorted(spark, sf001, scratch):
     import pyarrow.parquet as pq
 
     out = os.path.join(scratch, "user_files")
-    visits.write_user_event_files(spark, sf001, out, files=4)
+    visits.write_user_event_files(spark, sf001, out, rows_per_file=5_000)
     keys = []
     for path in sorted(glob.glob(os.path.join(out, "part-*.parquet"))):
         t = pq.read_table(path, columns=["user_id", "ts", "event_id", "received_at"]).to_pylist()
