@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -21,27 +22,71 @@ from lineworks.llm.batches import text_slices, texts_of, words_of
 from lineworks.llm.sampling import bounded_sample
 from lineworks.llm.textfeatures import LinearModel, hashed_features, linear_scores, probability
 
-FACTS = 112  # slots: 64 for sources, 16 for languages, 32 for lengths by power of two
+LISTED = 256  # sources, and languages, with a slot of their own
 SURE = 0.95
 KEEP_FROM = 0.5
 
 
+@dataclass
+class Facts:
+    """Slots for what is known of a document: one for each listed source and language, and for lengths by power of two."""
+
+    sources: list[str]
+    langs: list[str]
+
+    @property
+    def width(self) -> int:
+        return len(self.sources) + len(self.langs) + 2 + 32
+
+    def slots(self, batch: pa.RecordBatch) -> np.ndarray:
+        """Three slots for every row; NULL and unlisted values share the last slot of their kind."""
+        found, start = [], 0
+        for name, listed in (("source", self.sources), ("lang", self.langs)):
+            place = pc.index_in(batch.column(name).cast(pa.string()), value_set=pa.array(listed, pa.string()))
+            found.append(start + place.fill_null(len(listed)).to_numpy(zero_copy_only=False))
+            start += len(listed) + 1
+        length = pc.utf8_length(texts_of(batch)).to_numpy(zero_copy_only=False) + 1
+        return np.column_stack([*found, start + np.minimum(np.log2(length).astype(np.int64), 31)])
+
+
 @dataclass
 class CoTrainedModel:
     text: LinearModel
+    about: Facts
     facts: LinearModel
     weights: np.ndarray  # of the two log-odds
     offset: float
 
 
-def fact_slots() -> Column:
-    """The slots that a document's source, language and length fall in."""
-    length = F.coalesce(F.length("text"), F.lit(0)) + 1
-    return F.array(
-        F.pmod(F.xxhash64("source"), F.lit(64)).cast("int"),
-        (F.pmod(F.xxhash64("lang"), F.lit(16)) + 64).cast("int"),
-        (F.least(F.floor(F.log2(length)), F.lit(31)) + 80).cast("int"),
-    )
+def _commonest(rows: DataFrame, name: str) -> list[str]:
+    counts = rows.where(F.col(name).isNotNull()).groupBy(F.col(name).cast("string").alias("value")).count()
+    return sorted(r.value for r in counts.orderBy(F.desc("count"), "value").limit(LISTED).collect())
+
+
+def _with_facts(rows: DataFrame, about: Facts) -> DataFrame:
+    schema = T.StructType([*rows.schema.fields, T.StructField("facts", T.ArrayType(T.DoubleType()))])
+
+    def run(batches):
+        for batch in batches:
+            marks = np.zeros((batch.num_rows, about.width))
+            np.put_along_axis(marks, about.slots(batch), 1.0, axis=1)
+            lists = pa.ListArray.from_arrays(np.arange(batch.num_rows + 1, dtype=np.int32) * about.width, marks.ravel())
+            yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=schema.fieldNames())
+
+    return rows.mapInArrow(run, schema)
+
+
+def training_documents(docs: DataFrame, labels: DataFrame, per_class: int, unlabelled: int) -> DataFrame:
+    """About ``per_class`` documents of either quality and ``unlabelled`` without a label, with their texts.
+
+    The ids are chosen first.  They are few enough to broadcast, so texts are read once and never shuffled.
+    """
+    known = bounded_sample(labels, "quality", per_class, "doc_id")
+    spare = bounded_sample(docs.select("doc_id", F.lit(1).alias("kind")), "kind", 2 * unlabelled, "doc_id").select("doc_id").distinct()
+    labelled = labels.join(F.broadcast(spare), "doc_id").select("doc_id")
+    spare = spare.join(F.broadcast(labelled), "doc_id", "left_anti").limit(unlabelled)
+    ids = known.select("doc_id", "quality").unionByName(spare.withColumn("quality", F.lit(None).cast("double")))
+    return docs.select("doc_id", "text", "lang", "source").join(F.broadcast(ids), "doc_id")
 
 
 def _trained(rows: DataFrame, view: str, label: str) -> tuple[DataFrame, LinearModel]:
@@ -59,22 +104,22 @@ def _taught(view: str) -> Column:
     return F.coalesce(F.when(F.col("part") > 0, F.col("quality")), F.when((F.col("part") > 0) & (F.abs(odds) > limit), (odds > 0).cast("double")))
 
 
-def fit(docs: DataFrame, labels: DataFrame, per_class: int = 1_500, unlabelled: int = 3_000, rounds: int = 2) -> CoTrainedModel | None:
+def fit(docs: DataFrame, labels: DataFrame, per_class: int = 1_500, unlabelled: int = 1_500, rounds: int = 3) -> CoTrainedModel | None:
     """Learn from ``doc_id, quality`` labels and the documents they belong to.
 
     The training rows are bounded: about ``per_class`` documents of either quality and
     ``unlabelled`` without a label, whole texts.  A quarter of the labelled ones is kept back to
-    calibrate the combination.  Without labels of both kinds there is nothing to learn: None.
+    calibrate the combination.  Between two of the ``rounds``, either classifier hands the labels of which it
+    is sure to the other.  Without labels of both kinds there is nothing to learn: None.
     """
     labels = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").cast("double").alias("quality"))
-    joined = docs.select("doc_id", "text", "lang", "source").join(labels, "doc_id", "left")
-    kind = F.coalesce(F.col("quality").cast("int"), F.lit(2))
-    chosen = bounded_sample(joined.withColumn("kind", kind), "kind", max(per_class, unlabelled // 2), "doc_id")
+    chosen = training_documents(docs, labels, per_class, unlabelled)
     part = F.when(F.col("quality").isNull(), 1).otherwise(F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(4)))
-    facts = F.transform(F.sequence(F.lit(0), F.lit(FACTS - 1)), lambda i: F.array_contains("slots", i).cast("double"))
-    rows = hashed_features(chosen.select("quality", "text", part.alias("part"), fact_slots().alias("slots")), name="words")
-    rows = rows.select("quality", "part", array_to_vector("words").alias("text"), array_to_vector(facts).alias("facts")).persist()
+    chosen = hashed_features(chosen.select("quality", part.alias("part"), "text", "lang", "source"), name="words").persist()
+    about = Facts(_commonest(chosen, "source"), _commonest(chosen, "lang"))
+    rows = _with_facts(chosen, about).select("quality", "part", array_to_vector("words").alias("text"), array_to_vector("facts").alias("facts")).persist()
     counts = {tuple(r) for r in rows.select("quality", F.col("part") > 0).distinct().collect()}
+    chosen.unpersist()
     if not {(0.0, True), (1.0, True)} <= counts:
         rows.unpersist()
         return None
@@ -91,7 +136,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = 1_500, unlabelled:
     else:
         weights, offset = np.array([0.5, 0.5]), 0.0
     rows.unpersist()
-    return CoTrainedModel(text, facts_model, weights, offset)
+    return CoTrainedModel(text, about, facts_model, weights, offset)
 
 
 def classify(docs: DataFrame, model: CoTrainedModel | None, keep_from: float = KEEP_FROM) -> DataFrame:
@@ -103,19 +148,15 @@ def classify(docs: DataFrame, model: CoTrainedModel | None, keep_from: float = K
     docs = docs.drop("quality_score", "accepted")
     schema = T.StructType(docs.schema.fields + [T.StructField("quality_score", T.DoubleType()), T.StructField("accepted", T.BooleanType())])
 
-    columns = docs.columns
-
     def run(batches):
         for batch in text_slices(batches):
             words = words_of(texts_of(batch))
             score = np.ones(batch.num_rows)
             if model:
-                slots = batch.column("_slots").flatten().to_numpy().reshape(-1, 3)
-                facts = model.facts.intercept + model.facts.weights[slots].sum(axis=1)
+                facts = model.facts.intercept + model.facts.weights[model.about.slots(batch)].sum(axis=1)
                 odds = np.stack([linear_scores(batch.num_rows, words, model.text), facts], axis=1)
                 score = probability(odds @ model.weights + model.offset)
             score[np.bincount(words[0], minlength=batch.num_rows) == 0] = 0.0
-            kept = [batch.column(name) for name in columns]
-            yield pa.RecordBatch.from_arrays([*kept, pa.array(score), pa.array(score >= keep_from)], names=schema.fieldNames())
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score), pa.array(score >= keep_from)], names=schema.fieldNames())
 
-    return docs.withColumn("_slots", fact_slots()).mapInArrow(run, schema)
+    return docs.mapInArrow(run, schema)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineworks.llm import bytepairs, centroids, cotraining, hosts, jaccard, language, licenses, mixing, neighbours, packing, quality_rules, toxicity
+from lineworks.llm.sampling import bounded_sample
 from lineworks.sources import read_table
 
 PAGE_RULES = [
@@ -18,6 +19,7 @@ PAGE_RULES = [
     hosts.UrlRule("net/fr/", "block"),
 ]
 END_OF_DOCUMENT = 1
+TRAINING_ROWS = 2_000  # of either quality, for the quality rules
 
 
 def _held_out(parts: int, part: int) -> Column:
@@ -36,7 +38,8 @@ def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics and the keep-or-drop verdict for every document."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").where("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    return quality_rules.judge(docs, quality_rules.fit(docs.join(labels, "doc_id"))).drop("text")
+    labels = bounded_sample(labels, "quality", TRAINING_ROWS, "doc_id")  # few enough to go to the texts
+    return quality_rules.judge(docs, quality_rules.fit(docs.join(F.broadcast(labels), "doc_id"), TRAINING_ROWS)).drop("text")
 
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

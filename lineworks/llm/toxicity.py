@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from lineworks.llm.batches import letter_stream, text_slices, texts_of
 from lineworks.llm.textfeatures import calibration, probability
+from lineworks.session import stored
 
 BITS = 5  # 0 anything between words, 1..26 a to z, 27 other letters, 28 digits
 ORDER = 4  # letters of an expression; the tables have 32 ** ORDER entries, whatever the corpus
@@ -121,7 +122,7 @@ def fit(labelled: DataFrame, bins: int = 4_000) -> ToxicityModel:
     possible expressions.  A second pass over the labelled texts sorts their scores into
     ``bins``, from which the probabilities are calibrated.
     """
-    labelled = labelled.where("toxic is not null").select("text", F.col("toxic").cast("int").alias("toxic"))
+    labelled = stored(labelled.where("toxic is not null").select("text", F.col("toxic").cast("int").alias("toxic")), "labelled")
     symbols = plain_letters()
     found = count_expressions(labelled, "toxic", symbols).toPandas()
     counts = np.zeros((2, 1 << BITS * ORDER), np.int64)
