@@ -44,8 +44,12 @@ def _joined(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
 
 
 def texts_of(batch: pa.RecordBatch, column: str = "text") -> pa.Array:
-    """The texts as large strings; NULL reads as empty."""
-    return pc.fill_null(batch.column(column).cast(pa.large_string()), "")
+    """The texts as large strings; NULL reads as empty.
+
+    They are copied to the start of a buffer of their own, as ``ascii_lower`` misreads slices of large strings.
+    """
+    texts = pc.fill_null(batch.column(column).cast(pa.large_string()), "")
+    return texts if isinstance(texts, pa.ChunkedArray) else pa.concat_arrays([texts, texts.slice(0, 0)])
 
 
 def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:

@@ -7,11 +7,14 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lineworks.llm import jaccard, mixing, neighbours, packing
+from lineworks.llm.batches import text_slices, texts_of
+from lineworks.llm.shingles import text_shingles
 
 
 def test_near_duplicates_match_all_pairs(spark):
@@ -41,6 +44,15 @@ def test_near_duplicates_match_all_pairs(spark):
     assert jaccard.similar_groups(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("kind", [pa.string(), pa.large_string()])
+def test_slices_of_a_batch_have_the_same_shingles(kind):
+    texts = [f"Some Text NUMBER {i} with words of its own {i * 7}" for i in range(300)]
+    batch = pa.record_batch({"text": pa.array(texts, kind)})
+    whole = text_shingles(texts_of(batch))[1]
+    parts = [text_shingles(texts_of(part))[1] for part in text_slices(iter([batch]), limit=2_000)]
+    assert len(parts) > 5 and (np.concatenate(parts) == whole).all()
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
     rows = [(None, "a text without an id"), (None, "another text without an id"), (None, None), (4, "the same text"), (4, "the same text"),
             (3, "The same  text"), (None, "the same text"), (5, "one id for two texts"), (5, "two texts with one id")]
