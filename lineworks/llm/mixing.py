@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections import defaultdict, deque
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -103,7 +104,7 @@ def mix(docs: DataFrame, weights: Callable[[list], list], seed: int = 11, most:
 
     Documents take the last repetition in a seeded order, cut in bins of about ``BIN_ROWS``
     rows.  Only in the bin where a pattern's quota ends are documents looked at one by
-    one, and each that still fits is taken.
+    one: each that still fits is taken, and one more if that brings the total closer.
     """
     spark = docs.sparkSession
     pattern = F.array_sort(F.array_distinct("sources"))
@@ -140,16 +141,20 @@ def mix(docs: DataFrame, weights: Callable[[list], list], seed: int = 11, most:
         for size in rows["size"]:
             taken.append(size <= left)
             left -= size * taken[-1]
+        # What is still open goes to one more document if that comes closer to the quota.
+        over = (rows["size"] - left).abs().where(~pd.Series(taken, rows.index, dtype=bool))
+        if left > 0 and over.min() < left:
+            taken[rows.index.get_loc(over.idxmin())] = True
         return rows[taken][["pattern", "doc_id"]]
 
     schema = T.StructType([edge.schema["pattern"], edge.schema["doc_id"]])
     taken = materialize(edge.groupBy("pattern").applyInPandas(fitting, schema))
     taken = taken.select(F.col("pattern").alias("_taken"), F.col("doc_id").alias("_taken_id"))
-    found = docs.drop("copies", "source_size", "target").withColumns({"_pattern": pattern, "_bin": F.shiftright(place, 63 - digits)})
+    # The documents' own columns travel as one, so that their names can't clash with those used here.
+    given = F.struct(*[c for c in docs.columns if c not in ("copies", "source_size", "target")]).alias("given")
+    found = docs.select(given, F.col("doc_id").alias("_id"), pattern.alias("_pattern"), F.shiftright(place, 63 - digits).alias("_bin"))
     found = found.join(F.broadcast(plan.join(F.broadcast(ends), "pattern", "left")), F.col("_pattern") == F.col("pattern"), "left")
-    found = found.join(
-        F.broadcast(taken), (F.col("_pattern") == F.col("_taken")) & F.col("doc_id").eqNullSafe(F.col("_taken_id")), "left"
-    )
+    found = found.join(F.broadcast(taken), (F.col("_pattern") == F.col("_taken")) & F.col("_id").eqNullSafe(F.col("_taken_id")), "left")
     once_more = (F.col("_bin") < F.col("last_bin")) | F.col("_taken").isNotNull()
-    copies = F.coalesce(F.col("copies") + F.coalesce(once_more, F.lit(False)).cast("long"), F.lit(0).cast("long"))
-    return found.select(*[F.col(c) for c in docs.columns if c not in ("copies", "source_size", "target")], copies.alias("copies"), "source_size", "target")
+    copies = F.least(F.col("copies") + F.coalesce(once_more, F.lit(False)).cast("long"), F.lit(most).cast("long"))
+    return found.select("given.*", F.coalesce(copies, F.lit(0).cast("long")).alias("copies"), "source_size", "target")

@@ -51,7 +51,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``doc_id, held_out, score, predicted`` for every document; a quarter is held out of training."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", _held_out(4, 2).alias("held_out"))
     labels = read_table(spark, tables_dir, "labels").where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = toxicity.fit(docs.where("not held_out").join(labels, "doc_id"))
+    # All labelled texts are counted.  Labels grow with the texts, so they are hashed, not broadcast.
+    model = toxicity.fit(docs.where("not held_out").join(labels.hint("shuffle_hash"), "doc_id"))
     return toxicity.score(docs, model).select("doc_id", "held_out", "score", "predicted")
 
 

@@ -160,3 +160,14 @@ def test_sending_keeps_the_mix_steady():
     for queue in range(3):
         sent = np.cumsum(n[order] * (source[order] == queue))
         assert np.abs(sent - share[queue] * np.cumsum(n[order])).max() < 100 + 2 * 256
+
+
+def test_mix_comes_near_its_targets(spark):
+    rows = [(1, ["a"], 100_000)] + [(i, ["b"], 100) for i in range(10, 1010)] + [(i, ["c"], i % 2) for i in range(2000, 2040)]
+    docs = spark.createDataFrame(rows, "doc_id long, sources array<string>, size long")
+    for name in ("pattern", "rest", "last_bin", "open", "_pattern"):  # made-up columns with names used inside
+        docs = docs.withColumn(name, F.lit("own"))
+    found = mixing.mix(docs, lambda s: [99_966, 100_034, 1_000]).collect()
+    assert {r.rest for r in found} == {"own"} and max(r.copies for r in found) == 3
+    assert [r.copies for r in found if r.doc_id == 1] == [1]
+    assert sum(r.copies * r["size"] for r in found if r.doc_id >= 2000) == 60
