@@ -20,7 +20,10 @@ def text_slices(batches, column: str = "text", limit: int = SLICE_BYTES) -> Iter
     Small batches are joined up to the limit, so that words met again and again are
     looked up once.
     """
-    gc.collect()  # a task's code and models come in reference cycles; free those of earlier tasks
+    # A worker process serves one task after another.  A task's code and models come in reference
+    # cycles: free those of earlier tasks, and give the memory of their batches back.
+    gc.collect()
+    pa.default_memory_pool().release_unused()
     held, size = [], 0
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
