@@ -13,6 +13,15 @@ import pyarrow.compute as pc
 SLICE_BYTES = 8 << 20
 
 
+def free_earlier_tasks() -> None:
+    """Give back what earlier tasks left in this worker process; call it before loading a large model.
+
+    A task's code and models come in reference cycles, which Python frees late.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+
+
 def text_slices(batches, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches into runs of rows whose ``column`` holds about ``limit`` bytes.
 
@@ -20,10 +29,7 @@ def text_slices(batches, column: str = "text", limit: int = SLICE_BYTES) -> Iter
     Small batches are joined up to the limit, so that words met again and again are
     looked up once.
     """
-    # A worker process serves one task after another.  A task's code and models come in reference
-    # cycles: free those of earlier tasks, and give the memory of their batches back.
-    gc.collect()
-    pa.default_memory_pool().release_unused()
+    free_earlier_tasks()
     held, size = [], 0
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)

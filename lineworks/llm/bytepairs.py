@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from lineworks.llm.batches import code_points, text_slices, texts_of
+from lineworks.llm.batches import code_points, free_earlier_tasks, text_slices, texts_of
 
 # The split pattern that the rank files of this vocabulary belong to.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -151,6 +151,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     docs, schema = _with(docs, "ids", T.ArrayType(T.IntegerType()))
 
     def run(batches):
+        free_earlier_tasks()
         encoder = WordEncoder(vocabulary)
         for batch in text_slices(batches):
             ids, sizes = encoder.encode(texts_of(batch).to_pylist())

@@ -84,7 +84,7 @@ def training_documents(docs: DataFrame, labels: DataFrame, per_class: int, unlab
     known = bounded_sample(labels, "quality", per_class, "doc_id")
     spare = bounded_sample(docs.select("doc_id", F.lit(1).alias("kind")), "kind", 2 * unlabelled, "doc_id").select("doc_id").distinct()
     labelled = labels.join(F.broadcast(spare), "doc_id").select("doc_id")
-    spare = spare.join(F.broadcast(labelled), "doc_id", "left_anti").limit(unlabelled)
+    spare = spare.join(F.broadcast(labelled), "doc_id", "left_anti").orderBy(F.xxhash64("doc_id"), "doc_id").limit(unlabelled)
     ids = known.select("doc_id", "quality").unionByName(spare.withColumn("quality", F.lit(None).cast("double")))
     return docs.select("doc_id", "text", "lang", "source").join(F.broadcast(ids), "doc_id")
 

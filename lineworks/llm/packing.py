@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lineworks.llm.batches import text_slices, texts_of, words_of
+from lineworks.llm.batches import free_earlier_tasks, text_slices, texts_of, words_of
 from lineworks.session import scratch_path
 
 WINDOW = 2048
@@ -115,6 +115,7 @@ def tokenize(docs: DataFrame, spec: str, end_id: int) -> DataFrame:
 
     def run(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+        free_earlier_tasks()
         encoder = Encoder(spec)
         for batch in text_slices(batches, limit=4 << 20):
             ids, starts = encoder.encode(texts_of(batch))
