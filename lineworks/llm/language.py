@@ -21,15 +21,16 @@ from lineworks.llm.batches import letter_stream, text_slices, texts_of
 from lineworks.llm.sampling import bounded_sample
 
 UNDETERMINED = "und"
-SYMBOLS = 64  # 0 gap between words, 1..61 letters, 62 any other letter, 63 padding
-OTHER, PADDING = SYMBOLS - 2, SYMBOLS - 1
+SYMBOLS = 64  # in each language: 0 gap between words, 1..60 common letters, 61 its rarer letters, 62 foreign letters, 63 padding
+RARE, OTHER, PADDING = SYMBOLS - 3, SYMBOLS - 2, SYMBOLS - 1
 BLOCK = 256  # symbols parsed in a row; phrases end at a block's end
 
 
 @dataclass
 class LanguageModel:
     languages: list[str]
-    symbols: np.ndarray  # code point -> symbol
+    letters: np.ndarray  # code point -> number of the letter, 0 for anything else
+    alphabets: np.ndarray  # language, number of the letter -> symbol; the last number is padding
     moves: np.ndarray  # (state * SYMBOLS + symbol) -> next state * SYMBOLS * 4 + phrases ended
     roots: np.ndarray  # first state of each language, times SYMBOLS
     usual: np.ndarray  # phrases per symbol in the language's own texts
@@ -89,15 +90,25 @@ def phrase_counts(stream: np.ndarray, starts: np.ndarray, model: LanguageModel)
     end = np.minimum(begin + BLOCK, starts[text_of + 1])
     counts = np.zeros((len(model.languages), len(text_of)), np.int32)
     states = np.repeat(model.roots[:, None], len(text_of), axis=1)
-    padded = np.concatenate([stream, np.full(1, PADDING, stream.dtype)])
+    padded = np.append(stream, np.array(model.alphabets.shape[1] - 1, stream.dtype))
     for step in range(BLOCK + 1):  # the padding after the last symbol ends the last phrase
         at = begin + step
-        moved = model.moves[states + padded[np.where(at < end, at, len(stream))]]
+        moved = model.moves[states + model.alphabets[:, padded[np.where(at < end, at, len(stream))]]]
         counts += moved & 3
         states = moved >> 2
     return np.stack([np.bincount(text_of, row, len(sizes)) for row in counts], axis=1)
 
 
+def alphabet(texts: list[str], numbers: dict[str, int]) -> np.ndarray:
+    """Symbols of one language for every numbered letter: its common letters are told apart, its rarer ones are alike."""
+    symbols = np.full(len(numbers) + 3, OTHER, np.uint8)
+    symbols[0], symbols[-1] = 0, PADDING
+    common = Counter(c for text in texts for c in text.lower() if c in numbers)
+    for symbol, (letter, _) in enumerate(sorted(common.items(), key=lambda x: (-x[1], x[0])), 1):
+        symbols[numbers[letter]] = min(symbol, RARE)
+    return symbols
+
+
 def fit(labelled: DataFrame, per_language: int = 200, letters: int = 12_000, passage: int = 1_000) -> LanguageModel:
     """Learn reference texts from ``text, lang, doc_id`` rows.
 
@@ -111,24 +122,25 @@ def fit(labelled: DataFrame, per_language: int = 200, letters: int = 12_000, pas
     texts: dict[str, list[str]] = {}
     for row in sorted(rows.collect(), key=lambda r: (r.lang, r["at"], r.text)):
         texts.setdefault(row.lang, []).append(row.text)
-    common = Counter(c for group in texts.values() for text in group for c in text.lower() if c.isalpha())
-    symbols = np.fromiter((OTHER * chr(i).isalpha() for i in range(0x110000)), np.uint8, 0x110000)
-    for symbol, (letter, _) in enumerate(sorted(common.items(), key=lambda x: (-x[1], x[0]))[: OTHER - 1], 1):
+    seen = sorted({c for group in texts.values() for text in group for c in text.lower() if c.isalpha()})
+    numbers = {letter: number for number, letter in enumerate(seen, 1)}
+    symbols = np.fromiter(((len(seen) + 1) * chr(i).isalpha() for i in range(0x110000)), np.int32, 0x110000)
+    for letter, number in numbers.items():
         for form in {letter, letter.upper()}:
             if len(form) == 1:
-                symbols[ord(form)] = symbol
+                symbols[ord(form)] = number
+    alphabets = np.array([alphabet(group, numbers) for group in texts.values()], np.uint8).reshape(len(texts), len(seen) + 3)
     tables, held, roots, first = [], [], [], 0
-    for group in texts.values():
+    for group, own in zip(texts.values(), alphabets, strict=True):
         back = group[::5] if len(group) > 1 else group
         learned = [text for i, text in enumerate(group) if i % 5] or group
         stream, _ = letter_stream(pa.array(learned, pa.large_string()), symbols)
-        stream = stream[:letters]
-        table = suffix_automaton(stream[stream != OTHER])
+        table = suffix_automaton(own[stream[:letters]])
         tables.append(_moves(table, first))
         roots.append(first * SYMBOLS)
         first += len(table)
         held.append(back)
-    model = LanguageModel(list(texts), symbols, np.concatenate(tables).ravel() if tables else np.zeros(0, np.int32),
+    model = LanguageModel(list(texts), symbols, alphabets, np.concatenate(tables).ravel() if tables else np.zeros(0, np.int32),
                           np.array(roots, np.int32), np.ones(len(texts)))
     for i, back in enumerate(held):
         stream, starts = letter_stream(pa.array(back, pa.large_string()), symbols)
@@ -159,7 +171,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def run(batches):
         for batch in text_slices(batches):
-            stream, starts = letter_stream(texts_of(batch), model.symbols)
+            stream, starts = letter_stream(texts_of(batch), model.letters)
             letters = np.concatenate([[0], np.cumsum(stream != 0)])[starts]
             known = (np.diff(letters) > 0) & bool(model.languages)
             names = np.full(batch.num_rows, UNDETERMINED, object)

@@ -45,7 +45,7 @@ def test_cross_parsing_matches_a_plain_greedy_parse():
     symbols[ord("x")] = language.OTHER
     learned, _ = letter_stream(pa.array([reference], pa.large_string()), symbols)
     table = language.suffix_automaton(learned)
-    model = language.LanguageModel(["l"], symbols, language._moves(table, 0).ravel(), np.zeros(1, np.int32), np.ones(1))
+    model = language.LanguageModel(["l"], symbols, np.arange(language.SYMBOLS)[None], language._moves(table, 0).ravel(), np.zeros(1, np.int32), np.ones(1))
     stream, starts = letter_stream(pa.array([text, ""], pa.large_string()), symbols)
     known, phrases = bytes(learned.tolist()), 0
     for begin in range(0, int(starts[1]), language.BLOCK):
@@ -73,6 +73,17 @@ def test_languages_of_held_out_and_odd_texts(spark):
     assert language.identify(held.limit(0), language.fit(held.limit(0))).count() == 0
 
 
+def test_languages_of_many_scripts(spark):
+    """Made-up texts of random letters: several thousand different ones in all."""
+    chance = random.Random(7)
+    ranges = {"en": (0x61, 0x7A), "ru": (0x430, 0x44F), "el": (0x3B1, 0x3C9), "zh": (0x4E00, 0x5600), "ko": (0xAC00, 0xB400)}
+    scripts = {l: "".join(map(chr, range(a, b + 1))) for l, (a, b) in ranges.items()}
+    texts = [(made_up_text(scripts[l], 80, chance), l) for l in scripts for _ in range(40)]
+    model = language.fit(rows_of(spark, [t for t, _ in texts[::2]], lang=[l for _, l in texts[::2]]))
+    found = language.identify(rows_of(spark, [t for t, _ in texts[1::2]], lang=[l for _, l in texts[1::2]]), model).collect()
+    assert len(found) == 100 and all(r.lang_pred == r.lang for r in found)
+
+
 def test_text_statistics_match_a_plain_count(spark):
     chance = random.Random(3)
     texts = ODD + [" ".join(chance.choices(["a", "b", "#c", "d\n", "é|"], k=n)) for n in (3, 49, 50, 200)]
