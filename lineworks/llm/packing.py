@@ -1,9 +1,9 @@
 """Packing documents into training sequences with a steady mix of sources.
 
-Documents queue by source.  In every round each source is credited its share of one
-window; a document leaves its queue in the first round in which the credit covers it
-(deficit round-robin), and unused credit stays for the next round.  The documents
-in this order form one run of tokens, cut into windows.  Large tables are packed in
+Documents queue by source, in stretches of a fraction of a window.  In every round each
+source is credited its share of one window; a stretch leaves its queue in the first round in
+which the credit covers it (deficit round-robin), and unused credit stays for the next round.
+The stretches in this order form one run of tokens, cut into windows.  Large tables are packed in
 groups side by side, each beginning with the credit that the groups before it left.
 """
 
@@ -25,7 +25,8 @@ from lineworks.session import scratch_path
 
 WINDOW = 2048
 GROUP_TOKENS = 4 << 20
-PART_TOKENS = 1 << 18  # longer documents are stored, and may be packed, in parts
+PART_TOKENS = 1 << 18  # longer documents are stored in parts
+STRETCHES = 8  # a window has room for at least so many stretches, whatever the documents' lengths
 # Splits lower-cased text like the tokenizer files whose words can be encoded one by one.
 WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Words of printable ASCII and Latin-1 letters need no normalisation but lower-casing.
@@ -146,10 +147,10 @@ def _largest_id(spec: str, end_id: int) -> int:
 
 
 def send_order(source: np.ndarray, n: np.ndarray, credit: np.ndarray, share: np.ndarray, window: int) -> np.ndarray:
-    """Order in which queued documents are sent by deficit round-robin.
+    """Order in which queued stretches are sent by deficit round-robin.
 
-    ``source`` numbers each document's queue, ``credit`` and ``share`` are by queue.  The
-    round in which a document's turn comes follows from the tokens queued up to it.
+    ``source`` numbers each stretch's queue, ``credit`` and ``share`` are by queue.  The
+    round in which a stretch's turn comes follows from the tokens queued up to it.
     """
     by_queue = np.argsort(source, kind="stable")
     upto = np.cumsum(n[by_queue])
@@ -161,6 +162,14 @@ def send_order(source: np.ndarray, n: np.ndarray, credit: np.ndarray, share: np.
     return by_queue[np.lexsort((np.arange(len(n)), queue, turn))]
 
 
+def stretches(n: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut rows of ``n`` tokens into stretches: row, first token and length of each."""
+    parts = -(-n // longest)
+    row = np.repeat(np.arange(len(n)), parts)
+    first = (np.arange(len(row)) - np.repeat(np.cumsum(parts) - parts, parts)) * longest
+    return row, first, np.minimum(n[row] - first, longest)
+
+
 def window_edges(total: int, window: int) -> np.ndarray:
     """Sequence borders over a run of tokens: full windows, then powers of two, so nothing is padded."""
     edges = list(range(0, total - total % window + 1, window))
@@ -180,7 +189,7 @@ def pack(docs: DataFrame, spec: str, end_id: int, window: int = WINDOW, with_ids
     and with ``with_ids`` the ids themselves.  ``docs`` has ``doc_id, source, text``; ``spec`` is a
     tokenizer file's content.  A NULL or empty text is its closing id alone; NULL is a
     source like others; repeated rows are packed each by itself.  Every source is sent in
-    proportion to its tokens.  The only sequences under a full window are the last
+    proportion to its tokens, also within a window.  The only sequences under a full window are the last
     few of each group, whose lengths are powers of two.
     """
     spark = docs.sparkSession
@@ -205,15 +214,17 @@ def pack(docs: DataFrame, spec: str, end_id: int, window: int = WINDOW, with_ids
         queues, table = table.filter(marks), table.filter(pc.invert(marks)).sort_by("row")
         names = {name: i for i, name in enumerate(queues["source"].to_pylist())}
         source = np.array([names[s] for s in table["source"].to_pylist()], np.int64)
-        n = table["n"].to_numpy()
-        order = send_order(source, n, queues["credit"].to_numpy(), queues["share"].to_numpy(), window)
-        n, table = n[order], table.take(pa.array(order))
-        ends = np.cumsum(n)
+        row, first, n = stretches(table["n"].to_numpy(), max(window // STRETCHES, 1))
+        order = send_order(source[row], n, queues["credit"].to_numpy(), queues["share"].to_numpy(), window)
+        row, first, ends = row[order], first[order], np.cumsum(n[order])
+        new = np.append(True, row[1:] != row[:-1])[: len(row)]  # stretches that follow on from the last stay one piece
+        row, first, ends = row[new], first[new], ends[np.append(new[1:], True)[: len(row)]]
         edges = window_edges(int(ends[-1]) if len(ends) else 0, window)
         cuts = np.union1d(edges, np.concatenate([[0], ends]))
         begin, length = cuts[:-1], np.diff(cuts)
         doc, sequence = np.searchsorted(ends, begin, "right"), np.searchsorted(edges, begin, "right") - 1
-        within = begin - (ends - n)[doc]
+        within = begin - np.concatenate([[0], ends])[doc] + first[doc]
+        doc = row[doc]
         ids = table["ids"].to_pylist()
         pieces = [np.frombuffer(ids[d], kind, k, s * kind.itemsize).astype("<u4").tobytes() for d, s, k in zip(doc.tolist(), within.tolist(), length.tolist(), strict=True)]
         at = pa.array(doc)

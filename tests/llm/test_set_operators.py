@@ -98,6 +98,19 @@ def test_targets_stop_at_three_times_a_source():
     assert targets["a"] == 30 and targets["c"] == 270 and targets["b"] == pytest.approx(800)
 
 
+def test_every_full_window_holds_the_mix(spark):
+    """One long document a source, so that whole documents would fill many windows in a row."""
+    words = {"a": 12_000, "b": 6_000, "c": 2_000}
+    docs = spark.createDataFrame([(i, "word " * n, source) for i, (source, n) in enumerate(words.items())], "doc_id long, text string, source string")
+    windows = defaultdict(lambda: dict.fromkeys(words, 0))
+    for p in packing.pack(docs, spec(), 1, window=1024).collect():
+        windows[p.sequence_id][p.source] += p.length
+    full = [w for w in windows.values() if sum(w.values()) == 1024]
+    assert len(full) == 19
+    for window in full:
+        assert all(abs(window[source] - 1024 * n / 20_000) <= 256 for source, n in words.items())
+
+
 def test_mix_comes_near_its_targets(spark):
     chance = random.Random(3)
     rows = [(i, [chance.choice(["a", "b", "c", None])], chance.randrange(200)) for i in range(3000)]
@@ -162,7 +175,7 @@ def test_sending_keeps_the_mix_steady():
         assert np.abs(sent - share[queue] * np.cumsum(n[order])).max() < 100 + 2 * 256
 
 
-def test_mix_comes_near_its_targets(spark):
+def test_mix_takes_large_documents_and_few_copies_of_empty_ones(spark):
     rows = [(1, ["a"], 100_000)] + [(i, ["b"], 100) for i in range(10, 1010)] + [(i, ["c"], i % 2) for i in range(2000, 2040)]
     docs = spark.createDataFrame(rows, "doc_id long, sources array<string>, size long")
     for name in ("pattern", "rest", "last_bin", "open", "_pattern"):  # made-up columns with names used inside
