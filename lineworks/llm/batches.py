@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import gc
 from collections.abc import Iterator
 
@@ -16,10 +17,14 @@ SLICE_BYTES = 8 << 20
 def free_earlier_tasks() -> None:
     """Give back what earlier tasks left in this worker process; call it before loading a large model.
 
-    A task's code and models come in reference cycles, which Python frees late.
+    A task's code and models come in reference cycles, which Python frees late, and the C
+    library keeps freed memory for itself until told to trim it.
     """
     gc.collect()
     pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
 
 
 def text_slices(batches, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
