@@ -26,6 +26,7 @@ from lineworks.session import scratch_path
 WINDOW = 2048
 GROUP_TOKENS = 4 << 20
 PART_TOKENS = 1 << 18  # longer documents are stored in parts
+SLICE_BYTES = 1 << 20  # text encoded at a time, as a tokenizer needs much memory beside it
 STRETCHES = 8  # a window has room for at least so many stretches, whatever the documents' lengths
 # Splits lower-cased text like the tokenizer files whose words can be encoded one by one.
 WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -118,7 +119,7 @@ def tokenize(docs: DataFrame, spec: str, end_id: int) -> DataFrame:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         free_earlier_tasks()
         encoder = Encoder(spec)
-        for batch in text_slices(batches, limit=4 << 20):
+        for batch in text_slices(batches, limit=SLICE_BYTES):
             ids, starts = encoder.encode(texts_of(batch))
             sizes = np.diff(starts) + 1
             full = np.full(len(ids) + len(sizes), end_id, kind)
