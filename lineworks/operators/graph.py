@@ -33,9 +33,12 @@ def stored_links(edges: DataFrame, src: str, dst: str) -> DataFrame:
 
 
 def follow(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """``nodes`` joined with the links that leave them; only ``nodes`` (one row each) are shuffled."""
+    """``nodes`` joined with the links that leave them; only ``nodes`` (one row each) are shuffled.
+
+    They are never broadcast: a file of a few MB can hold millions of nodes, which the driver would have to gather.
+    """
     salts = F.explode(F.sequence(F.lit(0), F.lit(LINK_SALTS - 1)))
-    return links.join(nodes.withColumnRenamed("node", "_s").withColumn("_salt", salts), ["_s", "_salt"])
+    return links.hint("merge").join(nodes.withColumnRenamed("node", "_s").withColumn("_salt", salts), ["_s", "_salt"])
 
 
 def bfs(

@@ -1,5 +1,7 @@
 """Operators on small hand-built inputs, checked against hand-worked or brute-force results."""
 
+import contextlib
+import io
 import itertools
 import random
 from collections import Counter, defaultdict
@@ -15,6 +17,13 @@ def lines(spark, values):
     return spark.createDataFrame([(v,) for v in values], "value string")
 
 
+def plan_text(df):
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode="formatted")
+    return buf.getvalue()
+
+
 def values(df, col="value"):
     return sorted(r[col] for r in df.collect())
 
@@ -291,3 +300,10 @@ def test_bfs_from_a_list_of_sources(spark):
     edges = spark.createDataFrame([(1, 2), (2, 3), (7, 8)], "src long, dst long")
     got = {r["node"]: r["distance"] for r in graph.bfs(edges, [1, 7]).collect()}
     assert got == {1: 0, 7: 0, 2: 1, 8: 1, 3: 2}
+
+
+def test_links_are_followed_without_a_broadcast(spark):
+    edges = spark.range(100).selectExpr("id AS src", "(id + 1) % 100 AS dst")
+    followed = graph.follow(spark.range(50).withColumnRenamed("id", "node"), graph.stored_links(edges, "src", "dst"))
+    assert "Broadcast" not in plan_text(followed)
+    assert sorted((r["_s"], r["_d"]) for r in followed.collect()) == [(n, n + 1) for n in range(50)]
