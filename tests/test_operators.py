@@ -11,6 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lineworks.operators import aggregates, baskets, graph, joins, ranking, sets, sketches, text
+from lineworks.session import spread_text
 
 
 def lines(spark, values):
@@ -307,3 +308,15 @@ def test_links_are_followed_without_a_broadcast(spark):
     followed = graph.follow(spark.range(50).withColumnRenamed("id", "node"), graph.stored_links(edges, "src", "dst"))
     assert "Broadcast" not in plan_text(followed)
     assert sorted((r["_s"], r["_d"]) for r in followed.collect()) == [(n, n + 1) for n in range(50)]
+
+
+def test_text_is_dealt_out_by_its_length(spark):
+    df = spark.range(0, 1000, 1, 1).select(F.repeat(F.lit("word "), 20).alias("value"))  # 100 characters each
+    parts = spread_text(df, "value", 2000).groupBy(F.spark_partition_id()).count().collect()
+    assert len(parts) == 50 and all(r["count"] <= 30 for r in parts) and sum(r["count"] for r in parts) == 1000
+
+
+@pytest.mark.parametrize("count", [text.cooccurrence_pairs])
+def test_a_task_counts_the_neighbours_of_bounded_text(spark, count):
+    df = spark.range(0, 2000, 1, 1).select(F.repeat(F.lit("word "), 1000).alias("value"))  # 10 million characters in one split
+    assert "RoundRobinPartitioning(32)" in plan_text(count(df, "value"))
