@@ -316,7 +316,7 @@ def test_text_is_dealt_out_by_its_length(spark):
     assert len(parts) == 50 and all(r["count"] <= 30 for r in parts) and sum(r["count"] for r in parts) == 1000
 
 
-@pytest.mark.parametrize("count", [text.cooccurrence_pairs])
+@pytest.mark.parametrize("count", [text.cooccurrence_pairs, text.cooccurrence_stripes])
 def test_a_task_counts_the_neighbours_of_bounded_text(spark, count):
     df = spark.range(0, 2000, 1, 1).select(F.repeat(F.lit("word "), 1000).alias("value"))  # 10 million characters in one split
     assert "RoundRobinPartitioning(32)" in plan_text(count(df, "value"))
