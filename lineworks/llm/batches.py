@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 
 # Texts are worked on in runs of about this many bytes, which bounds a task's memory.
 SLICE_BYTES = 8 << 20
+SMALL_SLICE = 1 << 20  # for steps that need many times as much memory as they read
 
 
 def free_earlier_tasks() -> None:

@@ -13,6 +13,7 @@ import json
 import os
 import re
 import zlib
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -20,80 +21,123 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lineworks.llm.batches import free_earlier_tasks, text_slices, texts_of, words_of
+from lineworks.llm.batches import SMALL_SLICE, free_earlier_tasks, text_slices, texts_of, words_of
 from lineworks.session import scratch_path
 
 WINDOW = 2048
 GROUP_TOKENS = 4 << 20
 PART_TOKENS = 1 << 18  # longer documents are stored in parts
-SLICE_BYTES = 1 << 20  # text encoded at a time, as a tokenizer needs much memory beside it
+REMEMBERED = 1 << 18  # units whose ids are kept from slice to slice
 STRETCHES = 8  # a window has room for at least so many stretches, whatever the documents' lengths
-# Splits lower-cased text like the tokenizer files whose words can be encoded one by one.
+# Splits lower-cased text like the tokenizer files whose units can be encoded one by one.
 WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Words of printable ASCII and Latin-1 letters need no normalisation but lower-casing.
 SIMPLE_WORD = r"^[!-~À-ÿ]+$"
 
 
+def spans(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The places of all spans, one span after the other."""
+    return np.arange(size.sum()) + np.repeat(begin - np.cumsum(size) + size, size)
+
+
 class Encoder:
-    """Token ids of texts, with each distinct word of a batch encoded once where words are independent."""
+    """Token ids of texts.
+
+    Where the tokenizer splits texts into units (runs of letters, digits, runs of signs) that it encodes one by
+    one, each unit is encoded once and its ids are remembered for later texts.
+    """
 
     def __init__(self, spec: str):
-        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.whole = Tokenizer.from_str(spec)
         parts = json.loads(spec)
         splits = (parts.get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
         added = [token["content"] for token in parts.get("added_tokens") or []]
-        self.markers = "|".join(map(re.escape, added))  # found in a text before it is split into words
-        self.by_word = (
+        self.markers = "|".join(map(re.escape, added))  # found in a text before it is split into units
+        self.by_unit = (
             (splits[0].get("pattern") or {}).get("Regex") == WORD_SPLIT
             and parts["model"].get("end_of_word_suffix") == "</w>"
-            and not any(re.search(r"\s", token) for token in added)
+            and not any(re.search(r"\s|^[a-z]*$", token, re.IGNORECASE) for token in added)
         )
-        if self.by_word:
-            self.simple = Tokenizer.from_str(spec)
-            self.simple.normalizer = normalizers.Sequence([])
-            self.simple.pre_tokenizer = pre_tokenizers.Sequence(
-                [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
-            )
+        if self.by_unit:
+            split, by_bytes = pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+            self.ascii, self.simple = Tokenizer(self.whole.model), Tokenizer(self.whole.model)
+            self.ascii.pre_tokenizer = split  # printable ASCII characters stand for their own bytes
+            self.simple.pre_tokenizer = pre_tokenizers.Sequence([split, by_bytes])
             vocabulary = self.whole.get_vocab()
             self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
             self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+            self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where each text's ids start (one entry more than texts)."""
-        if not self.by_word:
+        if not self.by_unit:
             return self._ids(self.whole, texts)
         rows, words, distinct = words_of(texts)
         if not len(rows):
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
-        ids, starts = self._words(distinct)
-        sizes = np.diff(starts)
-        found = sizes[words]
-        index = np.arange(found.sum()) + np.repeat(starts[words] - np.cumsum(found) + found, found)
-        counts = np.bincount(rows, found, len(texts)).astype(np.int64)
-        return ids[index], np.concatenate([[0], np.cumsum(counts)])
-
-    def _words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        units = self._units(distinct)
+        coded = pc.list_flatten(units).dictionary_encode()
+        places = self._places(coded.dictionary)[coded.indices.to_numpy()]
+        size = np.diff(self.starts)[places]
+        ids = self.ids[spans(self.starts[places], size)]
+        starts = np.concatenate([[0], np.cumsum(size)])[units.offsets.to_numpy()]
+        size = np.diff(starts)[words]
+        counts = np.bincount(rows, size, len(texts)).astype(np.int64)
+        return ids[spans(starts[words], size)], np.concatenate([[0], np.cumsum(counts)])
+
+    def _is_simple(self, words: pa.Array) -> pa.Array:
         simple = pc.match_substring_regex(words, SIMPLE_WORD)
         if self.markers:
             simple = pc.and_not(simple, pc.match_substring_regex(words, self.markers, ignore_case=True))
-        spaced = pc.replace_substring_regex(pc.utf8_lower(words.filter(simple)), WORD_SPLIT, r"\0 ")
-        units = pc.count_substring(spaced, " ").to_numpy(zero_copy_only=False)
-        borders = np.unique(np.append(np.arange(0, len(spaced), 200), len(spaced))).astype(np.int32)
-        lines = pa.ListArray.from_arrays(borders if len(borders) > 1 else np.zeros(1, np.int32), spaced.cast(pa.string()))
-        ids, _ = self._ids(self.simple, pc.binary_join(lines, ""))
-        after = np.concatenate([[0], np.flatnonzero(self.ends[ids]) + 1])
-        starts = after[np.concatenate([[0], np.cumsum(units)])]
-        other, other_starts = self._ids(self.whole, words.filter(pc.invert(simple)))
-        simple = simple.to_numpy(zero_copy_only=False)
-        begin = np.zeros(len(words), np.int64)
-        size = np.zeros(len(words), np.int64)
-        begin[simple], size[simple] = starts[:-1], np.diff(starts)
-        begin[~simple], size[~simple] = other_starts[:-1] + len(ids), np.diff(other_starts)
-        both = np.concatenate([ids, other])
-        index = np.arange(size.sum()) + np.repeat(begin - np.cumsum(size) + size, size)
-        return both[index], np.concatenate([[0], np.cumsum(size)])
+        return simple
+
+    def _units(self, words: pa.Array) -> pa.Array:
+        """The units of each word.  A word that is not simple stays whole."""
+        mixed = pc.invert(pc.ascii_is_alpha(words))  # the others are one unit each
+        others = words.filter(mixed)
+        spaced = pc.ascii_rtrim(pc.replace_substring_regex(pc.utf8_lower(others), WORD_SPLIT, r"\0 "), " ")
+        spaced = pc.if_else(self._is_simple(others), spaced, others)
+        return pc.split_pattern(pc.replace_with_mask(pc.utf8_lower(words), mixed, spaced), " ")
+
+    def _forget(self) -> None:
+        self.known, self.ids, self.starts = {}, np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _places(self, units: pa.Array) -> np.ndarray:
+        """Where distinct units stand among the remembered ones, which new ones join; if they become too many, all older ones go."""
+        names = units.to_numpy(zero_copy_only=False)
+        places = np.fromiter(map(self.known.get, names, repeat(-1)), np.int64, len(names))
+        if len(self.known) + (places < 0).sum() > REMEMBERED:
+            self._forget()
+            places[:] = -1
+        new = places < 0
+        if new.any():
+            ids, starts = self._encoded(units.filter(pa.array(new)))
+            places[new] = len(self.known) + np.arange(new.sum())
+            self.known.update(zip(names[new], places[new].tolist(), strict=True))
+            self.ids, self.starts = np.concatenate([self.ids, ids]), np.concatenate([self.starts, self.starts[-1] + starts[1:]])
+        return places
+
+    def _encoded(self, units: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the units in a row, and where each unit's ids start."""
+        simple = self._is_simple(units)
+        ascii = pc.and_(simple, pc.string_is_ascii(units))
+        begin, size = np.zeros(len(units), np.int64), np.zeros(len(units), np.int64)
+        found, total = [], 0
+        for tokenizer, chosen in ((self.ascii, ascii), (self.simple, pc.and_not(simple, ascii)), (self.whole, pc.invert(simple))):
+            names = units.filter(chosen)
+            if tokenizer is self.whole:
+                ids, starts = self._ids(tokenizer, names)
+            else:  # many units at a time, told apart by the tokens that end them
+                names = names.to_numpy(zero_copy_only=False)
+                ids, _ = self._ids(tokenizer, pa.array([" ".join(names[i : i + 200]) for i in range(0, len(names), 200)], pa.string()))
+                starts = np.concatenate([[0], np.flatnonzero(self.ends[ids]) + 1])
+            chosen = chosen.to_numpy(zero_copy_only=False)
+            begin[chosen], size[chosen] = starts[:-1] + total, np.diff(starts)
+            found.append(ids)
+            total += len(ids)
+        return np.concatenate(found)[spans(begin, size)], np.concatenate([[0], np.cumsum(size)])
 
     @staticmethod
     def _ids(tokenizer, texts: pa.Array, portion: int = 100) -> tuple[np.ndarray, np.ndarray]:
@@ -119,7 +163,7 @@ def tokenize(docs: DataFrame, spec: str, end_id: int) -> DataFrame:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         free_earlier_tasks()
         encoder = Encoder(spec)
-        for batch in text_slices(batches, limit=SLICE_BYTES):
+        for batch in text_slices(batches, limit=SMALL_SLICE):
             ids, starts = encoder.encode(texts_of(batch))
             sizes = np.diff(starts) + 1
             full = np.full(len(ids) + len(sizes), end_id, kind)

@@ -164,6 +164,20 @@ def test_packed_pieces_give_back_every_document(spark, by_word):
     assert packing.pack(docs.limit(0), spec(), 1).count() == 0
 
 
+@pytest.mark.parametrize("remembered", [2, 1 << 18])
+def test_units_met_before_are_not_encoded_again(monkeypatch, remembered):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(packing, "REMEMBERED", remembered)
+    whole, encoder = Tokenizer.from_str(spec()), packing.Encoder(spec())
+    for texts in (TEXTS[1:], ["one two", "two, one"], ["Two ONE", "one,two"]):
+        if remembered > 2 and len(texts) == 2:
+            encoder.ascii = encoder.simple = encoder.whole = None  # all units are known by now
+        ids, starts = encoder.encode(pa.array([*texts, "one two ,"], pa.large_string()))
+        expected = [whole.encode(text, add_special_tokens=False).ids for text in [*texts, "one two ,"]]
+        assert [ids[a:b].tolist() for a, b in zip(starts[:-1], starts[1:], strict=True)] == expected
+
+
 def test_sending_keeps_the_mix_steady():
     chance = np.random.default_rng(4)
     source, n = chance.choice(3, 3000, p=[0.6, 0.3, 0.1]), chance.integers(1, 100, 3000)
