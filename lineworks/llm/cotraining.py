@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lineworks.llm.batches import text_slices, texts_of, words_of
+from lineworks.llm.batches import SMALL_SLICE, text_slices, texts_of, words_of
 from lineworks.llm.sampling import bounded_sample
 from lineworks.llm.textfeatures import LinearModel, hashed_features, linear_scores, probability
 
@@ -149,7 +149,7 @@ def classify(docs: DataFrame, model: CoTrainedModel | None, keep_from: float = K
     schema = T.StructType(docs.schema.fields + [T.StructField("quality_score", T.DoubleType()), T.StructField("accepted", T.BooleanType())])
 
     def run(batches):
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=SMALL_SLICE):
             words = words_of(texts_of(batch))
             score = np.ones(batch.num_rows)
             if model:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lineworks.llm.batches import text_slices, texts_of
+from lineworks.llm.batches import SMALL_SLICE, text_slices, texts_of
 from lineworks.llm.shingles import text_shingles
 from lineworks.llm.textfeatures import mixed
 from lineworks.session import stored
@@ -46,7 +46,7 @@ def summarize(docs: DataFrame) -> DataFrame:
     ])
 
     def run(batches):
-        for batch in text_slices(batches, limit=4 << 20):
+        for batch in text_slices(batches, limit=SMALL_SLICE):
             rows, hashes = text_shingles(texts_of(batch))
             counts = np.bincount(rows, minlength=batch.num_rows)
             filled = counts > 0
@@ -72,7 +72,7 @@ def linked(pairs: DataFrame, texts: DataFrame, percent: int = PERCENT) -> DataFr
     both = both.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b").select("a", "b", "text_a", "text_b")
 
     def run(batches):
-        for batch in text_slices(batches, "text_a", 2 << 20):
+        for batch in text_slices(batches, "text_a", SMALL_SLICE // 2):
             n = batch.num_rows
             rows, hashes = text_shingles(pa.concat_arrays([texts_of(batch, "text_a"), texts_of(batch, "text_b")]))
             total = np.bincount(rows % n, minlength=n)
@@ -225,7 +225,7 @@ def shingle_sets(texts: DataFrame) -> DataFrame:
     """``node, component, block, shingles``: the distinct shingles of each text, as an array."""
 
     def run(batches):
-        for batch in text_slices(batches, limit=4 << 20):
+        for batch in text_slices(batches, limit=SMALL_SLICE):
             rows, hashes = text_shingles(texts_of(batch))
             offsets = np.searchsorted(rows, np.arange(batch.num_rows + 1)).astype(np.int32)
             lists = pa.ListArray.from_arrays(offsets, hashes.view(np.int64))

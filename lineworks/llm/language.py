@@ -17,14 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lineworks.llm.batches import letter_stream, text_slices, texts_of
+from lineworks.llm.batches import SMALL_SLICE, letter_stream, text_slices, texts_of
 from lineworks.llm.sampling import bounded_sample
 
 UNDETERMINED = "und"
 SYMBOLS = 64  # in each language: 0 gap between words, 1..60 common letters, 61 its rarer letters, 62 foreign letters, 63 padding
 RARE, OTHER, PADDING = SYMBOLS - 3, SYMBOLS - 2, SYMBOLS - 1
 BLOCK = 256  # symbols parsed in a row; phrases end at a block's end
-SLICE_BYTES = 2 << 20  # text parsed at a time; a task needs some thirty times as much memory
 
 
 @dataclass
@@ -171,7 +170,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     schema = T.StructType(docs.schema.fields + RESULT.fields)
 
     def run(batches):
-        for batch in text_slices(batches, limit=SLICE_BYTES):
+        for batch in text_slices(batches, limit=SMALL_SLICE):
             stream, starts = letter_stream(texts_of(batch), model.letters)
             letters = np.concatenate([[0], np.cumsum(stream != 0)])[starts]
             known = (np.diff(letters) > 0) & bool(model.languages)

@@ -138,6 +138,22 @@ TEXTS = [None, "", "Hello, WORLD's 42 don't!!", "é e\u0301 ﬁ Σας ΣΑΣ İ
          "one <|endoftext|> two", "a<|startoftext|>b.<|endoftext|><|ENDOFTEXT|> <|endoftext |>"]
 
 
+def test_stages_hand_python_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [batch.num_rows]})
+
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    try:
+        docs = spark.createDataFrame([(1, "one two", "en", "a", 7)], "doc_id long, text string, lang string, source string, n_chars int")
+        corpus_pipeline.training_sequences(spark, docs, "")
+        found = spark.range(5000, numPartitions=1).mapInArrow(sizes, "n long").collect()
+        assert sum(r.n for r in found) == 5000 and max(r.n for r in found) <= 1000
+    finally:
+        spark.conf.set(name, before)
+
+
 @pytest.mark.parametrize("by_word", [True, False])
 def test_packed_pieces_give_back_every_document(spark, by_word):
     from tokenizers import Tokenizer
