@@ -10,23 +10,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineworks.llm import cotraining, jaccard, language, mixing, packing, queries
-from lineworks.session import bound_python_batches, scratch_path
+from lineworks.session import bound_python_batches, bound_scan_batches, scratch_path
 from lineworks.sources import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 STRANGE_FROM = 4.0  # ordinary texts lie near 1
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Keep few texts at a time in memory, in scans and on their way to Python."""
+    bound_scan_batches(spark)
+    bound_python_batches(spark)
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those unlike every learned language."""
-    bound_python_batches(spark)
+    bound_batches(spark)
     found = language.identify(docs, language.fit(docs))
     return found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("strangeness") < STRANGE_FROM)).select(*COLUMNS)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the co-trained classifiers reject."""
-    bound_python_batches(spark)
+    bound_batches(spark)
     model = cotraining.fit(docs, read_table(spark, sf_dir, "labels"))
     return cotraining.classify(docs, model).where("accepted").select(*COLUMNS)
 
@@ -36,7 +42,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Rows are told apart by a number of their own, as ids may repeat or be NULL.
     """
-    bound_python_batches(spark)
+    bound_batches(spark)
     path = scratch_path(spark, "numbered")
     docs.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
     rows = spark.read.parquet(path)
@@ -48,6 +54,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and leave out documents so that sources meet their target weights."""
+    bound_batches(spark)
     sized = docs.withColumns({"sources": F.array(F.col("source").cast("string")), "size": mixing.word_count(F.col("text"))})
     mixed = mixing.mix(sized, queries.one_two_three)
     return mixed.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*COLUMNS)
@@ -55,7 +62,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents' tokens into sequences of up to 2,048 tokens, with a steady mix of sources."""
-    bound_python_batches(spark)
+    bound_batches(spark)
     return packing.pack(docs, queries.tokenizer_spec(), queries.END_OF_DOCUMENT)
 
 

@@ -13,6 +13,7 @@ from collections import defaultdict, deque
 from collections.abc import Callable
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +23,10 @@ from lineworks.session import materialize
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 MAX_COPIES = 3
 BIN_ROWS = 1_000
+# Small tables go to Spark as Arrow data; from Python rows it would build them in further Python workers on the executors.
+PATTERN = ("pattern", pa.list_(pa.string()))
+PLAN = pa.schema([PATTERN, ("copies", pa.int64()), ("rest", pa.int64()), ("source_size", pa.int64()), ("target", pa.float64())])
+ENDS = pa.schema([PATTERN, ("last_bin", pa.int64()), ("open", pa.int64())])
 
 
 def word_count(text: Column) -> Column:
@@ -91,6 +96,10 @@ def code_point_order(sources) -> list:
     return sorted(sources, key=lambda s: (s is None, s or ""))
 
 
+def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
 def mix(docs: DataFrame, weights: Callable[[list], list], seed: int = 11, most: int = MAX_COPIES) -> DataFrame:
     """Add ``copies``, ``source_size`` and ``target`` to ``docs``.
 
@@ -121,17 +130,15 @@ def mix(docs: DataFrame, weights: Callable[[list], list], seed: int = 11, most:
     ordered = code_point_order(own)
     targets = source_targets(own, dict(zip(ordered, weights(ordered), strict=True)), most)
     given = route(capacity, targets, most)
-    plan = spark.createDataFrame(
-        [
-            (list(p), given[p] // max(size, 1), given[p] % max(size, 1), sum(own[s] for s in p), sum(targets[s] for s in p))
-            for p, size in capacity.items()
-        ],
-        "pattern array<string>, copies long, rest long, source_size long, target double",
-    )
+    plan = [
+        (list(p), given[p] // max(size, 1), given[p] % max(size, 1), sum(own[s] for s in p), sum(targets[s] for s in p))
+        for p, size in capacity.items()
+    ]
+    plan = spark.createDataFrame(_table(plan, PLAN))
     upto = F.sum("size").over(Window.partitionBy("pattern").orderBy("bin"))
     ends = by_bin.join(F.broadcast(plan), "pattern").withColumn("upto", upto).where("upto > rest and upto - size <= rest")
     ends = [(r.pattern, r.bin, r.rest - r.upto + r["size"]) for r in ends.collect()]
-    ends = spark.createDataFrame(ends, "pattern array<string>, last_bin long, open long")
+    ends = spark.createDataFrame(_table(ends, ENDS))
     edge = sized.join(F.broadcast(ends), "pattern").where("bin = last_bin")
     edge = edge.groupBy("pattern", "open", "doc_id", "place").agg(F.sum("size").alias("size"))
 

@@ -163,6 +163,7 @@ def tokenize(docs: DataFrame, spec: str, end_id: int) -> DataFrame:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         free_earlier_tasks()
         encoder = Encoder(spec)
+        free_earlier_tasks()  # reading the tokenizer's file takes twice what the encoder keeps
         for batch in text_slices(batches, limit=SMALL_SLICE):
             ids, starts = encoder.encode(texts_of(batch))
             sizes = np.diff(starts) + 1

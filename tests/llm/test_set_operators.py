@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from lineworks import session
 from lineworks.llm import jaccard, mixing, neighbours, packing
 from lineworks.llm.batches import text_slices, texts_of
 from lineworks.llm.shingles import text_shingles
@@ -138,6 +139,28 @@ TEXTS = [None, "", "Hello, WORLD's 42 don't!!", "é e\u0301 ﬁ Σας ΣΑΣ İ
          "one <|endoftext|> two", "a<|startoftext|>b.<|endoftext|><|ENDOFTEXT|> <|endoftext |>"]
 
 
+def test_long_texts_are_read_in_small_batches(spark):
+    name = "spark.sql.parquet.columnarReaderBatchSize"
+    before = spark.conf.get(name)
+    try:
+        for given, kept in ((4096, 256), (100, 100)):
+            spark.conf.set(name, given)
+            session.bound_scan_batches(spark)
+            assert int(spark.conf.get(name)) == kept
+    finally:
+        spark.conf.set(name, before)
+
+
+def test_mixing_sends_its_small_tables_without_python_workers(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, ["a", None] if i % 3 else ["b"], 10 + i) for i in range(60)], "doc_id long, sources array<string>, size long")
+
+    def refused(*args, **kwargs):
+        raise AssertionError("Python rows went to the executors")
+
+    monkeypatch.setattr(type(spark.sparkContext), "parallelize", refused)
+    assert mixing.mix(docs, lambda s: [1, 2, 3]).where("copies > 0").count() > 0
+
+
 def test_stages_hand_python_small_batches(spark):
     def sizes(batches):
         for batch in batches:
