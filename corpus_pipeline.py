@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineworks.llm import cotraining, jaccard, language, mixing, packing, queries
+from lineworks.llm.batches import free_earlier_tasks
 from lineworks.session import bound_python_batches, bound_scan_batches, scratch_path
 from lineworks.sources import read_table
 
@@ -18,7 +19,8 @@ STRANGE_FROM = 4.0  # ordinary texts lie near 1
 
 
 def bound_batches(spark: SparkSession) -> None:
-    """Keep few texts at a time in memory, in scans and on their way to Python."""
+    """Keep few texts at a time in memory, in scans and on their way to Python, and nothing that an earlier stage left."""
+    free_earlier_tasks()
     bound_scan_batches(spark)
     bound_python_batches(spark)
 

@@ -16,7 +16,7 @@ SMALL_SLICE = 1 << 20  # for steps that need many times as much memory as they r
 
 
 def free_earlier_tasks() -> None:
-    """Give back what earlier tasks left in this worker process; call it before loading a large model.
+    """Give back what earlier tasks, or fits, left in this process; call it before loading or fitting a large model.
 
     A task's code and models come in reference cycles, which Python frees late, and the C
     library keeps freed memory for itself until told to trim it.

@@ -21,10 +21,12 @@ from pyspark.sql import types as T
 from lineworks.llm.batches import SMALL_SLICE, text_slices, texts_of, words_of
 from lineworks.llm.sampling import bounded_sample
 from lineworks.llm.textfeatures import LinearModel, hashed_features, linear_scores, probability
+from lineworks.session import stored
 
 LISTED = 256  # sources, and languages, with a slot of their own
 SURE = 0.95
 KEEP_FROM = 0.5
+TRAINING_PARTS = 4  # some thousand rows; every step of a regression starts a task for each part
 
 
 @dataclass
@@ -89,6 +91,16 @@ def training_documents(docs: DataFrame, labels: DataFrame, per_class: int, unlab
     return docs.select("doc_id", "text", "lang", "source").join(F.broadcast(ids), "doc_id")
 
 
+def training_rows(chosen: DataFrame, about: Facts) -> DataFrame:
+    """``quality, part`` and the two views, ``text`` and ``facts``, of the chosen documents.
+
+    They are read from files of their own: the regressions start hundreds of jobs, and Spark's driver would
+    otherwise plan and remember the whole search for the documents with each of them.
+    """
+    rows = stored(_with_facts(chosen, about).select("quality", "part", "words", "facts"), "training").coalesce(TRAINING_PARTS)
+    return rows.select("quality", "part", array_to_vector("words").alias("text"), array_to_vector("facts").alias("facts"))
+
+
 def _trained(rows: DataFrame, view: str, label: str) -> tuple[DataFrame, LinearModel]:
     """Fit on the rows with a label; return all rows with the view's log-odds, and the model."""
     model = LogisticRegression(featuresCol=view, labelCol=label, regParam=0.002, maxIter=25, rawPredictionCol="_raw", probabilityCol="_p", predictionCol="_y")
@@ -117,7 +129,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = 1_500, unlabelled:
     part = F.when(F.col("quality").isNull(), 1).otherwise(F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(4)))
     chosen = hashed_features(chosen.select("quality", part.alias("part"), "text", "lang", "source"), name="words").persist()
     about = Facts(_commonest(chosen, "source"), _commonest(chosen, "lang"))
-    rows = _with_facts(chosen, about).select("quality", "part", array_to_vector("words").alias("text"), array_to_vector("facts").alias("facts")).persist()
+    rows = training_rows(chosen, about).persist()
     counts = {tuple(r) for r in rows.select("quality", F.col("part") > 0).distinct().collect()}
     chosen.unpersist()
     if not {(0.0, True), (1.0, True)} <= counts:

@@ -117,6 +117,24 @@ def test_quality_of_held_out_texts(spark, kind):
     assert all(kept == bool(i % 2) for i, kept in found.where("doc_id >= 80").collect())
 
 
+def test_regressions_do_not_repeat_the_search_for_their_documents(spark, monkeypatch, capsys):
+    chance = random.Random(4)
+    texts = [made_up_text("abcde" if i % 2 else "vwxyz", 20, chance) for i in range(60)]
+    docs = rows_of(spark, texts, quality=[i % 2 for i in range(40)] + [None] * 20, lang=["en"] * 60, source=["s"] * 60).repartition(9)
+    trained, parts = cotraining._trained, []
+
+    def explained(rows, view, label):
+        rows.explain()
+        parts.append(rows.rdd.getNumPartitions())
+        return trained(rows, view, label)
+
+    monkeypatch.setattr(cotraining, "_trained", explained)
+    assert cotraining.fit(docs.drop("quality"), docs.select("doc_id", "quality"), rounds=1)
+    plans = capsys.readouterr().out
+    assert "InMemoryRelation" in plans and "Join" not in plans and "MapInArrow" not in plans
+    assert max(parts) <= cotraining.TRAINING_PARTS
+
+
 def test_toxicity_of_held_out_texts(spark):
     chance = random.Random(5)
     words = made_up_text("abcdefgh", 150, chance).split()
