@@ -297,6 +297,22 @@ def test_chunked_pairs_match_brute_force(spark, chunk):
     assert got == dict(brute_pairs([line.split(" ") if line else [""] for line in raw]))
 
 
+def test_pairs_are_mirrored_after_they_are_counted(spark):
+    df = lines(spark, ["b a b", "a b"])
+    pairs = text.cooccurrence_pairs(df, "value")
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Aggregate")  # the plan's last step comes first
+    assert sorted(map(tuple, pairs.collect())) == [("a", "b", 3), ("b", "a", 3), ("b", "b", 2)]
+
+
+def test_pairs_of_null_words(spark):
+    words = spark.createDataFrame([(["a", None, "a", None],), ([None],), (["x"],), ([],), (None,)], "words array<string>")
+    expected = {("a", None): 4, (None, "a"): 4, ("a", "a"): 2, (None, None): 2}
+    assert {(r["word"], r["neighbor"]): r["n"] for r in text.pairs_from_words(words, 3).collect()} == expected
+    lone = {(r["word"], r["neighbor"]): r["n"] for r in text.pairs_from_words(words, 3, lone=True).collect()}
+    assert lone == {("a", None): 4, ("a", "a"): 2, ("x", None): 1}
+
+
 def test_bfs_from_a_list_of_sources(spark):
     edges = spark.createDataFrame([(1, 2), (2, 3), (7, 8)], "src long, dst long")
     got = {r["node"]: r["distance"] for r in graph.bfs(edges, [1, 7]).collect()}
