@@ -4,6 +4,7 @@ import contextlib
 import io
 import itertools
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -305,6 +306,15 @@ def test_pairs_are_mirrored_after_they_are_counted(spark):
     assert sorted(map(tuple, pairs.collect())) == [("a", "b", 3), ("b", "a", 3), ("b", "b", 2)]
 
 
+def test_stripes_are_gathered_from_mirrored_counts(spark):
+    df = lines(spark, ["b a b", "a b", "c"])
+    stripes = text.cooccurrence_stripes(df, "value")
+    plan = stripes._jdf.queryExecution().optimizedPlan().toString()
+    gathered, counted = (at.start() for at in re.finditer("Aggregate", plan))
+    assert "Generate" in plan[gathered:counted]
+    assert {r["word"]: r["stripe"] for r in stripes.collect()} == {"a": {"b": 3}, "b": {"a": 3, "b": 2}, "c": {}}
+
+
 def test_pairs_of_null_words(spark):
     words = spark.createDataFrame([(["a", None, "a", None],), ([None],), (["x"],), ([],), (None,)], "words array<string>")
     expected = {("a", None): 4, (None, "a"): 4, ("a", "a"): 2, (None, None): 2}
